@@ -31,12 +31,13 @@ class VersionedTable:
                     found.append(int(name[2:]))
         return sorted(found)
 
-    def current_path(self) -> str | None:
-        versions = self._versions()
+    def current_path(self, before: int | None = None) -> str | None:
+        """Path of the newest committed version (optionally the newest strictly below ``before``)."""
+        versions = [v for v in self._versions() if before is None or v < before]
         return f"{self.root}/v={versions[-1]:08d}" if versions else None
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        path = self.current_path(before)
         return self.spark.read.parquet(path) if path else None
 
     def commit(self, df: DataFrame, version: int | None = None) -> str:
