@@ -82,3 +82,9 @@ def is_national(col: Column | str) -> Column:
 def states_frame(spark: SparkSession) -> DataFrame:
     """The 51-row state dimension (state_abbr, state, fips) — small and fixed, safe to broadcast."""
     return spark.createDataFrame(STATES, "state_abbr string, state string, fips string")
+
+
+def states_values_sql() -> str:
+    """The state vocabulary as a SQL VALUES list: (code, name) rows, for reference queries."""
+    rows = ", ".join(f"('{code}', '{name}')" for code, name, _ in STATES)
+    return f"(VALUES {rows}) AS state_names(code, name)"

@@ -112,3 +112,9 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     num = F.sum(F.when(ok, v * w))
     den = F.sum(F.when(ok, w))
     return F.when(den > 0, F.try_divide(num, den))
+
+
+def exact_sum(col: Column | str, scale: int = 9) -> Column:
+    """Order-independent sum: adds the values as decimals, so half-way ties round the same way
+    whatever the partitioning or batch boundaries (a double sum's last bits depend on order)."""
+    return F.sum(_c(col).cast(f"decimal(38,{scale})"))

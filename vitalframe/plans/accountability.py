@@ -295,3 +295,84 @@ def deficiencies_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.sinks import publish
     cleaned = clean_deficiencies(read_table(spark, tables_dir, "deficiencies"))
     return publish(cleaned, "deficiencies_clean")
+
+
+# Reference SQL (DuckDB dialect) for the facility band shares, used to cross-check the Spark plan.
+BAND_SHARES_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn,
+         CASE WHEN upper(trim(scope_severity_code)) IN ('A','B','C','D','E','F') THEN 'No harm'
+              WHEN upper(trim(scope_severity_code)) IN ('G','H','I') THEN 'Actual harm'
+              WHEN upper(trim(scope_severity_code)) IN ('J','K','L') THEN 'Immediate jeopardy' END AS band
+  FROM deficiencies
+  WHERE survey_date >= (SELECT max(survey_date) FROM deficiencies) - INTERVAL 3 YEAR
+), banded AS (SELECT * FROM d WHERE band IS NOT NULL),
+fac AS (SELECT ccn, count(*) AS n FROM banded GROUP BY ccn),
+bands AS (SELECT * FROM (VALUES ('No harm'), ('Actual harm'), ('Immediate jeopardy')) t(band)),
+grid AS (SELECT fac.ccn, bands.band, fac.n FROM fac CROSS JOIN bands),
+shares AS (
+  SELECT g.ccn, g.band, (SELECT count(*) FROM banded b WHERE b.ccn = g.ccn AND b.band = g.band) * 100.0 / g.n AS share
+  FROM grid g
+), st AS (
+  SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn, upper(trim(state)) AS state
+  FROM facilities
+), j AS (SELECT s.ccn, st.state, s.band, s.share FROM shares s LEFT JOIN st ON s.ccn = st.ccn)
+SELECT ccn, state, band, share,
+       median(share) OVER (PARTITION BY state, band) AS state_median,
+       median(share) OVER (PARTITION BY band) AS national_median
+FROM j
+"""
+
+# Reference SQL (DuckDB dialect) for the facility header.
+HEADER_SQL = r"""
+WITH lim AS (SELECT max(survey_date) - INTERVAL 3 YEAR AS start FROM deficiencies),
+d AS (
+  SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn,
+         upper(trim(scope_severity_code)) IN ('J','K','L') AS ij
+  FROM deficiencies, lim WHERE survey_date >= lim.start
+), dc AS (SELECT ccn, count(*) AS citations_3y, count(*) FILTER (WHERE ij) AS ij_3y FROM d GROUP BY ccn),
+p AS (
+  SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn,
+         lower(trim(penalty_type)) AS t, fine_amount
+  FROM penalties, lim WHERE penalty_date >= lim.start
+), pc AS (SELECT ccn, sum(fine_amount) FILTER (WHERE t = 'fine') AS fines_3y,
+                 count(*) FILTER (WHERE t = 'payment denial') AS denials_3y FROM p GROUP BY ccn),
+f AS (
+  SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn,
+         trim(replace(replace(provider_name, '’', ''''), '‘', '''')) AS name, state, ownership_type, certified_beds,
+         CASE WHEN regexp_full_match(trim(avg_residents_per_day), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(avg_residents_per_day) AS DOUBLE) END AS residents,
+         CASE WHEN trim(overall_rating) IN ('1','2','3','4','5') THEN CAST(trim(overall_rating) AS INTEGER) END AS rating
+  FROM facilities
+)
+SELECT f.ccn, name, state, ownership_type, certified_beds,
+       CASE WHEN certified_beds IS NOT NULL AND certified_beds <> 0 THEN round_even(residents / certified_beds * 100, 1) END
+         AS occupancy_pct,
+       rating, coalesce(citations_3y, 0) AS citations_3y, coalesce(ij_3y, 0) AS ij_3y,
+       coalesce(fines_3y, 0.0) AS fines_3y, coalesce(denials_3y, 0) AS denials_3y
+FROM f LEFT JOIN dc ON f.ccn = dc.ccn LEFT JOIN pc ON f.ccn = pc.ccn
+"""
+
+# Reference SQL (DuckDB dialect) for citations of unregistered facilities.
+ORPHANS_SQL = r"""
+WITH d AS (SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn, survey_date
+           FROM deficiencies),
+f AS (SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn FROM facilities)
+SELECT ccn, count(*) AS rows, min(survey_date) AS first_survey, max(survey_date) AS last_survey
+FROM d WHERE ccn NOT IN (SELECT ccn FROM f WHERE ccn IS NOT NULL) GROUP BY ccn
+"""
+
+# Reference SQL (DuckDB dialect) for the nursing-home state rollup.
+STATE_ROLLUP_SQL = r"""
+WITH f AS (
+  SELECT upper(trim(state)) AS state, certified_beds,
+         CASE WHEN regexp_full_match(trim(overall_rating), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(overall_rating) AS DOUBLE) END AS rating,
+         CASE WHEN regexp_full_match(trim(avg_residents_per_day), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(avg_residents_per_day) AS DOUBLE) END AS residents
+  FROM facilities
+)
+SELECT state, count(*) AS nursing_homes, count(rating) AS rated, round_even(avg(rating), 2) AS avg_overall_rating,
+       CAST(sum(certified_beds) AS BIGINT) AS total_certified_beds, round_even(avg(residents), 2) AS avg_residents
+FROM f GROUP BY state
+"""

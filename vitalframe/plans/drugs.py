@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import half_even, safe_ratio, weighted_mean
+from ..functions.numeric import exact_sum, half_even, safe_ratio, weighted_mean
 from ..functions.text import upper_trim
 from ..operators.ranking import top_n
 from ..operators.reshape import melt
@@ -90,7 +90,8 @@ def state_year_rollup(drug: DataFrame) -> DataFrame:
     return rows.groupBy("state", "year").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("suppressed").alias("suppressed_records"),
-        *[half_even(F.coalesce(F.sum(F.when(open_rows, F.col(src))), F.lit(0.0)), 2).alias(dst) for src, dst in DRUG_SUMS],
+        *[half_even(F.coalesce(exact_sum(F.when(open_rows, F.col(src))), F.lit(0)), 2).cast("double").alias(dst)
+          for src, dst in DRUG_SUMS],
         F.countDistinct(F.when(open_rows, F.col("ndc"))).alias("distinct_ndc"),
     )
 
@@ -194,3 +195,33 @@ def program_overlap(drug: DataFrame, n: int = 10) -> DataFrame:
 
 def program_overlap_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return program_overlap(read_table(spark, tables_dir, "drug_utilization"))
+
+
+_DRUG_ROWS_SQL = r"""
+d AS (SELECT *, upper(trim(state)) AS st, coalesce(lower(trim(suppression_used)) = 'true', false) AS supp,
+             trim(product_name) AS product
+      FROM drug_utilization WHERE upper(trim(state)) <> 'XX')
+"""
+
+# Reference SQL (DuckDB dialect) for the state x year utilisation rollup.
+STATE_YEAR_SQL = "WITH " + _DRUG_ROWS_SQL + r"""
+SELECT st AS state, year, count(*) AS records, count(*) FILTER (WHERE supp) AS suppressed_records,
+       CAST(round_even(coalesce(sum(CAST(units_reimbursed AS DECIMAL(38,9))) FILTER (WHERE NOT supp), 0), 2) AS DOUBLE) AS units,
+       CAST(round_even(coalesce(sum(CAST(number_of_prescriptions AS DECIMAL(38,9))) FILTER (WHERE NOT supp), 0), 2) AS DOUBLE) AS prescriptions,
+       CAST(round_even(coalesce(sum(CAST(total_amount_reimbursed AS DECIMAL(38,9))) FILTER (WHERE NOT supp), 0), 2) AS DOUBLE) AS amount,
+       CAST(round_even(coalesce(sum(CAST(medicaid_amount_reimbursed AS DECIMAL(38,9))) FILTER (WHERE NOT supp), 0), 2) AS DOUBLE) AS medicaid_amount,
+       count(DISTINCT ndc) FILTER (WHERE NOT supp) AS distinct_ndc
+FROM d GROUP BY st, year
+"""
+
+# Reference SQL (DuckDB dialect) for the top products of the latest year.
+TOP10_SQL = "WITH " + _DRUG_ROWS_SQL + r""",
+y AS (SELECT max(year) AS y FROM d),
+p AS (SELECT product, sum(total_amount_reimbursed) AS amount FROM d, y WHERE year = y.y GROUP BY product),
+t AS (SELECT sum(total_amount_reimbursed) AS total, count(DISTINCT product) AS drugs FROM d, y WHERE year = y.y)
+SELECT (SELECT y FROM y) AS year,
+       CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, product) AS INTEGER) AS position, product,
+       round_even(amount / 1e6, 2) AS amount_musd, round_even((SELECT total FROM t) / 1e6, 2) AS year_total_musd,
+       (SELECT drugs FROM t) AS drugs_in_year
+FROM p QUALIFY position <= 10
+"""

@@ -270,3 +270,100 @@ def workforce_supply(obs: DataFrame, n_states: int = 15) -> DataFrame:
 
 def workforce_supply_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workforce_supply(read_table(spark, tables_dir, "observations"))
+
+
+def _obs_prelude() -> str:
+    from ..functions.geo import states_values_sql
+    return r"""
+sn AS (SELECT code, upper(name) AS uname FROM {states}),
+obs_s AS (
+  SELECT o.*,
+         coalesce(c.code, n.code) AS state_abbr,
+         CASE WHEN regexp_full_match(trim(metric_value), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND TRY_CAST(trim(metric_value) AS DOUBLE) > -900
+              THEN TRY_CAST(trim(metric_value) AS DOUBLE) END AS value,
+         (sex IS NULL OR sex = 'All') AND (race IS NULL OR race = 'All') AND (age_group IS NULL OR age_group = 'All')
+           AS strata_ok
+  FROM observations o
+  LEFT JOIN sn c ON upper(trim(o.state)) = c.code
+  LEFT JOIN sn n ON upper(trim(o.state)) = n.uname
+)""".format(states=states_values_sql())
+
+
+# Reference SQL (DuckDB dialect) for the latest usable value of every series.
+LATEST_VALUES_SQL = "WITH " + _obs_prelude() + r"""
+SELECT dataset_key, upper(trim(state)) AS state, regexp_replace(trim(county), ' [Cc][Oo][Uu][Nn][Tt][Yy]$', '') AS county,
+       metric_name, sex, race, age_group, year, month, value, obs_id
+FROM obs_s WHERE state IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY dataset_key, upper(trim(state)), regexp_replace(trim(county), ' [Cc][Oo][Uu][Nn][Tt][Yy]$', ''),
+               metric_name, sex, race, age_group
+  ORDER BY year DESC NULLS LAST, month DESC NULLS LAST, obs_id) = 1
+"""
+
+# Reference SQL (DuckDB dialect) for re-loaded observation collapse.
+DEDUPE_SQL = r"""
+SELECT min(obs_id) AS obs_id, dataset_key, state, county, granularity, year, month, metric_name, metric_value, unit,
+       sex, race, age_group, first(notes ORDER BY obs_id) AS notes, count(*) AS copies
+FROM observations
+GROUP BY dataset_key, state, county, granularity, year, month, metric_name, metric_value, unit, sex, race, age_group
+"""
+
+# Reference SQL (DuckDB dialect) for the dense (dataset, year) coverage grid.
+YEAR_COVERAGE_SQL = "WITH " + _obs_prelude() + r""",
+spans AS (SELECT dataset_key, min(year) AS lo, max(year) AS hi FROM observations GROUP BY dataset_key),
+grid AS (SELECT dataset_key, unnest(range(lo, hi + 1)) AS year FROM spans WHERE lo IS NOT NULL),
+counts AS (
+  SELECT dataset_key, year, count(*) AS rows, count(DISTINCT state_abbr) AS states,
+         count(*) FILTER (WHERE regexp_full_match(trim(metric_value), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           AS parsed
+  FROM obs_s GROUP BY dataset_key, year)
+SELECT g.dataset_key, CAST(g.year AS INTEGER) AS year, coalesce(rows, 0) AS rows, coalesce(states, 0) AS states,
+       coalesce(parsed, 0) AS parsed
+FROM grid g LEFT JOIN counts c ON g.dataset_key = c.dataset_key AND g.year = c.year
+"""
+
+# Reference SQL (DuckDB dialect) for the county-to-state case rollup.
+COUNTY_ROLLUP_SQL = "WITH " + _obs_prelude() + r""",
+c AS (
+  SELECT state_abbr, regexp_replace(trim(county), ' [Cc][Oo][Uu][Nn][Tt][Yy]$', '') AS county, year, metric_name,
+         avg(value) AS county_value
+  FROM obs_s WHERE dataset_key = 'sti_cases' AND granularity = 'county' AND state_abbr IS NOT NULL
+                   AND county IS NOT NULL
+  GROUP BY ALL)
+SELECT state_abbr, year, metric_name, sum(county_value) AS cases, count(county_value) AS counties
+FROM c GROUP BY state_abbr, year, metric_name
+"""
+
+# Reference SQL (DuckDB dialect) for the last reported overdose month per state.
+OVERDOSE_LATEST_SQL = "WITH " + _obs_prelude() + r""",
+r AS (SELECT * FROM obs_s WHERE dataset_key = 'overdose_deaths' AND metric_name = 'overdose_deaths'
+      AND state_abbr IS NOT NULL AND value IS NOT NULL),
+y AS (SELECT max(year) AS y FROM r),
+m AS (SELECT state_abbr, month, avg(value) AS v FROM r, y WHERE year = y.y GROUP BY state_abbr, month)
+SELECT state_abbr, (SELECT y FROM y) AS year, month, CAST(round_even(v, 0) AS BIGINT) AS deaths
+FROM m QUALIFY row_number() OVER (PARTITION BY state_abbr ORDER BY month DESC NULLS LAST) = 1
+"""
+
+# Reference SQL (DuckDB dialect) for hospital star ratings per state.
+HOSPITAL_RATINGS_SQL = "WITH " + _obs_prelude() + r""",
+r AS (SELECT * FROM obs_s WHERE dataset_key = 'hospital_ratings' AND metric_name = 'overall_rating'
+      AND state_abbr IS NOT NULL),
+y AS (SELECT max(year) AS y FROM r WHERE value IS NOT NULL)
+SELECT state_abbr, (SELECT y FROM y) AS year, count(*) AS hospitals, count(value) AS rated,
+       round_even(avg(value), 2) AS avg_rating
+FROM r, y WHERE year = y.y GROUP BY state_abbr
+"""
+
+# Reference SQL (DuckDB dialect) for year-over-year change of annual state metrics.
+YOY_SQL = "WITH " + _obs_prelude() + r""",
+yv AS (SELECT dataset_key, state_abbr, metric_name, year, avg(value) AS value FROM obs_s
+       WHERE state_abbr IS NOT NULL AND strata_ok AND month IS NULL AND value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_key, state_abbr, metric_name ORDER BY year DESC) AS rn FROM yv),
+p AS (SELECT dataset_key, state_abbr, metric_name,
+             max(year) FILTER (WHERE rn = 2) AS prev_year, max(year) FILTER (WHERE rn = 1) AS cur_year,
+             max(value) FILTER (WHERE rn = 2) AS prev_value, max(value) FILTER (WHERE rn = 1) AS cur_value
+      FROM r WHERE rn <= 2 GROUP BY ALL)
+SELECT *, CASE WHEN prev_value > 0 THEN round_even((cur_value - prev_value) / prev_value * 100, 1) END AS change_pct
+FROM p WHERE prev_year IS NOT NULL
+"""

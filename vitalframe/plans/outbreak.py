@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import advisory_rank, advisory_type
-from ..functions.geo import area_state_code
+from ..functions.geo import area_state_code, states_values_sql
 from ..functions.numeric import half_even
 from ..functions.text import tag_list, truncate_text, upper_trim
 from ..operators.periods import data_max, last_n_values, latest_complete
@@ -265,3 +265,46 @@ def vintage(advisories: DataFrame, notifiable: DataFrame, wastewater: DataFrame,
 def vintage_disclosure(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = lambda n: read_table(spark, tables_dir, n)
     return vintage(t("advisories"), t("notifiable_weekly"), t("wastewater"), t("deficiencies"), t("penalties"))
+
+
+_COUNTING_ROWS_SQL = r"""
+counting AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT upper(trim(reporting_area)) AS area, mmwr_year, mmwr_week, disease, cum_ytd_current, published_at,
+           row_number() OVER (PARTITION BY upper(trim(reporting_area)), mmwr_year, mmwr_week, disease
+                              ORDER BY published_at DESC, cum_ytd_current DESC NULLS LAST, current_week DESC) AS rn
+    FROM notifiable_weekly) WHERE rn = 1
+), areas AS (SELECT upper(name) AS area, code FROM {states} UNION ALL SELECT 'NEW YORK CITY', 'NY'),
+st AS (SELECT c.*, a.code AS state_abbr FROM counting c LEFT JOIN areas a ON c.area = a.area)
+"""
+
+# Reference SQL (DuckDB dialect) for the top diseases at the latest week.
+TOP_DISEASES_SQL = "WITH " + _COUNTING_ROWS_SQL.format(states=states_values_sql()) + r""",
+yw AS (SELECT max(mmwr_year) AS y FROM notifiable_weekly),
+ww AS (SELECT max(mmwr_week) AS w FROM notifiable_weekly, yw WHERE mmwr_year = yw.y),
+per AS (SELECT disease, sum(cum_ytd_current) AS ytd FROM st, yw, ww
+        WHERE mmwr_year = yw.y AND mmwr_week = ww.w AND state_abbr IS NOT NULL GROUP BY disease)
+SELECT (SELECT y FROM yw) AS year, (SELECT w FROM ww) AS week,
+       CAST(row_number() OVER (ORDER BY ytd DESC NULLS LAST, disease) AS INTEGER) AS position, disease, ytd
+FROM per QUALIFY position <= 8
+"""
+
+# Reference SQL (DuckDB dialect) for annual cases per state, disease and year.
+ANNUAL_CASES_SQL = "WITH " + _COUNTING_ROWS_SQL.format(states=states_values_sql()) + r""",
+last AS (
+  SELECT * FROM st WHERE state_abbr IS NOT NULL AND cum_ytd_current IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY area, disease, mmwr_year ORDER BY mmwr_week DESC) = 1
+)
+SELECT state_abbr, disease, mmwr_year AS year, CAST(sum(cum_ytd_current) AS BIGINT) AS cases, max(mmwr_week) AS last_week
+FROM last GROUP BY state_abbr, disease, mmwr_year
+"""
+
+# Reference SQL (DuckDB dialect) for the state wastewater levels of the last four weeks.
+RECENT_WEEKS_SQL = r"""
+WITH w AS (SELECT DISTINCT week_end FROM wastewater WHERE week_end IS NOT NULL ORDER BY week_end DESC LIMIT 4)
+SELECT array_to_string(list_transform(string_split(lower(trim(state_territory)), ' '), lambda w: upper(w[1]) || w[2:]), ' ')
+         AS state, pathogen_target, week_end, avg(wval_pop_weighted_mean) AS level,
+       CAST(sum(n_sites_reporting) AS BIGINT) AS sites, count(*) AS rows
+FROM wastewater WHERE state_territory IS NOT NULL AND week_end IN (SELECT week_end FROM w)
+GROUP BY lower(trim(state_territory)), pathogen_target, week_end
+"""

@@ -305,3 +305,29 @@ def scan_dataset_filtered(spark: SparkSession, tables_dir: str, key: str = "unem
     if filters is None:
         filters = {"state": ["CA", "TX", "ny"], "year": 2024, "county": "Any"}
     return scan_observations(spark, tables_dir, key, filters)
+
+
+# Reference SQL (DuckDB dialect) for the registry headline figures.
+INVENTORY_KPIS_SQL = r"""
+SELECT count(*) AS datasets, CAST(coalesce(sum(row_count), 0) AS BIGINT) AS total_rows,
+       count(DISTINCT agency) AS agencies, count(DISTINCT category) AS categories,
+       count(*) FILTER (WHERE status = 'active') AS active_datasets, min(year_start) AS first_year,
+       max(year_end) AS last_year
+FROM catalog
+"""
+
+# Reference SQL (DuckDB dialect) for the registry sanity check.
+SANITY_SQL = r"""
+WITH has AS (SELECT DISTINCT dataset_key FROM observations),
+r AS (SELECT c.dataset_key,
+       CASE WHEN lower(trim(storage_location)) IS NULL OR lower(trim(storage_location)) NOT IN ('r2','local','postgres')
+              THEN 'bad_location'
+            WHEN row_count IS NULL OR row_count <= 0 THEN 'no_row_count'
+            WHEN parquet_path IS NULL OR trim(parquet_path) = '' THEN 'no_path'
+            WHEN h.dataset_key IS NULL AND c.dataset_key NOT IN ('notifiable_weekly', 'nursing_home_providers',
+                 'nursing_home_deficiencies', 'nursing_home_penalties', 'snf_quality_measures', 'partd_prescribers',
+                 'medicaid_drug_utilization', 'wastewater_levels', 'health_advisories') THEN 'no_data'
+       END AS reason
+FROM catalog c LEFT JOIN has h ON c.dataset_key = h.dataset_key)
+SELECT dataset_key, reason IS NULL AS passed, reason FROM r
+"""

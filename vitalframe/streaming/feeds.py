@@ -9,7 +9,7 @@ from ..functions.codes import severity_band
 from ..functions.text import upper_trim
 from ..operators.ranking import pick_max
 from ..plans.drugs import DRUG_SUMS, state_rows
-from ..functions.numeric import half_even
+from ..functions.numeric import exact_sum, half_even
 from ..sources.sinks import run_folder
 from ..sources.tables import read_stream
 from .incremental import IncrementalTable, run_available
@@ -78,7 +78,7 @@ def drug_rollup_merge(frames, batch: DataFrame):
     open_rows = ~F.col("suppressed")
     partial = rows.groupBy("state", "year").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("suppressed").alias("suppressed_records"),
-        *[F.sum(F.when(open_rows, F.col(src))).alias(dst) for src, dst in DRUG_SUMS])
+        *[exact_sum(F.when(open_rows, F.col(src))).alias(dst) for src, dst in DRUG_SUMS])
     codes = rows.where(open_rows & F.col("ndc").isNotNull()).select("state", "year", "ndc").distinct()
     if frames is not None:
         partial = frames["sums"].unionByName(partial)
@@ -95,7 +95,7 @@ def drug_rollup_view(frames) -> DataFrame:
     return out.select(
         "state", F.col("year").cast("int").alias("year"), F.col("records").cast("bigint").alias("records"),
         F.col("suppressed_records").cast("bigint").alias("suppressed_records"),
-        *[half_even(F.coalesce(F.col(c), F.lit(0.0)), 2).alias(c) for c in SUM_COLUMNS],
+        *[half_even(F.coalesce(F.col(c), F.lit(0)), 2).cast("double").alias(c) for c in SUM_COLUMNS],
         F.coalesce("distinct_ndc", F.lit(0)).cast("bigint").alias("distinct_ndc"))
 
 
