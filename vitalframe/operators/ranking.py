@@ -99,6 +99,8 @@ def ordinal_position(df: DataFrame, order: Sequence[Column], position: str = "po
     partition), turns the counts into offsets, and adds each row's place inside its partition.
     The sorted frame is checkpointed so both passes see the same partitioning.
     """
+    from ..session import work_dir
+    work_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     sorted_df = sorted_df.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
