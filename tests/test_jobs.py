@@ -110,3 +110,14 @@ def test_scan_filters_skip_absent_and_unknown_key(spark, tables):
     assert df.where(~F.col("state").isin("CA", "TX", "ny")).count() == 0
     with pytest.raises(KeyError):
         scan_observations(spark, tables, "no_such_dataset", {})
+
+
+def test_summary_catalogue_caps_and_filters(spark, tables):
+    from vitalframe.plans import summaries
+    out = {r.summary: r for r in summaries.summary_catalogue_run(spark, tables).collect()}
+    assert set(out) == {s.key for s in summaries.CATALOGUE}
+    for spec in summaries.CATALOGUE:
+        r = out[spec.key]
+        lines = r.text.split("\n") if r.text else []
+        assert len(lines) == min(r.rows, spec.cap)
+    assert all(not line.endswith(",") for line in out["overdose_latest_month"].text.split("\n"))
