@@ -29,7 +29,8 @@ def test_parse_measure_kinds(spark):
     cases = [("12.5%", 12.5, "percent"), ("1,234", 1234.0, "value"), ("$5", 5.0, "value"), ("*", None, "suppressed"),
              ("Not Available", None, "suppressed"), ("n/a", None, "suppressed"), ("-999", None, "suppressed"),
              ("", None, "empty"), ("  ", None, "empty"), ("NaN", None, "unparsed"), ("abc", None, "unparsed"),
-             (" 3e2 ", 300.0, "value")]
+             (" 3e2 ", 300.0, "value"), ("-1,000", -1000.0, "value"), ("Infinity", None, "unparsed"),
+             ("12%%", None, "unparsed")]
     df = one_col(spark, [c[0] for c in cases]).select("v", numeric.parse_measure("v").alias("p"))
     got = {r.v: (r.p.value, r.p.kind) for r in df.collect()}
     assert got == {c[0]: (c[1], c[2]) for c in cases}

@@ -44,9 +44,9 @@ def measured_value(col: Column | str) -> Column:
 def parse_measure(col: Column | str) -> Column:
     """Classify a published value: struct(value double, kind string).
 
-    kind is 'empty', 'suppressed' (placeholder token or sentinel), 'percent' (trailing %), 'value', or
-    'unparsed'. Thousands separators and dollar signs are removed before the grammar check; percent
-    values are not divided by 100.
+    kind is 'empty', 'suppressed' (placeholder token, or plain text that is a sentinel <= -900),
+    'percent' (trailing %), 'value', or 'unparsed'. Thousands separators and dollar signs are removed
+    before the grammar check; percent values are not divided by 100.
     """
     t = F.trim(_c(col))
     stripped = F.regexp_replace(t, r"[,$]", "")
@@ -60,7 +60,6 @@ def parse_measure(col: Column | str) -> Column:
         .when(F.lower(t).isin(SUPPRESSION_TOKENS), F.lit("suppressed"))
         .when(plain <= F.lit(SENTINEL_CEILING), F.lit("suppressed"))
         .when(number.isNull(), F.lit("unparsed"))
-        .when(number <= F.lit(SENTINEL_CEILING), F.lit("suppressed"))
         .when(is_pct, F.lit("percent"))
         .otherwise(F.lit("value"))
     )
