@@ -105,3 +105,20 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(tables_dir, name))
+
+
+def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, sep: str = ",",
+             encoding: str | None = None, drop_malformed: bool = False) -> DataFrame:
+    """Read published CSV with every column as text (numbers are parsed explicitly later).
+
+    A byte-order mark is stripped from the header names, columns can be pruned, the delimiter
+    overridden (e.g. '|'), and malformed lines dropped instead of failing the job.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("sep", sep)
+    if encoding:
+        reader = reader.option("encoding", encoding)
+    if drop_malformed:
+        reader = reader.option("mode", "DROPMALFORMED")
+    df = reader.csv(path)
+    df = df.toDF(*[c.lstrip("﻿").strip() for c in df.columns])
+    return df.select(*columns) if columns else df
