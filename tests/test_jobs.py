@@ -121,3 +121,19 @@ def test_summary_catalogue_caps_and_filters(spark, tables):
         lines = r.text.split("\n") if r.text else []
         assert len(lines) == min(r.rows, spec.cap)
     assert all(not line.endswith(",") for line in out["overdose_latest_month"].text.split("\n"))
+
+
+def test_risk_index_written_as_table_and_csv(spark, tables, scratch):
+    stored = risk_index.state_risk_index(spark, tables, out_root=scratch)
+    assert stored.count() == 51
+    csv = spark.read.option("header", True).csv(f"{scratch}/csv")
+    assert csv.count() == 51 and "risk_score" in csv.columns
+    scores = [r.risk_score for r in csv.collect() if r.risk_score not in (None, "null")]
+    assert scores and all(len(s.split(".")[1]) == 2 for s in scores)
+
+
+def test_orphans_have_no_registered_facility(spark, tables):
+    out = accountability.orphan_citations(spark, tables)
+    fac = read_table(spark, tables, "facilities").select(F.trim("ccn").alias("ccn"))
+    assert out.join(fac, "ccn").count() == 0
+    assert out.agg(F.sum("rows")).first()[0] > 0

@@ -186,10 +186,11 @@ def acct_quality_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphans(deficiencies: DataFrame, facilities: DataFrame) -> DataFrame:
     """Citation facility codes (after repair) that the facility register does not hold."""
     known = facilities.select(repair_ccn("ccn").alias("ccn"))
-    cites = deficiencies.select(repair_ccn("ccn").alias("ccn"), "survey_date")
-    return (cites.join(known, "ccn", "left_anti")
-            .groupBy("ccn").agg(F.count(F.lit(1)).alias("rows"), F.min("survey_date").alias("first_survey"),
-                                F.max("survey_date").alias("last_survey")))
+    # Aggregate per facility first: the anti-join then sees one row per code, however skewed the citations.
+    per_ccn = (deficiencies.select(repair_ccn("ccn").alias("ccn"), "survey_date").groupBy("ccn")
+               .agg(F.count(F.lit(1)).alias("rows"), F.min("survey_date").alias("first_survey"),
+                    F.max("survey_date").alias("last_survey")))
+    return per_ccn.join(known, "ccn", "left_anti")
 
 
 def orphan_citations(spark: SparkSession, tables_dir: str) -> DataFrame:

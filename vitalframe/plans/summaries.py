@@ -149,10 +149,11 @@ def render(df: DataFrame, spec: SummarySpec) -> DataFrame:
     """One row: spec key, source, total rows, header and the capped rows as CSV text in sort order."""
     cols = df.columns
     order = _order(spec.order) if spec.order else [F.col(c).asc_nulls_last() for c in cols]
-    numbered = df.withColumn("__rn", F.row_number().over(Window.orderBy(*order)))
+    # Cut to the cap first (a per-task top-k, then a merge of cap rows); only those rows are numbered.
+    numbered = df.orderBy(*order).limit(spec.cap).withColumn("__rn", F.row_number().over(Window.orderBy(*order)))
     line = F.to_csv(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]))
     total = df.agg(F.count(F.lit(1)).alias("rows"))
-    head = numbered.where(F.col("__rn") <= spec.cap).agg(
+    head = numbered.agg(
         F.array_sort(F.collect_list(F.struct("__rn", line.alias("line")))).alias("__l"))
     return head.crossJoin(total).select(
         F.lit(spec.key).alias("summary"), F.lit(spec.table).alias("source"), "rows",
