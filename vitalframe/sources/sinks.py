@@ -28,7 +28,9 @@ def write_csv(df: DataFrame, path: str, float_digits: int = 2) -> str:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(F.format_string(f"%.{float_digits}f", F.col(field.name)).alias(field.name))
+            # format_string renders a null as a truncated "null"; keep nulls empty instead.
+            c = F.col(field.name)
+            cols.append(F.when(c.isNotNull(), F.format_string(f"%.{float_digits}f", c)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     df.select(*cols).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
