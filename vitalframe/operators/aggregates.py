@@ -1,4 +1,4 @@
-"""Aggregation helpers: category shares, medians joined back, dense grids, one-row scalars."""
+"""Aggregation helpers: category shares, per-group statistics joined back, dense grids."""
 
 from __future__ import annotations
 
@@ -38,10 +38,6 @@ def with_group_stat(df: DataFrame, keys: Sequence[str], stat: Column, name: str)
     return df.join(stats, [df[k].eqNullSafe(stats[k]) for k in keys], "left").drop(*[stats[k] for k in keys])
 
 
-def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast; one row by construction)."""
-    return df.crossJoin(F.broadcast(scalar))
-
 
 def dense_year_grid(spans: DataFrame, key: str, lo: str, hi: str, axis: str = "year") -> DataFrame:
     """Every (key, axis) from ``lo`` to ``hi`` inclusive, one row per step."""

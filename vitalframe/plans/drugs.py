@@ -120,12 +120,14 @@ def top10_latest_year(drug: DataFrame, n: int = 10) -> DataFrame:
     year = rows.select(F.max("year")).scalar()
     in_year = rows.where(F.col("year") == year)
     per_product = in_year.groupBy("product").agg(F.sum("total_amount_reimbursed").alias("amount"))
-    totals = in_year.agg(F.sum("total_amount_reimbursed").alias("total"), F.countDistinct("product").alias("drugs"))
+    # Year totals are scalar subqueries over the per-product frame (one value each).
+    total = per_product.agg(F.sum("amount")).scalar()
+    drugs = per_product.agg(F.count("product")).scalar()
     top = top_n(per_product, n, [F.col("amount").desc_nulls_last(), F.col("product").asc()])
-    return top.crossJoin(F.broadcast(totals)).select(
+    return top.select(
         year.cast("int").alias("year"), F.col("position").cast("int").alias("position"), "product",
         half_even(F.col("amount") / 1e6, 2).alias("amount_musd"),
-        half_even(F.col("total") / 1e6, 2).alias("year_total_musd"), F.col("drugs").alias("drugs_in_year"))
+        half_even(total / 1e6, 2).alias("year_total_musd"), drugs.alias("drugs_in_year"))
 
 
 def drug_top10_latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,12 +187,12 @@ def program_overlap(drug: DataFrame, n: int = 10) -> DataFrame:
         F.min("product").alias("product"))
     both = per.where((F.col("__f") > 0) & (F.col("__m") > 0)).withColumn(
         "combined", F.coalesce("ffsu_amount", F.lit(0.0)) + F.coalesce("mcou_amount", F.lit(0.0)))
-    overlap = both.agg(F.count(F.lit(1)).alias("overlap_drugs"))
+    overlap = both.agg(F.count(F.lit(1))).scalar()
     top = top_n(both, n, [F.col("combined").desc(), F.col("ndc").asc()])
-    return top.crossJoin(F.broadcast(overlap)).select(
+    return top.select(
         F.col("position").cast("int").alias("position"), "ndc", "product",
         half_even("ffsu_amount", 2).alias("ffsu_amount"), half_even("mcou_amount", 2).alias("mcou_amount"),
-        half_even("combined", 2).alias("combined"), "overlap_drugs")
+        half_even("combined", 2).alias("combined"), overlap.alias("overlap_drugs"))
 
 
 def program_overlap_top10(spark: SparkSession, tables_dir: str) -> DataFrame:

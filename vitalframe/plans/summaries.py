@@ -152,11 +152,12 @@ def render(df: DataFrame, spec: SummarySpec) -> DataFrame:
     # Cut to the cap first (a per-task top-k, then a merge of cap rows); only those rows are numbered.
     numbered = df.orderBy(*order).limit(spec.cap).withColumn("__rn", F.row_number().over(Window.orderBy(*order)))
     line = F.to_csv(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]))
-    total = df.agg(F.count(F.lit(1)).alias("rows"))
+    # The total row count is a scalar subquery: one value, evaluated once.
+    total = df.agg(F.count(F.lit(1))).scalar()
     head = numbered.agg(
         F.array_sort(F.collect_list(F.struct("__rn", line.alias("line")))).alias("__l"))
-    return head.crossJoin(total).select(
-        F.lit(spec.key).alias("summary"), F.lit(spec.table).alias("source"), "rows",
+    return head.select(
+        F.lit(spec.key).alias("summary"), F.lit(spec.table).alias("source"), total.alias("rows"),
         F.lit(",".join(cols)).alias("header"),
         F.array_join(F.transform("__l", lambda x: x["line"]), "\n").alias("text"))
 
