@@ -47,10 +47,12 @@ def state_code(col: Column | str) -> Column:
     """Two-letter code of a state column holding codes or full names in any case and padding.
 
     Anything that is not one of the 50 states or DC (territories, national rows, junk) gives null.
-    The lookup is an inline literal map, so it stays inside generated code with no join.
+    Most rows already hold a code, which a hashed IN test settles; only spelled-out names go through
+    the inline literal map. Both stay inside generated code with no join.
     """
     key = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
-    return F.try_element_at(_literal_map(_spelling_pairs()), key)
+    names = [(k, v) for k, v in _spelling_pairs() if k not in STATE_CODES]
+    return F.when(key.isin(STATE_CODES), key).otherwise(F.try_element_at(_literal_map(names), key))
 
 
 def area_state_code(col: Column | str) -> Column:

@@ -18,8 +18,9 @@ def pick_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
     ``order`` entries are compared left to right; negate a numeric column to prefer the smallest.
     Returns ``keys`` plus ``payload`` columns (default: every other column of ``df``). Implemented as
-    ``max(struct(order..., payload...))`` so the work is a partial + final hash aggregation: no sort,
-    and a hot key is pre-combined in every task before the shuffle.
+    ``max(struct(order..., payload...))``: a partial + final aggregation (sort-based, as the buffer
+    is a struct), so a hot key is pre-combined in every task before the shuffle and no group is
+    ever gathered whole.
     """
     keys = list(keys)
     if payload is None:
