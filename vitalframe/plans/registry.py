@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, MapType, StringType
 
 from ..functions.numeric import is_number
 from ..operators.relational import union_all, upsert
@@ -36,69 +36,104 @@ def _empty(df: DataFrame, column: str) -> Column:
     return c.isNull() | (F.trim(c) == "") if _is_text(df, column) else c.isNull()
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: empty share, first earlier identical column, numeric share of text, dropped.
-
-    A single aggregation pass computes every statistic, including a mismatch count for each pair of
-    same-typed columns (null equals null), so duplicates are exact without transposing the data.
+def _hash_input(df: DataFrame, column: str) -> Column:
+    """The value as hashed for copy detection: -0.0 and NaN spellings folded, as equality folds them."""
+    c = F.col(column)
+    t = df.schema[column].dataType
+    if isinstance(t, (DoubleType, FloatType)):
+        return F.when(F.isnan(c), F.lit(float("nan")).cast(t)).when(c == 0, F.lit(0.0).cast(t)).otherwise(c)
+    return c
+
+
+def table_profile(df: DataFrame, extra: Sequence[Column] = ()) -> dict:
+    """Statistics of every column of ``df`` in at most two passes, with exact copy detection.
+
+    Pass one aggregates, per column, the empty count, the numeric count of text columns and a
+    fingerprint: the XOR over rows of ``xxhash64(row hash, value)``. Two columns equal on every row
+    (null equals null) have equal fingerprints, so only same-typed pairs with equal fingerprints can
+    be copies; pass two, run only when such pairs exist, counts their mismatching rows exactly. The
+    work per row grows with the number of columns, not with its square. ``extra`` aggregates ride
+    along in pass one. Returns the row count, per-column statistics, the set of equal (earlier, later)
+    position pairs and the extra values.
     """
     cols = df.columns
-    types = {c: df.schema[c].dataType.simpleString() for c in cols}
+    types = [df.schema[c].dataType.simpleString() for c in cols]
+    hashable = [c for c in cols if not isinstance(df.schema[c].dataType, MapType)]
+    row_hash = F.xxhash64(*[F.col(c) for c in hashable]) if hashable else F.lit(0)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(_empty(df, c)).alias(f"e{i}"))
         if _is_text(df, c):
             nonempty = F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
             aggs.append(F.count_if(nonempty & is_number(c)).alias(f"n{i}"))
-        for j in range(i):
-            if types[cols[j]] == types[c]:
-                aggs.append(F.count_if(~F.col(c).eqNullSafe(F.col(cols[j]))).alias(f"d{i}_{j}"))
-    stats = df.agg(*aggs)
-    rows = []
+        if c in hashable:
+            aggs.append(F.bit_xor(F.xxhash64(row_hash, _hash_input(df, c))).alias(f"h{i}"))
+    aggs += [e.alias(f"x{k}") for k, e in enumerate(extra)]
+    first = df.agg(*aggs).first()
+    rows = first["__rows"]
+    candidates = [(j, i) for i in range(len(cols)) for j in range(i)
+                  if types[i] == types[j] and cols[i] in hashable and cols[j] in hashable
+                  and first[f"h{i}"] == first[f"h{j}"]]
+    equal = set()
+    if candidates and rows > 0:
+        check = df.agg(*[F.count_if(~F.col(cols[i]).eqNullSafe(F.col(cols[j]))).alias(f"d{k}")
+                         for k, (j, i) in enumerate(candidates)]).first()
+        equal = {pair for k, pair in enumerate(candidates) if check[f"d{k}"] == 0}
+    stats = []
     for i, c in enumerate(cols):
-        rows_c = F.col("__rows")
-        empty_share = F.when(rows_c > 0, F.col(f"e{i}") / rows_c)
-        dup = F.lit(None).cast("string")
-        for j in reversed(range(i)):
-            if types[cols[j]] == types[c]:
-                dup = F.when((rows_c > 0) & (F.col(f"d{i}_{j}") == 0), F.lit(cols[j])).otherwise(dup)
-        if _is_text(df, c):
-            nonempty = rows_c - F.col(f"e{i}")
-            numeric = F.when(nonempty > 0, F.col(f"n{i}") / nonempty)
-        else:
-            numeric = F.lit(None).cast("double")
-        rows.append(F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                             F.lit(i + 1).alias("position"), empty_share.cast("double").alias("empty_share"),
-                             dup.alias("duplicate_of"), numeric.cast("double").alias("numeric_share")))
-    out = stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
-    dropped = F.coalesce(F.col("empty_share") > NULL_SHARE_LIMIT, F.lit(False)) | F.col("duplicate_of").isNotNull()
-    return out.withColumn("dropped", dropped)
+        empty = first[f"e{i}"]
+        numeric = None
+        if _is_text(df, c) and rows - empty > 0:
+            numeric = first[f"n{i}"] / (rows - empty)
+        stats.append({"column_name": c, "position": i + 1,
+                      "empty_share": empty / rows if rows else None, "numeric_share": numeric})
+    return {"rows": rows, "columns": stats, "equal": equal,
+            "extra": [first[f"x{k}"] for k in range(len(extra))]}
+
+
+PROFILE_SCHEMA = ("table_name string, column_name string, position int, empty_share double, "
+                  "duplicate_of string, numeric_share double, dropped boolean")
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: empty share, first earlier identical column, numeric share of text, dropped.
+
+    The result has one row per column (metadata sized); the data work is :func:`table_profile`.
+    """
+    prof = table_profile(df)
+    cols = df.columns
+    out = []
+    for i, st in enumerate(prof["columns"]):
+        dup = next((cols[j] for j in range(i) if (j, i) in prof["equal"]), None)
+        share = st["empty_share"]
+        dropped = (share is not None and share > NULL_SHARE_LIMIT) or dup is not None
+        out.append((table_name, st["column_name"], st["position"], share, dup, st["numeric_share"], dropped))
+    return df.sparkSession.createDataFrame(out, PROFILE_SCHEMA)
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str, tables: Sequence[str] = tuple(RAW_FEEDS)) -> DataFrame:
     return union_all([column_profile(read_table(spark, tables_dir, t), t) for t in tables])
 
 
-def keep_columns(df: DataFrame) -> tuple[list[str], list[str]]:
-    """Columns kept and dropped on publication (more than 90% empty, or a copy of an earlier kept column)."""
-    profile = {r["column_name"]: r for r in column_profile(df, "t").collect()}
-    cols = df.columns
-    types = {c: df.schema[c].dataType.simpleString() for c in cols}
-    heavy = {c for c in cols if profile[c]["empty_share"] is not None and profile[c]["empty_share"] > NULL_SHARE_LIMIT}
-    candidates = [c for c in cols if c not in heavy]
-    # Exact pairwise equality among candidates decides copies of earlier *kept* columns.
-    pairs = [(a, b) for i, b in enumerate(candidates) for a in candidates[:i] if types[a] == types[b]]
-    equal = set()
-    if pairs:
-        agg = df.agg(*[F.count_if(~F.col(b).eqNullSafe(F.col(a))).alias(f"p{k}") for k, (a, b) in enumerate(pairs)]).first()
-        equal = {pairs[k] for k in range(len(pairs)) if agg[f"p{k}"] == 0}
-    kept: list[str] = []
-    for c in candidates:
-        if not any((k, c) in equal for k in kept):
-            kept.append(c)
+def kept_columns(columns: Sequence[str], prof: dict) -> tuple[list[str], list[str]]:
+    """Columns kept and dropped on publication: more than 90% empty, or a copy of an earlier kept column."""
+    cols = list(columns)
+    kept_pos: list[int] = []
+    for i, st in enumerate(prof["columns"]):
+        share = st["empty_share"]
+        if share is not None and share > NULL_SHARE_LIMIT:
+            continue
+        if any((k, i) in prof["equal"] for k in kept_pos):
+            continue
+        kept_pos.append(i)
+    kept = [cols[i] for i in kept_pos]
     return kept, [c for c in cols if c not in kept]
 
 
+def keep_columns(df: DataFrame) -> tuple[list[str], list[str]]:
+    return kept_columns(df.columns, table_profile(df))
+
+
 def detect_granularity(columns: Sequence[str]) -> str:
     cols = set(columns)
     if ({"county", "county_name"} & cols) and "state" in cols:
@@ -115,17 +150,18 @@ def publish_datasets(spark: SparkSession, sources: Mapping[str, DataFrame], ware
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for key, df in sources.items():
         try:
-            kept, dropped = keep_columns(df)
             year_col = next((c for c in ("year", "mmwr_year") if c in df.columns
                              and df.schema[c].dataType.typeName() in ("integer", "long", "short")), None)
-            aggs = [F.count(F.lit(1)).alias("n")]
-            if year_col:
-                aggs += [F.min(year_col).alias("lo"), F.max(year_col).alias("hi")]
-            stats = df.agg(*aggs).first()
+            extra = [F.min(year_col), F.max(year_col)] if year_col else []
+            # One profiling pass (plus an exact check of candidate copies) gives the kept columns,
+            # the row count and the year span; the write is the only other pass.
+            prof = table_profile(df, extra)
+            kept, dropped = kept_columns(df.columns, prof)
+            lo, hi = prof["extra"] if year_col else (None, None)
             path = f"{warehouse.rstrip('/')}/{key}.parquet"
             df.select(*kept).write.mode("overwrite").option("compression", "snappy").parquet(path)
-            results.append((key, int(stats["n"]), kept, dropped, detect_granularity(df.columns),
-                            stats["lo"] if year_col else None, stats["hi"] if year_col else None, "published", path))
+            results.append((key, int(prof["rows"]), kept, dropped, detect_granularity(df.columns),
+                            lo, hi, "published", path))
         except Exception:
             results.append((key, None, [], list(df.columns), detect_granularity(df.columns), None, None, "failed", None))
     summary = spark.createDataFrame(
