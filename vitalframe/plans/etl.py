@@ -1,6 +1,8 @@
 """Landed-file jobs: roll raw extracts (payments, grants, labour series, broadband, vaccination feeds,
 programme reports, weekly deaths, environmental block groups, report-table cells, county workforce)
-up to the grain the analytics use. Each job takes the landed rows as a DataFrame."""
+up to the grain the analytics use, plus the small extract shapes (derived percentages, facility
+extracts with service flags, grain split by code length, additive columns). Each job takes the
+landed rows as a DataFrame."""
 
 from __future__ import annotations
 
@@ -215,3 +217,67 @@ def atlas_priority(atlas: DataFrame) -> DataFrame:
     w = Window.partitionBy("state").orderBy(F.col("low_supply").desc_nulls_last(), F.col("outcome_gap").desc_nulls_last(),
                                             F.col("county"))
     return atlas.withColumn("priority", F.row_number().over(w).cast("int"))
+
+
+def derived_percentages(df: DataFrame, keys: Sequence[str], spec: Mapping[str, tuple[Sequence[str], Sequence[str]]],
+                        digits: int = 2) -> DataFrame:
+    """Percentages derived from summed subcomponent columns, per ``keys``.
+
+    ``spec`` maps an output name to (numerator columns, denominator columns): the numerator and the
+    denominator are sums of those columns over the group (nulls skipped), and the result is
+    numerator / denominator * 100 rounded half-even, null when the denominator is null or not positive.
+    Example spec: {"uninsured_pct": (["uninsured"], ["insured", "uninsured"])}.
+    """
+    needed = sorted({c for num, den in spec.values() for c in (*num, *den)})
+    sums = df.groupBy(*keys).agg(*[F.sum(c).alias(f"__s_{c}") for c in needed])
+
+    def total(cols: Sequence[str]) -> Column:
+        parts = [F.col(f"__s_{c}") for c in cols]
+        any_present = F.lit(False)
+        for p in parts:
+            any_present = any_present | p.isNotNull()
+        return F.when(any_present, sum((F.coalesce(p, F.lit(0)) for p in parts), F.lit(0)))
+
+    return sums.select(*keys, *[half_even(safe_ratio(total(num), total(den), 100.0), digits).alias(name)
+                                for name, (num, den) in spec.items()])
+
+
+def facilities_flagged(df: DataFrame, keys: Sequence[str], services: str,
+                       flags: Mapping[str, str], order: Sequence[str] | None = None) -> DataFrame:
+    """Facility extract: one row per ``keys`` (name, city, state, phone), service text turned into flags.
+
+    Keys are compared trimmed and upper-cased. Among rows sharing a key the smallest row under
+    ``order`` (default: every column) is kept; the choice is an aggregation, so a key repeated
+    millions of times is combined in every task before the shuffle. ``flags`` maps a flag column to a
+    case-insensitive regular expression searched in the ``services`` text (null text gives false).
+    """
+    norm = [upper_trim(k).alias(f"__k{i}") for i, k in enumerate(keys)]
+    order = list(order) if order else [c for c in df.columns]
+    payload = [c for c in df.columns]
+    keyed = df.select(*norm, *[F.col(c) for c in payload])
+    best = F.min(F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
+                          *[F.col(c).alias(c) for c in payload])).alias("__best")
+    kept = keyed.groupBy(*[f"__k{i}" for i in range(len(keys))]).agg(best, F.count(F.lit(1)).alias("copies"))
+    text = F.col(f"__best.{services}")
+    return kept.select(*[F.col(f"__best.{c}").alias(c) for c in payload], "copies",
+                       *[F.coalesce(text.rlike("(?i)" + pattern), F.lit(False)).alias(name)
+                         for name, pattern in flags.items()])
+
+
+def split_by_code_length(df: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
+    """Split a mixed-grain file by the length of its trimmed geographic code: 2 = state, 5 = county.
+
+    Rows with any other code length belong to neither part.
+    """
+    n = F.length(F.trim(F.col(code)))
+    return df.where(n == 2), df.where(n == 5)
+
+
+def additive_columns(df: DataFrame, base_columns: Sequence[str], keys: Sequence[str],
+                     state: str = "state") -> DataFrame:
+    """Extract only what a base dataset lacks: key columns plus columns not already in the base,
+    state rows only (the 50 states and DC, any spelling), so loading it next to the base adds
+    information without repeating it."""
+    from ..functions.geo import state_code
+    extra = [c for c in df.columns if c not in set(base_columns) and c not in set(keys)]
+    return df.where(state_code(state).isNotNull()).select(*keys, *extra)
