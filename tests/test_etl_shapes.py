@@ -44,3 +44,12 @@ def test_additive_columns(spark):
     out = etl.additive_columns(df, ["state", "year", "shared"], ["state", "year"])
     assert out.columns == ["state", "year", "extra"]
     assert sorted(r.state for r in out.collect()) == ["CA", "texas "]
+
+
+def test_metric_slice(spark):
+    from vitalframe.operators.reshape import metric_slice
+    wide = spark.createDataFrame([("CA", 2023, 1.5, 7), ("TX", 2024, None, 8)], "state string, year int, rate double, n int")
+    out = metric_slice(wide, "rate")
+    assert out.columns == ["state", "year", "metric_name", "metric_value"]
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == [("CA", 2023, "rate", 1.5), ("TX", 2024, "rate", None)]
+    assert metric_slice(wide, "absent").count() == 0

@@ -27,3 +27,20 @@ def pivot_known(df: DataFrame, keys: Sequence[str], column: str, values: Sequenc
         for v, n in zip(values, names):
             out = out.withColumnRenamed(v, n)
     return out
+
+
+# Geographic and period columns a long slice carries when the wide frame has them, in output order.
+SLICE_COLUMNS = ["state", "county", "year", "month"]
+
+
+def metric_slice(df: DataFrame, metric: str) -> DataFrame:
+    """One metric of a wide frame as a long slice: (state, county, year, month, metric_name, metric_value).
+
+    Only the geographic and period columns the frame has are carried; a metric the frame lacks gives
+    an empty slice with the same columns. Filters belong on ``df`` (they push into its scan).
+    """
+    keep = [c for c in SLICE_COLUMNS if c in df.columns]
+    if metric not in df.columns:
+        return df.select(*keep, F.lit(metric).alias("metric_name"),
+                         F.lit(None).cast("string").alias("metric_value")).limit(0)
+    return df.select(*keep, F.lit(metric).alias("metric_name"), F.col(metric).alias("metric_value"))
