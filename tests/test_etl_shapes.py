@@ -53,3 +53,35 @@ def test_metric_slice(spark):
     assert out.columns == ["state", "year", "metric_name", "metric_value"]
     assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == [("CA", 2023, "rate", 1.5), ("TX", 2024, "rate", None)]
     assert metric_slice(wide, "absent").count() == 0
+
+
+def test_two_level_header_table(spark):
+    from vitalframe.plans.etl import tidy_two_level_table
+    # Made-up sheet: rows 0-2 titles, row 3 merged age bands, row 4 conditions, row 5 blank, data from row 6.
+    sheet = [
+        ["Table", None, None, None, None],
+        [None, None, None, None, None],
+        [None, None, None, None, None],
+        [None, None, "All Ages", None, "65+"],
+        ["State", "FIPS", "Diabetes", "Asthma", "Diabetes"],
+        [None, None, None, None, None],
+        ["Alabama", "01", "27.5", "n/a", "30"],
+        [None, None, "9", "9", "9"],
+        ["Alaska", "02", "20.1", "10", ""],
+    ]
+    cells = spark.createDataFrame([("f", r, c, v) for r, row in enumerate(sheet) for c, v in enumerate(row)],
+                                  "file string, row int, col int, value string")
+    got = sorted(map(tuple, tidy_two_level_table(cells, 3, 4, 6).collect()), key=lambda t: (t[1], t[3], t[4]))
+    want = []
+    level1 = ["All Ages", "All Ages", "65+"]
+    for row in sheet[6:]:
+        if not row[0]:
+            continue
+        for k, col in enumerate(range(2, 5)):
+            raw = row[col]
+            try:
+                num = float(raw)
+            except (TypeError, ValueError):
+                num = None
+            want.append(("f", row[0], row[1], level1[k], sheet[4][col], num))
+    assert got == sorted(want, key=lambda t: (t[1], t[3], t[4]))

@@ -186,6 +186,41 @@ def tidy_report_tables(cells: DataFrame) -> DataFrame:
                     F.col("lo").alias("lower"), F.col("hi").alias("upper")))
 
 
+def tidy_two_level_table(cells: DataFrame, level1_row: int, level2_row: int, first_data_row: int,
+                         id_columns: Sequence[str] = ("state", "state_fips"), level1: str = "level1",
+                         level2: str = "level2", value: str = "value") -> DataFrame:
+    """A report table with a two-level header, as raw cells (file, row, col, value), -> tidy rows.
+
+    The level-one header row holds merged cells: a blank cell takes the nearest label to its left
+    (forward fill along the row, per file). The first ``len(id_columns)`` columns of each data row are
+    its identifiers (rows without the first identifier are skipped); every other cell of a data row
+    becomes one row (file, ids..., level1, level2, value) with the value parsed as a strict number
+    (null when it does not parse) and the header labels trimmed. Columns whose level-two label is
+    blank are skipped. Label mapping (age bands, condition slugs) is left to the caller's functions.
+    """
+    n_ids = len(id_columns)
+    blank = F.col("value").isNull() | (F.trim("value") == "")
+    # Header rows are a handful of cells per file, so a per-file window over them is bounded.
+    fill = Window.partitionBy("file").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
+    top = (cells.where((F.col("row") == level1_row) & (F.col("col") >= n_ids))
+           .select("file", "col", F.when(~blank, F.trim("value")).alias("l1"))
+           .withColumn("l1", F.last("l1", ignorenulls=True).over(fill)))
+    second = (cells.where((F.col("row") == level2_row) & (F.col("col") >= n_ids) & ~blank)
+              .select("file", "col", F.trim("value").alias("l2")))
+    header = second.join(top, ["file", "col"], "left")
+    body = cells.where(F.col("row") >= first_data_row)
+    ids = (body.where(F.col("col") < n_ids)
+           .groupBy("file", "row")
+           .pivot("col", list(range(n_ids)))
+           .agg(F.first(F.trim("value")))
+           .select("file", "row", *[F.col(f"`{i}`").alias(name) for i, name in enumerate(id_columns)])
+           .where(F.col(id_columns[0]).isNotNull() & (F.col(id_columns[0]) != "")))
+    values = body.where(F.col("col") >= n_ids).join(header, ["file", "col"])
+    return (values.join(ids, ["file", "row"])
+            .select("file", *id_columns, F.col("l1").alias(level1), F.col("l2").alias(level2),
+                    strict_number(F.col("value")).alias(value)))
+
+
 def county_atlas(counties: DataFrame) -> DataFrame:
     """County workforce atlas: supply per 100k and outcome rate, each against the county's state.
 
