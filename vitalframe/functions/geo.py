@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +31,20 @@ NATIONAL_LABELS = ["US", "UNITED STATES", "NATIONAL", "U.S. TOTAL"]
 AREA_ALIASES = {"NEW YORK CITY": "NY"}
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _literal_map(pairs) -> Column:
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(pairs)])
+    """A constant map written as one SQL expression: a single call to build, however many entries
+    (one ``lit`` per entry would cost a round trip each every time a plan is built)."""
+    return F.expr("map(" + ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in pairs) + ")")
+
+
+def _column_sql(col: Column | str) -> str | None:
+    """SQL text of a column given by name (None for a Column object)."""
+    return "`" + col.replace("`", "``") + "`" if isinstance(col, str) else None
 
 
 def _spelling_pairs():
@@ -50,9 +60,14 @@ def state_code(col: Column | str) -> Column:
     Most rows already hold a code, which a hashed IN test settles; only spelled-out names go through
     the inline literal map. Both stay inside generated code with no join.
     """
-    key = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    name = _column_sql(col)
+    if name is None:
+        return F.try_element_at(_literal_map(_spelling_pairs()), F.upper(F.trim(col)))
+    key = f"upper(trim({name}))"
     names = [(k, v) for k, v in _spelling_pairs() if k not in STATE_CODES]
-    return F.when(key.isin(STATE_CODES), key).otherwise(F.try_element_at(_literal_map(names), key))
+    codes = ", ".join(sql_text(c) for c in STATE_CODES)
+    mapping = ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in names)
+    return F.expr(f"CASE WHEN {key} IN ({codes}) THEN {key} ELSE try_element_at(map({mapping}), {key}) END")
 
 
 def area_state_code(col: Column | str) -> Column:

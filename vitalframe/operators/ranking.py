@@ -55,9 +55,11 @@ def pct_rank_avg(value: Column | str, higher_is_greater_rank: bool = True,
     v = _col(value)
     ordered = v.asc_nulls_last() if higher_is_greater_rank else v.desc_nulls_last()
     w_order = Window.partitionBy(*partition_by).orderBy(ordered)
-    w_peers = Window.partitionBy(*partition_by, v)
+    # A RANGE frame up to the current row reaches the last peer, so its count is the tie group's
+    # highest rank; all three windows share one partitioning (no exchange per value).
+    through_peers = w_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = Window.partitionBy(*partition_by)
-    avg_rank = F.rank().over(w_order) + (F.count(F.lit(1)).over(w_peers) - 1) / 2.0
+    avg_rank = (F.rank().over(w_order) + F.count(F.lit(1)).over(through_peers)) / 2.0
     return F.when(v.isNotNull(), avg_rank / F.count(v).over(w_all) * 100.0)
 
 
