@@ -377,3 +377,35 @@ SELECT state, count(*) AS nursing_homes, count(rating) AS rated, round_even(avg(
        CAST(sum(certified_beds) AS BIGINT) AS total_certified_beds, round_even(avg(residents), 2) AS avg_residents
 FROM f GROUP BY state
 """
+
+# Reference SQL (DuckDB dialect) for facility quality measures against state and national medians.
+QUALITY_VS_MEDIAN_SQL = r"""
+WITH m(measure_code, lower_is_better) AS (VALUES ('S_004_01_PPR_PD_RSRR', true), ('S_005_02_DTC_RS_RATE', false),
+       ('S_006_01_MSPB_SCORE', true), ('S_039_01_HAI_RS_RATE', true), ('S_007_02_OBS_RATE', false)),
+fac AS (SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn,
+               upper(trim(state)) AS state FROM facilities),
+v AS (SELECT CASE WHEN length(trim(s.ccn)) = 5 THEN '0' || trim(s.ccn) ELSE trim(s.ccn) END AS ccn, s.measure_code,
+             CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(trim(score) AS DOUBLE) END AS value, m.lower_is_better
+      FROM snf_measures s JOIN m ON s.measure_code = m.measure_code),
+vv AS (SELECT v.*, fac.state FROM v LEFT JOIN fac ON v.ccn = fac.ccn WHERE value IS NOT NULL),
+nat AS (SELECT measure_code, median(value) AS national_median FROM vv GROUP BY measure_code),
+sm AS (SELECT measure_code, state, median(value) AS state_median FROM vv GROUP BY measure_code, state)
+SELECT vv.ccn, vv.measure_code, vv.state, vv.value, sm.state_median, nat.national_median,
+       CASE WHEN lower_is_better THEN value < national_median ELSE value > national_median END AS better
+FROM vv JOIN nat ON vv.measure_code = nat.measure_code
+LEFT JOIN sm ON sm.measure_code = vv.measure_code AND sm.state IS NOT DISTINCT FROM vv.state
+"""
+
+# Reference SQL (DuckDB dialect) for the penalty record in the accountability window.
+PENALTY_RECORD_SQL = r"""
+WITH ws AS (SELECT max(survey_date) - INTERVAL 3 YEAR AS s FROM deficiencies)
+SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn, penalty_date,
+       CASE WHEN lower(trim(penalty_type)) = 'fine' THEN 'Fine'
+            WHEN lower(trim(penalty_type)) = 'payment denial' THEN 'Payment Denial' ELSE trim(penalty_type) END AS type,
+       CASE WHEN lower(trim(penalty_type)) = 'fine' AND fine_amount IS NOT NULL
+              THEN '$' || format('{:,}', CAST(round_even(fine_amount, 0) AS BIGINT))
+            WHEN lower(trim(penalty_type)) = 'payment denial' AND payment_denial_length_days IS NOT NULL
+              THEN CAST(payment_denial_length_days AS VARCHAR) || ' days' END AS amount_text
+FROM penalties, ws WHERE penalty_date >= ws.s
+"""

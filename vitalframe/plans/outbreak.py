@@ -308,3 +308,61 @@ SELECT array_to_string(list_transform(string_split(lower(trim(state_territory)),
 FROM wastewater WHERE state_territory IS NOT NULL AND week_end IN (SELECT week_end FROM w)
 GROUP BY lower(trim(state_territory)), pathogen_target, week_end
 """
+
+# Reference SQL (DuckDB dialect) for year-to-date cases per state at the latest week.
+STATE_MAP_SQL = "WITH " + _COUNTING_ROWS_SQL.format(states=states_values_sql()) + r""",
+yw AS (SELECT max(mmwr_year) AS y FROM notifiable_weekly),
+ww AS (SELECT max(mmwr_week) AS w FROM notifiable_weekly, yw WHERE mmwr_year = yw.y)
+SELECT state_abbr, CAST(yw.y AS INTEGER) AS year, CAST(ww.w AS INTEGER) AS week,
+       CAST(coalesce(sum(cum_ytd_current), 0) AS BIGINT) AS cases
+FROM st, yw, ww WHERE mmwr_year = yw.y AND mmwr_week = ww.w AND state_abbr IS NOT NULL
+GROUP BY state_abbr, yw.y, ww.w
+"""
+
+# Reference SQL (DuckDB dialect) for the top state and vector-borne disease pairs.
+VECTOR_TOP_SQL = "WITH " + _COUNTING_ROWS_SQL.format(states=states_values_sql()) + r""",
+cy AS (SELECT max(mmwr_year) AS y FROM notifiable_weekly
+       WHERE mmwr_year < (SELECT max(mmwr_year) FROM notifiable_weekly)),
+vb AS (SELECT st.* FROM st, cy WHERE state_abbr IS NOT NULL AND mmwr_year = cy.y
+       AND (lower(disease) LIKE '%lyme%' OR lower(disease) LIKE '%west nile%' OR lower(disease) LIKE '%spotted fever%')),
+lw AS (SELECT max(mmwr_week) AS w FROM vb),
+pairs AS (SELECT state_abbr, disease, sum(cum_ytd_current) AS cases FROM vb, lw WHERE mmwr_week = lw.w
+          GROUP BY state_abbr, disease HAVING sum(cum_ytd_current) > 0)
+SELECT CAST((SELECT y FROM cy) AS INTEGER) AS year,
+       CAST(row_number() OVER (ORDER BY cases DESC, state_abbr, disease) AS INTEGER) AS position,
+       state_abbr, disease, CAST(cases AS BIGINT) AS cases
+FROM pairs QUALIFY position <= 8
+"""
+
+# Reference SQL (DuckDB dialect) for the year-over-year change in annual cases per disease.
+ANNUAL_YOY_SQL = "WITH " + _COUNTING_ROWS_SQL.format(states=states_values_sql()) + r""",
+last AS (
+  SELECT * FROM st WHERE state_abbr IS NOT NULL AND cum_ytd_current IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY area, disease, mmwr_year ORDER BY mmwr_week DESC) = 1
+),
+annual AS (SELECT state_abbr, disease, mmwr_year AS year, sum(cum_ytd_current) AS cases FROM last GROUP BY ALL),
+cy AS (SELECT max(mmwr_year) AS cur FROM notifiable_weekly
+       WHERE mmwr_year < (SELECT max(mmwr_year) FROM notifiable_weekly)),
+tot AS (SELECT disease, sum(CASE WHEN year = cur - 1 THEN cases END) AS prev_cases,
+               sum(CASE WHEN year = cur THEN cases END) AS cur_cases
+        FROM annual, cy WHERE year IN (cur, cur - 1) GROUP BY disease)
+SELECT disease, CAST(cur - 1 AS INTEGER) AS prev_year, CAST(cur AS INTEGER) AS cur_year,
+       CAST(prev_cases AS BIGINT) AS prev_cases, CAST(cur_cases AS BIGINT) AS cur_cases,
+       CASE WHEN prev_cases <> 0 THEN round_even((cur_cases - prev_cases) / prev_cases * 100.0, 1) END AS yoy_pct
+FROM tot, cy
+"""
+
+# Reference SQL (DuckDB dialect) for the national wastewater trend over the last 26 weeks.
+WASTEWATER_TREND_SQL = r"""
+WITH mx AS (SELECT max(week_end) AS m FROM wastewater),
+wk AS (SELECT pathogen_target, week_end, avg(wval_pop_weighted_mean) AS level,
+              CAST(sum(n_sites_reporting) AS BIGINT) AS sites
+       FROM wastewater, mx WHERE week_end >= mx.m - INTERVAL 182 DAY
+       GROUP BY pathogen_target, week_end HAVING avg(wval_pop_weighted_mean) IS NOT NULL),
+r AS (SELECT *, lag(level) OVER (PARTITION BY pathogen_target ORDER BY week_end) AS p,
+             week_end = max(week_end) OVER (PARTITION BY pathogen_target) AS is_latest FROM wk)
+SELECT pathogen_target, week_end, level, sites, is_latest, CASE WHEN is_latest THEN p END AS prev_level,
+       CASE WHEN NOT is_latest THEN NULL WHEN p IS NULL THEN '▪' WHEN level > p THEN '▲'
+            WHEN level < p THEN '▼' ELSE '▪' END AS trend
+FROM r
+"""
