@@ -409,3 +409,17 @@ SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END
               THEN CAST(payment_denial_length_days AS VARCHAR) || ' days' END AS amount_text
 FROM penalties, ws WHERE penalty_date >= ws.s
 """
+
+# Reference SQL (DuckDB dialect) for the state means of three skilled-nursing measures.
+MEASURE_PIVOT_SQL = r"""
+WITH s AS (
+  SELECT upper(trim(state)) AS state, measure_code,
+         CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(score) AS DOUBLE) END AS value
+  FROM snf_measures WHERE measure_code IN ('S_004_01_PPR_PD_RSRR', 'S_005_02_DTC_RS_RATE', 'S_006_01_MSPB_RATIO'))
+SELECT state,
+       round_even(avg(value) FILTER (WHERE measure_code = 'S_004_01_PPR_PD_RSRR'), 3) AS avg_readmission_rate,
+       round_even(avg(value) FILTER (WHERE measure_code = 'S_005_02_DTC_RS_RATE'), 3) AS avg_discharge_to_community,
+       round_even(avg(value) FILTER (WHERE measure_code = 'S_006_01_MSPB_RATIO'), 3) AS avg_mspb_ratio
+FROM s WHERE value IS NOT NULL GROUP BY state
+"""

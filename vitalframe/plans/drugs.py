@@ -227,3 +227,48 @@ SELECT (SELECT y FROM y) AS year,
        (SELECT drugs FROM t) AS drugs_in_year
 FROM p QUALIFY position <= 10
 """
+
+# Reference SQL (DuckDB dialect) for the most expensive drugs per prescription in the latest year.
+COST_PER_RX_SQL = "WITH " + _DRUG_ROWS_SQL + r""",
+y AS (SELECT max(year) AS y FROM d),
+per AS (SELECT product, avg(total_amount_reimbursed / number_of_prescriptions) AS mean_cost, count(*) AS rows_used
+        FROM d, y WHERE year = y.y AND number_of_prescriptions >= 100 AND total_amount_reimbursed IS NOT NULL
+        GROUP BY product)
+SELECT CAST((SELECT y FROM y) AS INTEGER) AS year,
+       CAST(row_number() OVER (ORDER BY mean_cost DESC, product) AS INTEGER) AS position,
+       product, round_even(mean_cost, 0) AS cost_per_rx, rows_used
+FROM per QUALIFY position <= 10
+"""
+
+# Reference SQL (DuckDB dialect) for the fastest-growing drugs between the last two years.
+FASTEST_GROWING_SQL = "WITH " + _DRUG_ROWS_SQL + r""",
+cy AS (SELECT max(year) AS cur FROM d),
+py AS (SELECT max(year) AS prev FROM d, cy WHERE year < cy.cur),
+q AS (SELECT count(DISTINCT quarter) AS k FROM d, cy WHERE year = cy.cur),
+amt AS (SELECT product, sum(CASE WHEN year = prev THEN total_amount_reimbursed END) AS prev_amt,
+               sum(CASE WHEN year = cur THEN total_amount_reimbursed END)
+                 * CASE WHEN k < 4 THEN 4.0 / k ELSE 1.0 END AS cur_amt
+        FROM d, cy, py, q WHERE year IN (cur, prev) GROUP BY product, k),
+g AS (SELECT *, round_even((cur_amt - prev_amt) / prev_amt * 100.0, 1) AS growth_pct
+      FROM amt WHERE prev_amt >= 1000000 AND cur_amt IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC, product) AS INTEGER) AS position, product,
+       CAST((SELECT prev FROM py) AS INTEGER) AS prev_year, CAST((SELECT cur FROM cy) AS INTEGER) AS cur_year,
+       round_even(prev_amt / 1e6, 2) AS prev_musd, round_even(cur_amt / 1e6, 2) AS cur_musd, growth_pct
+FROM g QUALIFY position <= 10
+"""
+
+# Reference SQL (DuckDB dialect) for drugs paid under both programmes in the latest year.
+PROGRAM_OVERLAP_SQL = "WITH " + _DRUG_ROWS_SQL + r""",
+y AS (SELECT max(year) AS y FROM d),
+paid AS (SELECT d.*, upper(trim(utilization_type)) AS prog FROM d, y WHERE year = y.y AND NOT supp),
+per AS (SELECT ndc, sum(CASE WHEN prog = 'FFSU' THEN total_amount_reimbursed END) AS ffsu_amount,
+               sum(CASE WHEN prog = 'MCOU' THEN total_amount_reimbursed END) AS mcou_amount,
+               count(*) FILTER (WHERE prog = 'FFSU') AS nf, count(*) FILTER (WHERE prog = 'MCOU') AS nm,
+               min(product) AS product
+        FROM paid GROUP BY ndc),
+both_sides AS (SELECT *, coalesce(ffsu_amount, 0) + coalesce(mcou_amount, 0) AS combined FROM per WHERE nf > 0 AND nm > 0)
+SELECT CAST(row_number() OVER (ORDER BY combined DESC, ndc) AS INTEGER) AS position, ndc, product,
+       round_even(ffsu_amount, 2) AS ffsu_amount, round_even(mcou_amount, 2) AS mcou_amount,
+       round_even(combined, 2) AS combined, (SELECT count(*) FROM both_sides) AS overlap_drugs
+FROM both_sides QUALIFY position <= 10
+"""

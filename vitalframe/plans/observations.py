@@ -367,3 +367,14 @@ p AS (SELECT dataset_key, state_abbr, metric_name,
 SELECT *, CASE WHEN prev_value > 0 THEN round_even((cur_value - prev_value) / prev_value * 100, 1) END AS change_pct
 FROM p WHERE prev_year IS NOT NULL
 """
+
+# Reference SQL (DuckDB dialect) for shortage designations by state at the latest year.
+SHORTAGE_ROLLUP_SQL = "WITH " + _obs_prelude() + r""",
+r AS (SELECT * FROM obs_s WHERE dataset_key = 'shortage_areas' AND state_abbr IS NOT NULL),
+y AS (SELECT max(year) AS y FROM r WHERE value IS NOT NULL),
+c AS (SELECT r.*, regexp_replace(trim(county), ' [Cc][Oo][Uu][Nn][Tt][Yy]$', '') AS cty FROM r, y WHERE year = y.y)
+SELECT state_abbr, CAST((SELECT y FROM y) AS INTEGER) AS year, count(DISTINCT cty) AS counties,
+       round_even(avg(value) FILTER (WHERE metric_name = 'hpsa_score'), 2) AS mean_score,
+       round_even(sum(value) FILTER (WHERE metric_name = 'hpsa_fte'), 2) AS total_fte
+FROM c WHERE cty IS NOT NULL GROUP BY state_abbr
+"""
