@@ -113,6 +113,25 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return F.when(den > 0, F.try_divide(num, den))
 
 
+def exact_mean(col: Column | str, scale: int = 9) -> Column:
+    """Order-independent mean for values that are rounded for display: decimal sum over the count of
+    non-null values, so a mean that lands on a half-way point rounds the same way on every run."""
+    c = _c(col)
+    return F.sum(c.cast(f"decimal(38,{scale})")) / F.count(c)
+
+
+def exact_mean_sql(value: str, condition: str, digits: int) -> str:
+    """DuckDB text of the same exact mean, rounded half-even to ``digits`` with integer arithmetic
+    (DuckDB divides decimals in floating point). For non-negative values, as reference SQL in tests."""
+    total = f"CAST(sum(CAST({value} AS DECIMAL(38,9))) FILTER (WHERE {condition}) * 1000000000 AS HUGEINT)"
+    num = f"({total} * {10 ** digits})"
+    den = f"(count({value}) FILTER (WHERE {condition}) * 1000000000)"
+    q = f"({num} // {den})"
+    r = f"({num} - {q} * {den})"
+    rounded = f"({q} + CASE WHEN 2 * {r} > {den} THEN 1 WHEN 2 * {r} = {den} THEN {q} % 2 ELSE 0 END)"
+    return f"CAST({rounded} AS DOUBLE) / {10 ** digits}"
+
+
 def exact_sum(col: Column | str, scale: int = 9) -> Column:
     """Order-independent sum: adds the values as decimals, so half-way ties round the same way
     whatever the partitioning or batch boundaries (a double sum's last bits depend on order)."""

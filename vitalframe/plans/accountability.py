@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import BAND_ORDER, severity, severity_band
-from ..functions.numeric import half_even, strict_number
+from ..functions.numeric import exact_mean, exact_mean_sql, half_even, strict_number
 from ..functions.text import clean_text, repair_ccn, upper_trim, zero_pad
 from ..operators.aggregates import category_shares
 from ..operators.periods import data_max
@@ -270,8 +270,8 @@ def state_measure_pivot(snf_measures: DataFrame) -> DataFrame:
     scored = (snf_measures.where(F.col("measure_code").isin(codes))
               .select(upper_trim("state").alias("state"), "measure_code", strict_number("score").alias("score"))
               .where(F.col("score").isNotNull()))
-    wide = scored.groupBy("state").pivot("measure_code", codes).agg(F.avg("score"))
-    return wide.select("state", *[half_even(F.col(c), 3).alias(n) for c, n in STATE_MEASURES])
+    wide = scored.groupBy("state").pivot("measure_code", codes).agg(exact_mean("score"))
+    return wide.select("state", *[half_even(F.col(c), 3).cast("double").alias(n) for c, n in STATE_MEASURES])
 
 
 def snf_state_measure_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,9 +417,7 @@ WITH s AS (
          CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(trim(score) AS DOUBLE) END AS value
   FROM snf_measures WHERE measure_code IN ('S_004_01_PPR_PD_RSRR', 'S_005_02_DTC_RS_RATE', 'S_006_01_MSPB_RATIO'))
-SELECT state,
-       round_even(avg(value) FILTER (WHERE measure_code = 'S_004_01_PPR_PD_RSRR'), 3) AS avg_readmission_rate,
-       round_even(avg(value) FILTER (WHERE measure_code = 'S_005_02_DTC_RS_RATE'), 3) AS avg_discharge_to_community,
-       round_even(avg(value) FILTER (WHERE measure_code = 'S_006_01_MSPB_RATIO'), 3) AS avg_mspb_ratio
+SELECT state, """ + ", ".join(
+    exact_mean_sql("value", f"measure_code = '{code}'", 3) + f" AS {name}" for code, name in STATE_MEASURES) + """
 FROM s WHERE value IS NOT NULL GROUP BY state
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import state_code
-from ..functions.numeric import half_even, is_number, measured_value, parse_measure
+from ..functions.numeric import exact_mean, exact_mean_sql, half_even, is_number, measured_value, parse_measure
 from ..functions.text import strip_county, title_label, upper_trim
 from ..operators.aggregates import dense_year_grid
 from ..operators.ranking import pick_max
@@ -241,7 +241,8 @@ def shortage_rollup(obs: DataFrame) -> DataFrame:
             .where(F.col("county").isNotNull()))
     return (rows.groupBy("state_abbr")
             .agg(F.countDistinct("county").alias("counties"),
-                 half_even(F.avg(F.when(F.col("metric_name") == "hpsa_score", F.col("value"))), 2).alias("mean_score"),
+                 half_even(exact_mean(F.when(F.col("metric_name") == "hpsa_score", F.col("value"))), 2)
+                 .cast("double").alias("mean_score"),
                  half_even(F.sum(F.when(F.col("metric_name") == "hpsa_fte", F.col("value"))), 2).alias("total_fte"))
             .select("state_abbr", year.cast("int").alias("year"), "counties", "mean_score", "total_fte"))
 
@@ -374,7 +375,7 @@ r AS (SELECT * FROM obs_s WHERE dataset_key = 'shortage_areas' AND state_abbr IS
 y AS (SELECT max(year) AS y FROM r WHERE value IS NOT NULL),
 c AS (SELECT r.*, regexp_replace(trim(county), ' [Cc][Oo][Uu][Nn][Tt][Yy]$', '') AS cty FROM r, y WHERE year = y.y)
 SELECT state_abbr, CAST((SELECT y FROM y) AS INTEGER) AS year, count(DISTINCT cty) AS counties,
-       round_even(avg(value) FILTER (WHERE metric_name = 'hpsa_score'), 2) AS mean_score,
+       """ + exact_mean_sql("value", "metric_name = 'hpsa_score'", 2) + r""" AS mean_score,
        round_even(sum(value) FILTER (WHERE metric_name = 'hpsa_fte'), 2) AS total_fte
 FROM c WHERE cty IS NOT NULL GROUP BY state_abbr
 """
