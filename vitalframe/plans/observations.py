@@ -379,3 +379,14 @@ SELECT state_abbr, CAST((SELECT y FROM y) AS INTEGER) AS year, count(DISTINCT ct
        round_even(sum(value) FILTER (WHERE metric_name = 'hpsa_fte'), 2) AS total_fte
 FROM c WHERE cty IS NOT NULL GROUP BY state_abbr
 """
+
+# Reference SQL (DuckDB dialect) for chronic-disease prevalence, one column per measure.
+LONG_TO_WIDE_SQL = "WITH " + _obs_prelude() + r"""
+SELECT state_abbr, year,
+       avg(value) FILTER (WHERE metric_name = 'diabetes_pct') AS diabetes_pct,
+       avg(value) FILTER (WHERE metric_name = 'obesity_pct') AS obesity_pct,
+       avg(value) FILTER (WHERE metric_name = 'chd_pct') AS chd_pct
+FROM obs_s WHERE dataset_key = 'chronic_prevalence' AND strata_ok AND state_abbr IS NOT NULL AND value IS NOT NULL
+  AND metric_name IN ('diabetes_pct', 'obesity_pct', 'chd_pct')
+GROUP BY state_abbr, year
+"""

@@ -367,3 +367,10 @@ r AS (SELECT c.dataset_key,
 FROM catalog c LEFT JOIN has h ON c.dataset_key = h.dataset_key)
 SELECT dataset_key, reason IS NULL AS passed, reason FROM r
 """
+
+# Reference SQL (DuckDB dialect) for the filtered scan with its default filters (county is never filled
+# for unemployment rates, so that filter is skipped).
+SCAN_FILTERED_SQL = r"""
+SELECT * FROM observations
+WHERE dataset_key = 'unemployment_rates' AND state IN ('CA', 'TX', 'ny') AND year = 2024
+"""

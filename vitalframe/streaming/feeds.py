@@ -138,3 +138,24 @@ def citations_monthly_stream(spark: SparkSession, tables_dir: str, root: str | N
     stream = read_stream(spark, tables_dir, "deficiencies", max_files_per_trigger)
     run_available(stream, target, citations_merge, checkpoint)
     return citations_view(target.read())
+
+
+# Reference SQL (DuckDB dialect): the whole-table rule the notifiable stream must converge to.
+NOTIFIABLE_CURRENT_SQL = r"""
+SELECT area, mmwr_year, mmwr_week, disease, current_week, current_week_flag, cum_ytd_current, cum_ytd_previous,
+       published_at
+FROM (SELECT *, upper(trim(reporting_area)) AS area FROM notifiable_weekly)
+QUALIFY row_number() OVER (PARTITION BY area, mmwr_year, mmwr_week, disease
+                           ORDER BY published_at DESC NULLS LAST, cum_ytd_current DESC NULLS LAST,
+                                    current_week DESC NULLS LAST, current_week_flag DESC NULLS LAST,
+                                    cum_ytd_previous DESC NULLS LAST) = 1
+"""
+
+# Reference SQL (DuckDB dialect): the whole-table rule the wastewater stream must converge to.
+WASTEWATER_LATEST_SQL = r"""
+SELECT state, week_end, pathogen_target, wval_pop_weighted_mean, n_sites_reporting, date_updated
+FROM (SELECT *, lower(trim(state_territory)) AS state FROM wastewater WHERE state_territory IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY state, week_end, pathogen_target
+                           ORDER BY date_updated DESC NULLS LAST, n_sites_reporting DESC NULLS LAST,
+                                    wval_pop_weighted_mean DESC NULLS LAST) = 1
+"""
