@@ -421,3 +421,17 @@ SELECT state, """ + ", ".join(
     exact_mean_sql("value", f"measure_code = '{code}'", 3) + f" AS {name}" for code, name in STATE_MEASURES) + """
 FROM s WHERE value IS NOT NULL GROUP BY state
 """
+
+# Reference SQL (DuckDB dialect) for the cleaned citation feed with copy counts.
+DEFICIENCIES_CLEAN_SQL = r"""
+WITH g AS (SELECT *, count(*) AS copies FROM deficiencies GROUP BY ALL)
+SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn, survey_date, survey_type,
+       upper(trim(scope_severity_code)) AS severity,
+       CASE WHEN upper(trim(scope_severity_code)) IN ('A','B','C','D','E','F') THEN 'No harm'
+            WHEN upper(trim(scope_severity_code)) IN ('G','H','I') THEN 'Actual harm'
+            WHEN upper(trim(scope_severity_code)) IN ('J','K','L') THEN 'Immediate jeopardy' END AS band,
+       upper(trim(deficiency_prefix)) AS prefix, deficiency_tag_number AS tag,
+       trim(translate(deficiency_description, '‘’', '''''')) AS description,
+       CASE WHEN correction_date < survey_date THEN NULL ELSE correction_date END AS correction_date, copies
+FROM g
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import is_national, state_code
 from ..functions.numeric import measured_value
-from .observations import all_strata, state_values
+from .observations import _obs_prelude, all_strata, state_values
 from ..sources.tables import read_table
 
 METRIC = ["dataset_key", "metric_name"]
@@ -87,3 +87,12 @@ def trend(obs: DataFrame, min_years: int = 3) -> DataFrame:
 
 def dataset_view_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend(read_table(spark, tables_dir, "observations"))
+
+# Reference SQL (DuckDB dialect) for the yearly trend of metrics covering at least three years.
+TREND_SQL = "WITH " + _obs_prelude() + r""",
+sv AS (SELECT dataset_key, metric_name, year, state_abbr, avg(value) AS v FROM obs_s
+       WHERE strata_ok AND state_abbr IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+yr AS (SELECT dataset_key, metric_name, year, avg(v) AS mean_value, count(*) AS n_states FROM sv GROUP BY ALL),
+keep AS (SELECT dataset_key, metric_name FROM yr GROUP BY ALL HAVING count(DISTINCT year) >= 3)
+SELECT yr.* FROM yr JOIN keep ON yr.dataset_key = keep.dataset_key AND yr.metric_name = keep.metric_name
+"""

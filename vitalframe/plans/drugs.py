@@ -272,3 +272,11 @@ SELECT CAST(row_number() OVER (ORDER BY combined DESC, ndc) AS INTEGER) AS posit
        round_even(combined, 2) AS combined, (SELECT count(*) FROM both_sides) AS overlap_drugs
 FROM both_sides QUALIFY position <= 10
 """
+
+# Reference SQL (DuckDB dialect) for the long form of the prescriber table.
+PRESCRIBERS_MELT_SQL = r"""
+SELECT npi, upper(trim(state)) AS state, metric_name, metric_value FROM (
+  UNPIVOT (SELECT npi, state, """ + ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in PRESCRIBER_MEASURES) + r"""
+           FROM prescribers)
+  ON """ + ", ".join(PRESCRIBER_MEASURES) + r""" INTO NAME metric_name VALUE metric_value)
+"""

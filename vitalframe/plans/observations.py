@@ -390,3 +390,39 @@ FROM obs_s WHERE dataset_key = 'chronic_prevalence' AND strata_ok AND state_abbr
   AND metric_name IN ('diabetes_pct', 'obesity_pct', 'chd_pct')
 GROUP BY state_abbr, year
 """
+
+# Reference SQL (DuckDB dialect) for the kind and value of every published text value.
+NUMERIC_PARSE_SQL = r"""
+WITH t AS (SELECT obs_id, metric_value AS raw, trim(metric_value) AS t FROM observations),
+s AS (SELECT *, replace(replace(t, ',', ''), '$', '') AS stripped FROM t),
+b AS (SELECT *, suffix(stripped, '%') AS is_pct,
+             CASE WHEN suffix(stripped, '%') THEN left(stripped, length(stripped) - 1) ELSE stripped END AS body FROM s),
+k AS (SELECT *, CASE WHEN regexp_full_match(body, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(body AS DOUBLE) END AS number,
+                CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(t AS DOUBLE) END AS plain FROM b),
+c AS (SELECT *, CASE WHEN t IS NULL OR t = '' THEN 'empty'
+                     WHEN lower(t) IN ('*', '-', '#', 'n/a', 'not available', 'suppressed') THEN 'suppressed'
+                     WHEN plain <= -900 THEN 'suppressed'
+                     WHEN number IS NULL THEN 'unparsed' WHEN is_pct THEN 'percent' ELSE 'value' END AS kind FROM k)
+SELECT obs_id, raw, CASE WHEN kind IN ('value', 'percent') THEN number END AS value, kind FROM c
+"""
+
+# Reference SQL (DuckDB dialect) for workforce supply per 100,000 residents of the 15 most populous states.
+WORKFORCE_SQL = "WITH " + _obs_prelude() + r""",
+r AS (SELECT * FROM obs_s WHERE dataset_key = 'workforce_supply' AND strata_ok AND state_abbr IS NOT NULL
+        AND value IS NOT NULL),
+y AS (SELECT max(year) AS y FROM r WHERE metric_name = 'population'),
+w AS (SELECT state_abbr, avg(value) FILTER (WHERE metric_name = 'population') AS population,
+             avg(value) FILTER (WHERE metric_name = 'physicians') AS physicians,
+             avg(value) FILTER (WHERE metric_name = 'registered_nurses') AS registered_nurses,
+             avg(value) FILTER (WHERE metric_name = 'dentists') AS dentists
+      FROM r, y WHERE year = y.y GROUP BY state_abbr),
+top AS (SELECT * FROM w WHERE population IS NOT NULL ORDER BY population DESC, state_abbr LIMIT 15),
+long AS (SELECT state_abbr, population, 'physicians' AS profession, physicians AS cnt FROM top
+         UNION ALL SELECT state_abbr, population, 'registered_nurses', registered_nurses FROM top
+         UNION ALL SELECT state_abbr, population, 'dentists', dentists FROM top)
+SELECT state_abbr, CAST(round_even(population, 0) AS BIGINT) AS population, profession,
+       round_even(cnt / population * 100000.0, 1) AS per_100k
+FROM long
+"""
