@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def _col(c: Column | str) -> Column:
@@ -100,13 +101,16 @@ def ordinal_position(df: DataFrame, order: Sequence[Column], position: str = "po
 
     Range-partitions and sorts the rows, counts rows per partition (a frame with one row per
     partition), turns the counts into offsets, and adds each row's place inside its partition.
-    The sorted frame is checkpointed so both passes see the same partitioning.
+    The sorted frame is checkpointed to the shared folder so both passes see the same partitioning;
+    it is held in memory (spilling to disk) while the checkpoint is written, so the sort runs once.
     """
     from ..session import work_dir
     work_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    sorted_df = sorted_df.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    held = sorted_df.withColumn("__part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    sorted_df = held.checkpoint(eager=True)
+    held.unpersist()
     counts = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part",

@@ -66,10 +66,14 @@ def top_n_then_order(df: DataFrame, by: str, n: int, display: Sequence[Column],
 
 
 def series_order(df: DataFrame, series: str, value: str) -> DataFrame:
-    """Rank series by their total (largest first) for legend order; totals are aggregated, then joined."""
+    """Rank series by their total (largest first) for legend order; totals are aggregated, then joined.
+
+    Meant for legend-sized series sets (pathogens, diseases): the ranking runs over one row per series.
+    The join carries no broadcast hint, so adaptive execution picks the strategy from the real size.
+    """
     totals = df.groupBy(series).agg(F.sum(value).alias("series_total"))
     ranked = totals.withColumn("series_rank", F.row_number().over(Window.orderBy(F.col("series_total").desc(), series)))
-    return df.join(F.broadcast(ranked), series)
+    return df.join(ranked, series)
 
 
 def pivot_top_n(df: DataFrame, key: str, column: str, value: str, values: Sequence[str], n: int) -> DataFrame:
