@@ -26,9 +26,13 @@ def since_data_max(df: DataFrame, ts: str, interval: str, anchor: Column | None
 
 
 def latest_complete(df: DataFrame, period: str) -> Column:
-    """Scalar: greatest period strictly below the greatest period (the last complete one)."""
-    top = data_max(df, period)
-    return df.where(F.col(period) < top).select(F.max(period)).scalar()
+    """Scalar: greatest period strictly below the greatest period (the last complete one).
+
+    One pass: the distinct periods (years, weeks: a handful per feed, whatever the row count) are
+    gathered in a single aggregation and the second greatest is read off; null when there is none.
+    """
+    periods = F.sort_array(F.collect_set(period), asc=False)
+    return df.select(F.try_element_at(periods, F.lit(2))).scalar()
 
 
 def last_n_values(df: DataFrame, column: str, n: int) -> DataFrame:

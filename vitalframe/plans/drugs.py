@@ -137,9 +137,12 @@ def drug_top10_latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fastest_growing(drug: DataFrame, min_base: float = 1_000_000.0, n: int = 10) -> DataFrame:
     """Fastest-growing products between the last two years, a partial latest year annualised."""
     rows = state_rows(drug)
-    cur = rows.select(F.max("year")).scalar()
-    prev = rows.where(F.col("year") < cur).select(F.max("year")).scalar()
-    quarters = rows.where(F.col("year") == cur).select(F.countDistinct("quarter")).scalar()
+    # One pass gives all three anchors: the distinct (year, quarter) pairs are few (years x 4).
+    anchors = rows.select(F.collect_set(F.struct("year", "quarter")).alias("yq")).select(
+        F.sort_array(F.array_distinct(F.transform("yq", lambda x: x["year"])), asc=False).alias("ys"), "yq").select(
+        F.struct(F.try_element_at("ys", F.lit(1)).alias("cur"), F.try_element_at("ys", F.lit(2)).alias("prev"),
+                 F.size(F.filter("yq", lambda x: x["year"] == F.try_element_at("ys", F.lit(1)))).alias("k"))).scalar()
+    cur, prev, quarters = anchors.getField("cur"), anchors.getField("prev"), anchors.getField("k")
     factor = F.when(quarters < 4, F.lit(4.0) / quarters).otherwise(F.lit(1.0))
     amounts = (rows.where(F.col("year").isin(cur, prev)).groupBy("product")
                .agg(F.sum(F.when(F.col("year") == prev, F.col("total_amount_reimbursed"))).alias("prev_amt"),

@@ -42,9 +42,9 @@ def counting_rows(notifiable: DataFrame) -> DataFrame:
 
 
 def _latest_year_week(notifiable: DataFrame) -> tuple[Column, Column]:
-    year = data_max(notifiable, "mmwr_year")
-    week = notifiable.where(F.col("mmwr_year") == year).select(F.max("mmwr_week")).scalar()
-    return year, week
+    """Greatest year and greatest week within it, from one pass (a struct compares year, then week)."""
+    latest = notifiable.select(F.max(F.struct("mmwr_year", "mmwr_week")).alias("yw")).scalar()
+    return latest.getField("mmwr_year"), latest.getField("mmwr_week")
 
 
 def top_diseases_ytd(notifiable: DataFrame, n: int = 8) -> DataFrame:
@@ -88,10 +88,20 @@ def is_vector_borne(col: Column | str) -> Column:
 
 def vector_top(notifiable: DataFrame, n: int = 8) -> DataFrame:
     """Top (state, vector-borne disease) pairs by cases at the last week of the last complete year."""
-    year = latest_complete(notifiable, "mmwr_year")
+    # Both anchors come from one column-pruned pass over the raw feed: the distinct years, and the
+    # (year, week) pairs of vector-borne state rows (bounded by years x 53). De-duplication keeps one
+    # row per (area, year, week, disease) key, so the greatest week over raw rows equals the one over
+    # counting rows, without running the de-duplicating aggregation twice.
+    vb = is_vector_borne("disease") & area_state_code(upper_trim("reporting_area")).isNotNull()
+    anchors = notifiable.select(
+        F.sort_array(F.collect_set("mmwr_year"), asc=False).alias("years"),
+        F.collect_set(F.when(vb, F.struct("mmwr_year", "mmwr_week"))).alias("weeks")).select(
+        F.try_element_at("years", F.lit(2)).alias("y"), "weeks").select(
+        F.struct("y", F.array_max(F.transform(F.filter("weeks", lambda x: x["mmwr_year"] == F.col("y")),
+                                               lambda x: x["mmwr_week"])).alias("w"))).scalar()
+    year, week = anchors.getField("y"), anchors.getField("w")
     rows = counting_rows(notifiable).where(
         F.col("state_abbr").isNotNull() & is_vector_borne("disease") & (F.col("mmwr_year") == year))
-    week = rows.select(F.max("mmwr_week")).scalar()
     pairs = (rows.where(F.col("mmwr_week") == week).groupBy("state_abbr", "disease")
              .agg(F.sum("cum_ytd_current").alias("cases")).where(F.col("cases") > 0))
     top = top_n(pairs, n, [F.col("cases").desc(), F.col("state_abbr").asc(), F.col("disease").asc()])
