@@ -435,3 +435,11 @@ SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END
        CASE WHEN correction_date < survey_date THEN NULL ELSE correction_date END AS correction_date, copies
 FROM g
 """
+
+# Reference SQL (DuckDB dialect) for the facility picker list.
+DIRECTORY_SQL = r"""
+SELECT ccn, label, CAST(row_number() OVER (ORDER BY lower(label), ccn) AS INTEGER) AS position FROM (
+  SELECT ccn, coalesce(trim(provider_name), '') || ' — ' || coalesce(trim(city_town), '') || ', '
+              || coalesce(trim(state), '') || ' (' || coalesce(ccn, '') || ')' AS label
+  FROM facilities)
+"""

@@ -96,3 +96,19 @@ yr AS (SELECT dataset_key, metric_name, year, avg(v) AS mean_value, count(*) AS
 keep AS (SELECT dataset_key, metric_name FROM yr GROUP BY ALL HAVING count(DISTINCT year) >= 3)
 SELECT yr.* FROM yr JOIN keep ON yr.dataset_key = keep.dataset_key AND yr.metric_name = keep.metric_name
 """
+
+# Reference SQL (DuckDB dialect) for the top and bottom ten states per metric at its latest year.
+TOP_BOTTOM_SQL = "WITH " + _obs_prelude() + r""",
+sv AS (SELECT dataset_key, metric_name, year, state_abbr, avg(value) AS v FROM obs_s
+       WHERE strata_ok AND state_abbr IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+ly AS (SELECT dataset_key, metric_name, max(year) AS year FROM sv GROUP BY ALL),
+latest_sv AS (SELECT sv.* FROM sv JOIN ly ON sv.dataset_key = ly.dataset_key AND sv.metric_name = ly.metric_name
+       AND sv.year = ly.year),
+r AS (SELECT *, avg(v) OVER (PARTITION BY dataset_key, metric_name) AS mean_all,
+             row_number() OVER (PARTITION BY dataset_key, metric_name ORDER BY v DESC, state_abbr) AS t,
+             row_number() OVER (PARTITION BY dataset_key, metric_name ORDER BY v ASC, state_abbr) AS b FROM latest_sv)
+SELECT dataset_key, metric_name, year, 'top' AS side, CAST(t AS INTEGER) AS position, state_abbr, v AS value, mean_all
+FROM r WHERE t <= 10
+UNION ALL
+SELECT dataset_key, metric_name, year, 'bottom', CAST(b AS INTEGER), state_abbr, v, mean_all FROM r WHERE b <= 10
+"""

@@ -376,3 +376,16 @@ SELECT pathogen_target, week_end, level, sites, is_latest, CASE WHEN is_latest T
             WHEN level < p THEN '▼' ELSE '▪' END AS trend
 FROM r
 """
+
+# Reference SQL (DuckDB dialect) for alert messages per mentioned pathogen and year.
+PATHOGEN_COUNTS_SQL = r"""
+WITH a AS (SELECT year(issue_date) AS year, trim(message_type) = 'Health Alert' AS is_alert,
+                  trim(pathogen_mentions) AS t
+           FROM advisories WHERE issue_date IS NOT NULL),
+tags AS (SELECT year, is_alert,
+                list_distinct(list_filter(list_transform(string_split_regex(t, '[|,]'), lambda x: trim(x)), lambda x: x <> ''))
+                  AS tl
+         FROM a WHERE t IS NOT NULL AND t <> '' AND t <> 'None')
+SELECT year, pathogen, count(*) AS messages, count(*) FILTER (WHERE is_alert) AS alerts
+FROM (SELECT year, is_alert, unnest(tl) AS pathogen FROM tags) GROUP BY year, pathogen
+"""
