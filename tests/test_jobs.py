@@ -137,3 +137,12 @@ def test_orphans_have_no_registered_facility(spark, tables):
     fac = read_table(spark, tables, "facilities").select(F.trim("ccn").alias("ccn"))
     assert out.join(fac, "ccn").count() == 0
     assert out.agg(F.sum("rows")).first()[0] > 0
+
+
+def test_risk_index_does_not_depend_on_partitioning(spark, tables):
+    # Equal state means must tie whatever order the sums run in, so ranks and tiers are stable.
+    results = []
+    for parts in (1, 7, 16):
+        obs = read_table(spark, tables, "observations").repartition(parts)
+        results.append(sorted(map(tuple, risk_index.risk_index(obs).collect())))
+    assert results[0] == results[1] == results[2]
