@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import is_national, state_code
-from ..functions.numeric import measured_value
+from ..functions.numeric import exact_mean, measured_value
 from .observations import _obs_prelude, all_strata, state_values
 from ..sources.tables import read_table
 
@@ -24,8 +24,10 @@ def is_rate_like(unit: Column, name: Column) -> Column:
 
 
 def _state_year_means(obs: DataFrame) -> DataFrame:
+    """Each state's mean per metric and year, as an exact decimal mean: equal means tie under any
+    partitioning, so top and bottom lists are stable."""
     rows = state_values(obs).where(F.col("value").isNotNull())
-    return rows.groupBy(*METRIC, "year", "state_abbr").agg(F.avg("value").alias("value"))
+    return rows.groupBy(*METRIC, "year", "state_abbr").agg(exact_mean("value").cast("double").alias("value"))
 
 
 def kpis(obs: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def dataset_view_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the yearly trend of metrics covering at least three years.
 TREND_SQL = "WITH " + _obs_prelude() + r""",
-sv AS (SELECT dataset_key, metric_name, year, state_abbr, avg(value) AS v FROM obs_s
+sv AS (SELECT dataset_key, metric_name, year, state_abbr,
+              CAST(sum(CAST(value AS DECIMAL(38,9))) / count(value) AS DOUBLE) AS v FROM obs_s
        WHERE strata_ok AND state_abbr IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
 yr AS (SELECT dataset_key, metric_name, year, avg(v) AS mean_value, count(*) AS n_states FROM sv GROUP BY ALL),
 keep AS (SELECT dataset_key, metric_name FROM yr GROUP BY ALL HAVING count(DISTINCT year) >= 3)
@@ -99,7 +102,8 @@ SELECT yr.* FROM yr JOIN keep ON yr.dataset_key = keep.dataset_key AND yr.metric
 
 # Reference SQL (DuckDB dialect) for the top and bottom ten states per metric at its latest year.
 TOP_BOTTOM_SQL = "WITH " + _obs_prelude() + r""",
-sv AS (SELECT dataset_key, metric_name, year, state_abbr, avg(value) AS v FROM obs_s
+sv AS (SELECT dataset_key, metric_name, year, state_abbr,
+              CAST(sum(CAST(value AS DECIMAL(38,9))) / count(value) AS DOUBLE) AS v FROM obs_s
        WHERE strata_ok AND state_abbr IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
 ly AS (SELECT dataset_key, metric_name, max(year) AS year FROM sv GROUP BY ALL),
 latest_sv AS (SELECT sv.* FROM sv JOIN ly ON sv.dataset_key = ly.dataset_key AND sv.metric_name = ly.metric_name
