@@ -389,3 +389,16 @@ tags AS (SELECT year, is_alert,
 SELECT year, pathogen, count(*) AS messages, count(*) FILTER (WHERE is_alert) AS alerts
 FROM (SELECT year, is_alert, unnest(tl) AS pathogen FROM tags) GROUP BY year, pathogen
 """
+
+# Reference SQL (DuckDB dialect) for the data vintage of every feed.
+VINTAGE_SQL = r"""
+SELECT 'advisories' AS source, max(issue_date) AS latest_date, strftime(max(issue_date), '%Y-%m-%d') AS latest_label,
+       count(*) AS rows FROM advisories
+UNION ALL SELECT 'wastewater', max(week_end), strftime(max(week_end), '%Y-%m-%d'), count(*) FROM wastewater
+UNION ALL SELECT 'deficiencies', max(survey_date), strftime(max(survey_date), '%Y-%m-%d'), count(*) FROM deficiencies
+UNION ALL SELECT 'penalties', max(penalty_date), strftime(max(penalty_date), '%Y-%m-%d'), count(*) FROM penalties
+UNION ALL SELECT 'notifiable_weekly', CAST(NULL AS TIMESTAMP),
+       (SELECT CAST(mmwr_year AS VARCHAR) || '-W' || lpad(CAST(mmwr_week AS VARCHAR), 2, '0') FROM notifiable_weekly
+        WHERE mmwr_year IS NOT NULL AND mmwr_week IS NOT NULL ORDER BY mmwr_year DESC, mmwr_week DESC LIMIT 1),
+       (SELECT count(*) FROM notifiable_weekly)
+"""
