@@ -443,3 +443,25 @@ SELECT ccn, label, CAST(row_number() OVER (ORDER BY lower(label), ccn) AS INTEGE
               || coalesce(trim(state), '') || ' (' || coalesce(ccn, '') || ')' AS label
   FROM facilities)
 """
+
+# Reference SQL (DuckDB dialect) for the decoded citation timeline of the accountability window.
+CITATION_TIMELINE_SQL = r"""
+WITH ws AS (SELECT max(survey_date) - INTERVAL 3 YEAR AS s FROM deficiencies),
+codes AS (SELECT upper(trim(deficiency_prefix)) AS prefix, deficiency_tag_number AS tag,
+                 max(trim(deficiency_description)) AS std_text
+          FROM citation_codes GROUP BY upper(trim(deficiency_prefix)), deficiency_tag_number),
+d AS (SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn, survey_date,
+             upper(trim(scope_severity_code)) AS severity, upper(trim(deficiency_prefix)) AS prefix,
+             deficiency_tag_number AS tag, deficiency_description
+      FROM deficiencies, ws WHERE survey_date >= ws.s)
+SELECT d.ccn, d.survey_date,
+       CASE WHEN d.tag IS NULL THEN d.prefix
+            WHEN length(CAST(d.tag AS VARCHAR)) < 4 THEN d.prefix || lpad(CAST(d.tag AS VARCHAR), 4, '0')
+            ELSE d.prefix || CAST(d.tag AS VARCHAR) END AS code,
+       trim(translate(coalesce(c.std_text, d.deficiency_description), '‘’', '''''')) AS description,
+       d.severity,
+       CASE WHEN d.severity IN ('A','B','C','D','E','F') THEN 'No harm'
+            WHEN d.severity IN ('G','H','I') THEN 'Actual harm'
+            WHEN d.severity IN ('J','K','L') THEN 'Immediate jeopardy' END AS band
+FROM d LEFT JOIN codes c ON d.prefix = c.prefix AND d.tag = c.tag
+"""
