@@ -465,3 +465,12 @@ SELECT d.ccn, d.survey_date,
             WHEN d.severity IN ('J','K','L') THEN 'Immediate jeopardy' END AS band
 FROM d LEFT JOIN codes c ON d.prefix = c.prefix AND d.tag = c.tag
 """
+
+# Reference SQL (DuckDB dialect) for a national total apportioned by certified beds.
+APPORTION_SQL = r"""
+WITH t AS (SELECT CAST(sum(certified_beds) AS DOUBLE) AS s FROM facilities WHERE certified_beds > 0)
+SELECT ccn, certified_beds,
+       CASE WHEN certified_beds > 0 THEN round_even(1000000000.0 * certified_beds / t.s, 2) END AS estimate,
+       true AS is_estimate
+FROM facilities, t
+"""

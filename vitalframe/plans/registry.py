@@ -374,3 +374,10 @@ SCAN_FILTERED_SQL = r"""
 SELECT * FROM observations
 WHERE dataset_key = 'unemployment_rates' AND state IN ('CA', 'TX', 'ny') AND year = 2024
 """
+
+# Reference SQL (DuckDB dialect) for the registry search 'surveil' within the Surveillance category.
+SEARCH_SQL = r"""
+SELECT dataset_key, name, agency, category, granularity, year_start, year_end, row_count FROM catalog
+WHERE (contains(lower(name), 'surveil') OR contains(lower(agency), 'surveil') OR contains(lower(category), 'surveil'))
+  AND category = 'Surveillance'
+"""
