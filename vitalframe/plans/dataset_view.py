@@ -116,3 +116,22 @@ FROM r WHERE t <= 10
 UNION ALL
 SELECT dataset_key, metric_name, year, 'bottom', CAST(b AS INTEGER), state_abbr, v, mean_all FROM r WHERE b <= 10
 """
+
+# Reference SQL (DuckDB dialect) for the headline figure of every dataset metric.
+KPIS_SQL = "WITH " + _obs_prelude() + r""",
+p AS (SELECT *, upper(trim(state)) IN ('US', 'UNITED STATES', 'NATIONAL', 'U.S. TOTAL') AS national
+      FROM obs_s WHERE strata_ok AND value IS NOT NULL),
+meta AS (SELECT dataset_key, metric_name, max(year) AS year, max(unit) AS unit FROM p GROUP BY ALL),
+lat AS (SELECT p.* FROM p JOIN meta ON p.dataset_key = meta.dataset_key AND p.metric_name = meta.metric_name
+        AND p.year = meta.year),
+ps AS (SELECT dataset_key, metric_name, state_abbr, avg(value) AS v FROM lat WHERE state_abbr IS NOT NULL GROUP BY ALL),
+sa AS (SELECT dataset_key, metric_name, avg(v) AS state_mean, sum(v) AS state_sum FROM ps GROUP BY ALL),
+na AS (SELECT dataset_key, metric_name, avg(value) AS national_mean FROM lat WHERE national GROUP BY ALL),
+m AS (SELECT meta.*, coalesce(unit IN ('%', 'per 100k', 'score', 'stars'), false) OR contains(metric_name, 'rate')
+             OR contains(metric_name, 'pct') OR contains(metric_name, 'per_capita') AS rate FROM meta)
+SELECT m.dataset_key, m.metric_name, m.year,
+       CASE WHEN rate THEN state_mean WHEN national_mean IS NOT NULL THEN national_mean ELSE state_sum END AS kpi,
+       CASE WHEN rate THEN 'mean' WHEN national_mean IS NOT NULL THEN 'national_row' ELSE 'sum' END AS method
+FROM m LEFT JOIN sa ON m.dataset_key = sa.dataset_key AND m.metric_name = sa.metric_name
+LEFT JOIN na ON m.dataset_key = na.dataset_key AND m.metric_name = na.metric_name
+"""
