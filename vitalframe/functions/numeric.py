@@ -120,18 +120,24 @@ def exact_mean(col: Column | str, scale: int = 9) -> Column:
     return F.sum(c.cast(f"decimal(38,{scale})")) / F.count(c)
 
 
-def exact_mean_sql(value: str, condition: str, digits: int) -> str:
-    """DuckDB text of the same exact mean, rounded half-even to ``digits`` with integer arithmetic
-    (DuckDB divides decimals in floating point). For non-negative values, as reference SQL in tests."""
-    total = f"CAST(sum(CAST({value} AS DECIMAL(38,9))) FILTER (WHERE {condition}) * 1000000000 AS HUGEINT)"
-    num = f"({total} * {10 ** digits})"
-    den = f"(count({value}) FILTER (WHERE {condition}) * 1000000000)"
+def exact_ratio_sql(numerator: str, denominator: str, digits: int) -> str:
+    """DuckDB text of ``numerator / denominator`` rounded half-even to ``digits`` with integer arithmetic
+    (DuckDB divides decimals in floating point). ``numerator`` is an exact DECIMAL(38,9) expression and
+    ``denominator`` a positive integer expression; non-negative values. Reference SQL for tests."""
+    num = f"(CAST(({numerator}) * 1000000000 AS HUGEINT) * {10 ** digits})"
+    den = f"(CAST({denominator} AS HUGEINT) * 1000000000)"
     q = f"({num} // {den})"
     r = f"({num} - {q} * {den})"
     rounded = f"({q} + CASE WHEN 2 * {r} > {den} THEN 1 WHEN 2 * {r} = {den} THEN {q} % 2 ELSE 0 END)"
     return f"CAST({rounded} AS DOUBLE) / {10 ** digits}"
 
 
+def exact_mean_sql(value: str, condition: str, digits: int) -> str:
+    """DuckDB text of the exact mean of ``value`` over rows meeting ``condition``, rounded half-even."""
+    total = f"sum(CAST({value} AS DECIMAL(38,9))) FILTER (WHERE {condition})"
+    return exact_ratio_sql(total, f"count({value}) FILTER (WHERE {condition})", digits)
+
+
 def exact_sum(col: Column | str, scale: int = 9) -> Column:
     """Order-independent sum: adds the values as decimals, so half-way ties round the same way
     whatever the partitioning or batch boundaries (a double sum's last bits depend on order)."""

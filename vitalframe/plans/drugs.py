@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_sum, half_even, safe_ratio, weighted_mean
+from ..functions.numeric import exact_ratio_sql, exact_sum, half_even, safe_ratio, weighted_mean
 from ..functions.text import upper_trim
 from ..operators.ranking import top_n
 from ..operators.reshape import melt
@@ -19,6 +19,8 @@ from ..sources.tables import read_table
 NATIONAL_TOTAL_STATE = "XX"
 
 # Prescriber measures summed per (state, specialty).
+# Prescriber totals held as exact decimals (money and fractional fill counts).
+EXACT_SUMS = ["tot_30day_fills", "tot_drug_cst", "opioid_tot_drug_cst"]
 PRESCRIBER_SUMS = ["tot_clms", "tot_30day_fills", "tot_drug_cst", "tot_day_suply", "tot_benes", "brnd_tot_clms",
                    "gnrc_tot_clms", "opioid_tot_clms", "opioid_tot_drug_cst", "antbtc_tot_clms"]
 # Prescriber measures reshaped to long observations.
@@ -31,9 +33,11 @@ def prescriber_rollup(prescribers: DataFrame) -> DataFrame:
     """State x specialty sums, prescriber counts, claim-weighted means and zero-guarded ratios (4 dp)."""
     rows = (prescribers.withColumn("state", upper_trim("state")).withColumn("specialty", upper_trim("specialty"))
             .where(F.col("state").isNotNull() & F.col("specialty").isNotNull()))
+    # Money and fill totals are exact decimal sums, so ratios that land on a half-way point at the
+    # fourth decimal round the same way under any partitioning.
     agg = rows.groupBy("state", "specialty").agg(
         F.count(F.lit(1)).alias("prescribers"),
-        *[F.sum(c).alias(c) for c in PRESCRIBER_SUMS],
+        *[(exact_sum(c) if c in EXACT_SUMS else F.sum(c)).alias(c) for c in PRESCRIBER_SUMS],
         weighted_mean("bene_avg_age", "tot_clms").alias("avg_bene_age"),
         weighted_mean("bene_avg_risk_scre", "tot_clms").alias("avg_risk_score"),
     )
@@ -47,8 +51,8 @@ def prescriber_rollup(prescribers: DataFrame) -> DataFrame:
     out = agg.select("*", *[e.alias(n) for n, e in doubles.items()])
     cols = []
     for field in out.schema.fields:
-        if field.dataType.typeName() == "double":
-            cols.append(half_even(field.name, 4).alias(field.name))
+        if field.dataType.typeName() in ("double", "decimal"):
+            cols.append(half_even(field.name, 4).cast("double").alias(field.name))
         else:
             cols.append(F.col(field.name))
     return out.select(*cols)
@@ -283,3 +287,34 @@ SELECT npi, upper(trim(state)) AS state, metric_name, metric_value FROM (
            FROM prescribers)
   ON """ + ", ".join(PRESCRIBER_MEASURES) + r""" INTO NAME metric_name VALUE metric_value)
 """
+
+
+def _weighted_sql(value: str, weight: str) -> str:
+    ok = f"{value} IS NOT NULL AND {weight} > 0"
+    return f"sum({value} * {weight}) FILTER (WHERE {ok}) / sum({weight}) FILTER (WHERE {ok})"
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"round_even(CASE WHEN {den} > 0 THEN {num} / {den} END, 4)"
+
+
+# Reference SQL (DuckDB dialect) for the prescriber rollup by state and specialty.
+PRESCRIBER_ROLLUP_SQL = r"""
+WITH r AS (SELECT *, upper(trim(state)) AS st, upper(trim(specialty)) AS sp FROM prescribers),
+g AS (SELECT st AS state, sp AS specialty, count(*) AS prescribers, """ + ", ".join(
+    f"sum(CAST({c} AS DECIMAL(38,9))) AS {c}" if c in EXACT_SUMS else f"sum({c}) AS {c}"
+    for c in PRESCRIBER_SUMS) + """,
+             """ + _weighted_sql("bene_avg_age", "tot_clms") + """ AS avg_bene_age,
+             """ + _weighted_sql("bene_avg_risk_scre", "tot_clms") + """ AS avg_risk_score
+      FROM r WHERE st IS NOT NULL AND sp IS NOT NULL GROUP BY st, sp)
+SELECT state, specialty, prescribers, """ + ", ".join(
+    f"CAST(round_even({c}, 4) AS DOUBLE) AS {c}" if c in EXACT_SUMS
+    else f"CAST({c} AS BIGINT) AS {c}" for c in PRESCRIBER_SUMS) + """,
+       round_even(avg_bene_age, 4) AS avg_bene_age, round_even(avg_risk_score, 4) AS avg_risk_score,
+       CASE WHEN tot_clms > 0 THEN """ + exact_ratio_sql("tot_drug_cst", "tot_clms", 4) + """ END AS cost_per_claim,
+       """ + _ratio_sql("brnd_tot_clms", "tot_clms") + """ AS brand_share,
+       """ + _ratio_sql("opioid_tot_clms", "tot_clms") + """ AS opioid_share,
+       """ + _ratio_sql("antbtc_tot_clms", "tot_clms") + """ AS antibiotic_share,
+       CASE WHEN tot_benes > 0 THEN """ + exact_ratio_sql("tot_drug_cst", "tot_benes", 4) + """ END AS cost_per_bene
+FROM g
+"""
