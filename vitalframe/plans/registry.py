@@ -381,3 +381,25 @@ SELECT dataset_key, name, agency, category, granularity, year_start, year_end, r
 WHERE (contains(lower(name), 'surveil') OR contains(lower(agency), 'surveil') OR contains(lower(category), 'surveil'))
   AND category = 'Surveillance'
 """
+
+
+def _contract_sql(contract: Mapping[str, Sequence[str]] = DEFAULT_CONTRACT) -> str:
+    """Reference SQL built from the declared schemas: presence is a schema fact, the filled share a count."""
+    from ..sources.tables import SCHEMAS
+    parts = []
+    for name, required in contract.items():
+        types = dict(field.strip().split(" ", 1) for field in SCHEMAS[name].split(","))
+        for c in required:
+            if c in types:
+                text = types[c].strip() == "string"
+                cond = f"{c} IS NOT NULL" + (f" AND trim({c}) <> ''" if text else "")
+                share = f"(SELECT count(*) FILTER (WHERE {cond}) / nullif(count(*), 0) FROM {name})"
+                parts.append(f"SELECT '{name}' AS dataset_name, '{c}' AS column_name, true AS present, "
+                             f"CAST({share} AS DOUBLE) AS filled_share, true AS passed")
+            else:
+                parts.append(f"SELECT '{name}', '{c}', false, CAST(NULL AS DOUBLE), false")
+    return "\nUNION ALL ".join(parts) + "\n"
+
+
+# Reference SQL (DuckDB dialect) for the consumer contract of the published feeds.
+CONTRACT_SQL = _contract_sql()
