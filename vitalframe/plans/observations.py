@@ -426,3 +426,23 @@ SELECT state_abbr, CAST(round_even(population, 0) AS BIGINT) AS population, prof
        round_even(cnt / population * 100000.0, 1) AS per_100k
 FROM long
 """
+
+# Reference SQL (DuckDB dialect) for the unit, label and direction inferred from each metric name.
+METRIC_REGISTRY_SQL = r"""
+WITH m AS (SELECT DISTINCT dataset_key, metric_name, lower(metric_name) AS n FROM observations)
+SELECT dataset_key, metric_name,
+       CASE WHEN contains(n, 'per_100k') OR contains(n, 'per 100k') THEN 'per 100k'
+            WHEN contains(n, 'pct') OR contains(n, 'rate') OR contains(n, 'percent') THEN '%'
+            WHEN contains(n, 'spending') OR contains(n, 'amount') OR contains(n, 'dollars') OR contains(n, '_usd')
+              THEN 'USD' END AS unit,
+       array_to_string(list_transform(string_split(replace(replace(metric_name, '_', ' '), '.', ' '), ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS label,
+       CASE WHEN contains(n, 'sir') THEN true WHEN contains(n, 'readmission') THEN true
+            WHEN contains(n, 'uninsured') THEN true WHEN contains(n, 'unemployment') THEN true
+            WHEN contains(n, 'wait') THEN true WHEN contains(n, 'od_deaths') THEN true
+            WHEN contains(n, 'poverty') THEN true WHEN contains(n, 'shortage') THEN true
+            WHEN contains(n, 'mortality') THEN true WHEN contains(n, 'physicians') THEN false
+            WHEN contains(n, 'rn_per') THEN false WHEN contains(n, 'beds') THEN false
+            WHEN contains(n, 'vaccination') THEN false ELSE true END AS lower_is_better
+FROM m
+"""
