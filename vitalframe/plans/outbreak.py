@@ -402,3 +402,40 @@ UNION ALL SELECT 'notifiable_weekly', CAST(NULL AS TIMESTAMP),
         WHERE mmwr_year IS NOT NULL AND mmwr_week IS NOT NULL ORDER BY mmwr_year DESC, mmwr_week DESC LIMIT 1),
        (SELECT count(*) FROM notifiable_weekly)
 """
+
+_TYPED_ADVISORIES_SQL = r"""
+typed AS (SELECT *, CASE WHEN trim(message_type) IN ('Health Alert', 'Health Advisory', 'Health Update', 'Info Service')
+                         THEN trim(message_type) ELSE 'Unspecified' END AS type,
+                    CASE trim(message_type) WHEN 'Health Alert' THEN 4 WHEN 'Health Advisory' THEN 3
+                         WHEN 'Health Update' THEN 2 WHEN 'Info Service' THEN 1 ELSE 0 END AS rnk
+          FROM advisories)"""
+
+
+def _tags_sql(column: str) -> str:
+    t = f"trim({column})"
+    return (f"CASE WHEN {t} IS NULL OR {t} IN ('', 'None') THEN []::VARCHAR[] ELSE "
+            f"list_filter(list_transform(string_split_regex({t}, '[|,]'), lambda s: trim(s)), lambda s: s <> '') END")
+
+
+# Reference SQL (DuckDB dialect) for the newest alert or advisory, as of 2026-01-01.
+LATEST_ADVISORY_SQL = "WITH " + _TYPED_ADVISORIES_SQL + r"""
+SELECT han_number, issue_date, type, CAST(rnk AS INTEGER) AS rank,
+       CAST(date_diff('day', CAST(issue_date AS DATE), DATE '2026-01-01') AS INTEGER) AS days_since, title,
+       CASE WHEN trim(summary) IS NULL OR trim(summary) IN ('', 'None') THEN NULL
+            WHEN length(trim(summary)) > 600 THEN left(trim(summary), 600) || '…' ELSE trim(summary) END
+         AS summary_short,
+       """ + _tags_sql("pathogen_mentions") + """ AS pathogens, """ + _tags_sql("geographic_mentions") + """ AS places
+FROM typed WHERE type IN ('Health Alert', 'Health Advisory') AND issue_date IS NOT NULL
+ORDER BY issue_date DESC, han_number DESC LIMIT 1
+"""
+
+# Reference SQL (DuckDB dialect) for the adaptive alert timeline, as of 2026-01-01.
+ADVISORY_TIMELINE_SQL = "WITH " + _TYPED_ADVISORIES_SQL + r""",
+d AS (SELECT * FROM typed WHERE issue_date IS NOT NULL),
+w AS (SELECT count(*) FILTER (WHERE issue_date >= TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 90 DAY
+                                AND issue_date <= TIMESTAMP '2026-01-01 00:00:00') < 3 AS widened FROM d)
+SELECT han_number, issue_date, type, CAST(rnk AS INTEGER) AS rank, w.widened
+FROM d, w
+WHERE issue_date <= TIMESTAMP '2026-01-01 00:00:00'
+  AND issue_date >= TIMESTAMP '2026-01-01 00:00:00' - CASE WHEN w.widened THEN INTERVAL 365 DAY ELSE INTERVAL 90 DAY END
+"""
