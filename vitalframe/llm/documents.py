@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.session import work_dir
+from vitalframe.sources.sinks import run_folder
 
 # Texts are handed to Python code in slices of about this many bytes, whatever Spark's batch size.
 SLICE_BYTES = 8 << 20
@@ -24,6 +25,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The frame computed once and written, compressed, to a new folder in the cluster's shared work folder."""
+    path = run_folder(df.sparkSession, "text")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only doc_id and text (null as empty), so that no other column of the input can clash."""
     return docs.select(F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
