@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.session import work_dir
 from vitalframe.sources.sinks import run_folder
 
 # Texts are handed to Python code in slices of about this many bytes, whatever Spark's batch size.
@@ -19,14 +18,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The frame computed once and stored in the cluster's shared checkpoint folder."""
-    work_dir(df.sparkSession)  # names a folder where the session has none, as in a local run
-    return df.checkpoint()
-
-
 def stored(df: DataFrame) -> DataFrame:
-    """The frame computed once and written, compressed, to a new folder in the cluster's shared work folder."""
+    """The frame computed once and written to a new folder in the cluster's shared work folder.
+
+    Later steps start from the files, so they survive lost executors, and Spark knows the true size for its joins.
+    """
     path = run_folder(df.sparkSession, "text")
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from vitalframe.llm.documents import checkpointed, read_documents
+from vitalframe.llm.documents import read_documents, stored
 
 MARGINS = ("source", "lang", "topic")
 KEEP_SHARE = 0.8     # of all tokens
@@ -69,13 +69,13 @@ def cell_rates(profile: DataFrame, targets: dict[str, DataFrame] | None = None,
     for margin in MARGINS:
         cells = _targets(cells, margin, (targets or {}).get(margin), flattening)
     total = F.sum("tokens").over(W.partitionBy(F.lit(0)))
-    cells = checkpointed(cells.withColumn("budget", total * keep_share).withColumn("rate", F.lit(keep_share)))
+    cells = stored(cells.withColumn("budget", total * keep_share).withColumn("rate", F.lit(keep_share)))
     for _ in range(sweeps):
         for margin in MARGINS:
             kept = F.sum(F.col("rate") * F.col("tokens")).over(W.partitionBy(margin))
             scale = F.when(kept > 0, F.col(f"target_{margin}") * F.col("budget") / kept).otherwise(0.0)
             cells = cells.withColumn("rate", F.least(F.lit(1.0), F.col("rate") * scale))
-        cells = checkpointed(cells)
+        cells = stored(cells)
     return cells
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm.documents import checkpointed, read_documents, slices
+from vitalframe.llm.documents import read_documents, slices, stored
 
 LEAST_WORDS = 20
 REPEATED_PERCENT = 30
@@ -166,7 +166,7 @@ def measured(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
 def judged(docs: DataFrame) -> DataFrame:
     """Each document's counts, perplexity, its language's band, and whether it passes."""
-    rows = checkpointed(measured(docs, fit(docs)))
+    rows = stored(measured(docs, fit(docs)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     quartile = F.percentile_approx("log_probability", F.array(F.lit(0.25), F.lit(0.75)))
