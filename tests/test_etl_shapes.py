@@ -85,3 +85,10 @@ def test_two_level_header_table(spark):
                 num = None
             want.append(("f", row[0], row[1], level1[k], sheet[4][col], num))
     assert got == sorted(want, key=lambda t: (t[1], t[3], t[4]))
+
+
+def test_report_table_with_late_header_and_percent_values(spark):
+    cells = [("f", 40, 0, "State"), ("f", 40, 1, "Adults Estimate"), ("f", 40, 2, "Adults Lower"), ("f", 41, 0, "Ohio"),
+             ("f", 41, 1, "12.3%"), ("f", 41, 2, "1,011.0"), ("f", 42, 0, "Source: made up for the test")]
+    cells = spark.createDataFrame(cells, "file string, row int, col int, value string")
+    assert [tuple(r) for r in etl.tidy_report_tables(cells).collect()] == [("f", "Ohio", "Adults", 12.3, 1011.0, None)]

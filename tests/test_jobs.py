@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalframe.plans import accountability, drugs, observations, registry, retrieval, risk_index
+from vitalframe.sources.store import VersionedTable
 from vitalframe.sources.tables import read_table
 
 
@@ -119,7 +120,7 @@ def test_summary_catalogue_caps_and_filters(spark, tables):
     for spec in summaries.CATALOGUE:
         r = out[spec.key]
         lines = r.text.split("\n") if r.text else []
-        assert len(lines) == min(r.rows, spec.cap)
+        assert len(lines) == min(r.rows, spec.cap or r.rows)
     assert all(not line.endswith(",") for line in out["overdose_latest_month"].text.split("\n"))
 
 
@@ -146,3 +147,10 @@ def test_risk_index_does_not_depend_on_partitioning(spark, tables):
         obs = read_table(spark, tables, "observations").repartition(parts)
         results.append(sorted(map(tuple, risk_index.risk_index(obs).collect())))
     assert results[0] == results[1] == results[2]
+
+
+def test_one_missing_feed_does_not_stop_publication(spark, scratch, tables):
+    sources = {"gone": lambda: spark.read.parquet(f"{scratch}/gone"), "penalties": lambda: read_table(spark, tables, "penalties")}
+    result = registry.publish_datasets(spark, sources, scratch, VersionedTable(spark, f"{scratch}/_catalog"),
+                                       read_table(spark, tables, "catalog"))
+    assert {r.dataset_key: r.status for r in result.collect()} == {"gone": "failed", "penalties": "published"}

@@ -149,19 +149,18 @@ def county_from_block_groups(years: Mapping[int, tuple[DataFrame, Mapping[str, s
 
 
 FOOTER_PREFIXES = ["source", "note", "*", "†"]
-HEADER_SEARCH_ROWS = 15
 
 
 def tidy_report_tables(cells: DataFrame) -> DataFrame:
     """Published report tables as raw cells (file, row, col, value) -> tidy estimate rows.
 
-    Per file the header is the first of the top 15 rows holding a 'State' cell and an 'Estimate' cell;
+    Per file the header is the first row holding a 'State' cell and an 'Estimate' cell;
     header text '<group> Estimate', '<group> ... Lower', '<group> ... Upper' assigns each column a group
     and a role. Rows below the header become (file, state, group, estimate, lower, upper); footers
     (Source / Note / footnote marks), blank states and all-empty triplets are skipped.
     """
     v = F.lower(F.trim("value"))
-    head = (cells.where(F.col("row") <= HEADER_SEARCH_ROWS).groupBy("file", "row")
+    head = (cells.groupBy("file", "row")
             .agg(F.bool_or(v == "state").alias("s"), F.bool_or(v.contains("estimate")).alias("e"))
             .where("s AND e").groupBy("file").agg(F.min("row").alias("header_row")))
     hcells = (cells.alias("c").join(head.alias("h"), (F.col("c.file") == F.col("h.file"))
@@ -178,7 +177,7 @@ def tidy_report_tables(cells: DataFrame) -> DataFrame:
     for prefix in FOOTER_PREFIXES:
         states = states.where(~F.lower("state").startswith(prefix))
     values = body.where(F.col("kind") != "state").select("file", "row", "grp", "kind", strict_number(
-        F.regexp_replace(F.trim("value"), ",", "")).alias("x"))
+        F.regexp_replace("value", r"[,%\s]", "")).alias("x"))
     tidy = values.groupBy("file", "row", "grp").pivot("kind", ["est", "lo", "hi"]).agg(F.first("x", ignorenulls=True))
     out = tidy.join(states, ["file", "row"])
     return (out.where(F.col("est").isNotNull() | F.col("lo").isNotNull() | F.col("hi").isNotNull())

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ..sources.sinks import run_folder
 from ..sources.store import VersionedTable
 from ..sources.tables import RAW_FEEDS, read_table
 
+log = logging.getLogger(__name__)
+
 VALID_LOCATIONS = ["r2", "local", "postgres"]
 # Registered feeds stored as tables of their own rather than as rows of the observations table.
 OWN_TABLE_FEEDS = [
@@ -143,13 +146,20 @@ def detect_granularity(columns: Sequence[str]) -> str:
     return "national"
 
 
-def publish_datasets(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
+def publish_datasets(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], warehouse: str,
                      catalog: VersionedTable, base_catalog: DataFrame) -> DataFrame:
-    """Publish each source as a dataset and upsert its catalog row; failures are recorded, not raised."""
+    """Publish each source as a dataset and upsert its catalog row.
+
+    Each source is a function that opens it. One that cannot be opened, read or written is logged and
+    recorded as failed, and the others go on.
+    """
     results = []
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for key, df in sources.items():
+    for key, opened in sources.items():
+        columns: list[str] = []
         try:
+            df = opened()
+            columns = df.columns
             year_col = next((c for c in ("year", "mmwr_year") if c in df.columns
                              and df.schema[c].dataType.typeName() in ("integer", "long", "short")), None)
             extra = [F.min(year_col), F.max(year_col)] if year_col else []
@@ -163,7 +173,8 @@ def publish_datasets(spark: SparkSession, sources: Mapping[str, DataFrame], ware
             results.append((key, int(prof["rows"]), kept, dropped, detect_granularity(df.columns),
                             lo, hi, "published", path))
         except Exception:
-            results.append((key, None, [], list(df.columns), detect_granularity(df.columns), None, None, "failed", None))
+            log.exception("dataset %s was not published", key)
+            results.append((key, None, [], columns, detect_granularity(columns), None, None, "failed", None))
     summary = spark.createDataFrame(
         results, "dataset_key string, row_count bigint, kept_columns array<string>, dropped_columns array<string>, "
                  "granularity string, year_start int, year_end int, status string, path string")
@@ -188,7 +199,7 @@ def publish_datasets(spark: SparkSession, sources: Mapping[str, DataFrame], ware
 def publish_dataset(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish every landed raw feed under its table name and refresh the registry."""
     root = warehouse or run_folder(spark, "warehouse")
-    sources = {t: read_table(spark, tables_dir, t) for t in RAW_FEEDS}
+    sources = {t: partial(read_table, spark, tables_dir, t) for t in RAW_FEEDS}
     catalog = VersionedTable(spark, f"{root}/_catalog")
     return publish_datasets(spark, sources, root, catalog, read_table(spark, tables_dir, "catalog"))
 

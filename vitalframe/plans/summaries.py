@@ -46,7 +46,7 @@ class SummarySpec:
     pivot: tuple | None = None                      # (column, values, function, value column)
     select: tuple = ()                              # final columns (default: all)
     order: tuple = ()                               # sort columns (ascending; prefix '-' for descending)
-    cap: int = 55
+    cap: int | None = None                          # rows kept, where the summary is a short head by purpose
     digits: int | None = 2
 
 
@@ -68,7 +68,7 @@ def _order(cols) -> list[Column]:
 
 
 def run_spec(spark: SparkSession, tables_dir: str, spec: SummarySpec) -> DataFrame:
-    """The rows of one summary (before the cap), as a lazy DataFrame."""
+    """The rows of one summary (before any cap), as a lazy DataFrame."""
     df = read_table(spark, tables_dir, spec.table)
     if spec.dataset:
         df = df.where(F.col("dataset_key") == spec.dataset).withColumn("value", measured_value("metric_value"))
@@ -122,10 +122,10 @@ CATALOGUE = [
                       ("beds", "sum", "certified_beds")), order=("state",)),
     SummarySpec("snf_measures_by_state", "snf_measures", numbers=("score",), group=("state",),
                 pivot=("measure_code", ("S_004_01_PPR_PD_RSRR", "S_005_02_DTC_RS_RATE", "S_006_01_MSPB_RATIO"),
-                       "mean", "score"), order=("state",), cap=60, digits=3),
+                       "mean", "score"), order=("state",), digits=3),
     SummarySpec("wastewater_last_4_weeks", "wastewater", last_n=("week_end", 4),
                 select=("state_territory", "pathogen_target", "week_end", "wval_pop_weighted_mean"),
-                order=("state_territory", "pathogen_target", "week_end"), cap=700, digits=3),
+                order=("state_territory", "pathogen_target", "week_end"), digits=3),
     SummarySpec("prescribers_by_state", "prescribers", group=("state",),
                 aggs=(("prescribers", "count", "*"), ("claims", "sum", "tot_clms"), ("drug_cost", "sum", "tot_drug_cst")),
                 order=("state",)),
@@ -135,7 +135,7 @@ CATALOGUE = [
     SummarySpec("notifiable_latest_year", "notifiable_weekly", latest="mmwr_year",
                 group=("disease",), aggs=(("areas", "count_distinct", "reporting_area"),
                                           ("max_cumulative", "max", "cum_ytd_current")),
-                order=("-max_cumulative", "disease"), cap=200),
+                order=("-max_cumulative", "disease")),
     SummarySpec("recent_alerts", "advisories", where=(("issue_date", "ne", None),),
                 select=("han_number", "issue_date", "message_type", "title"), order=("-issue_date", "han_number"),
                 cap=20),
@@ -146,11 +146,11 @@ CATALOGUE = [
 
 
 def render(df: DataFrame, spec: SummarySpec) -> DataFrame:
-    """One row: spec key, source, total rows, header and the capped rows as CSV text in sort order."""
+    """One row: spec key, source, total rows, header and the rows as CSV text in sort order."""
     cols = df.columns
     order = _order(spec.order) if spec.order else [F.col(c).asc_nulls_last() for c in cols]
-    # Cut to the cap first (a per-task top-k, then a merge of cap rows); only those rows are numbered.
-    numbered = df.orderBy(*order).limit(spec.cap).withColumn("__rn", F.row_number().over(Window.orderBy(*order)))
+    # A capped summary is cut first (a per-task top-k, then a merge), so that only its rows are numbered.
+    numbered = (df.orderBy(*order).limit(spec.cap) if spec.cap else df).withColumn("__rn", F.row_number().over(Window.orderBy(*order)))
     line = F.to_csv(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]))
     # The total row count is a scalar subquery: one value, evaluated once.
     total = df.agg(F.count(F.lit(1))).scalar()
