@@ -47,7 +47,7 @@ def test_similar_sets_share_a_signature():
             assert set(near.signatures(a)) & set(near.signatures(b))
 
 
-@pytest.mark.parametrize("centres", [1, 8])
+@pytest.mark.parametrize("centres", [2, 32])
 def test_groups_equal_brute_force(spark, monkeypatch, centres):
     monkeypatch.setattr(near, "CENTRES", centres)
     rng = random.Random(centres)

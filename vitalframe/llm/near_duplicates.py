@@ -7,7 +7,9 @@ for both levels. A part that is empty in both sets tells nothing, so only filled
 few of them (k or less) signs with another partition as well. If a similar pair agrees in empty parts only, both
 sets are of that kind, so no pair is lost.
 
-Sets that share a signature are candidates, and only those whose exact similarity suffices are linked. Groups of
+Sets that share a signature are candidates. Each has a sketch, the parities of its shingles in SKETCH_BITS cells;
+two sketches differ in no more cells than the sets do in shingles, which rules out most pairs without the sets. The
+others are linked if their exact similarity suffices. Groups of
 copies stay cheap: equal sets count as one, and the members of a signature's group are first compared with its
 smallest one alone. Only groups where that left some pair open take further rounds, each with a few more
 members to compare with, until every pair of a group is linked, compared, or joined through others.
@@ -34,7 +36,8 @@ from vitalframe.llm.documents import id_and_text, read_documents, slices, stored
 
 SHINGLE = 5            # words
 SIMILAR = 80           # percent of the union that two sets must share
-CENTRES = 8            # members of an open group that the others are compared with in one round
+CENTRES = 32           # members of an open group that the others are compared with in one round
+SKETCH_BITS = 2048     # parities of a set's shingles
 FILTER_BITS = 1 << 27  # size of the filter of candidate ids, whatever their number
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -105,13 +108,15 @@ def _per_document(docs: DataFrame, schema: str, rows_of: Callable[[], Callable])
 
 
 def set_digests(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and a digest of the set (null if it is empty)."""
+    """doc_id, n_shingles, a digest of the set (null if it is empty) and its sketch."""
     def rows(doc_ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-        return pa.record_batch([doc_ids, pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
-                               names=["doc_id", "n_shingles", "digest"])
+        cells = [np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets]
+        sketches = [np.packbits(c.astype(np.uint8)).view(np.int64) for c in cells]
+        return pa.record_batch([doc_ids, pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
+                                pa.array(sketches, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "sketch"])
 
-    return _per_document(docs, "doc_id long, n_shingles long, digest binary", lambda: rows)
+    return _per_document(docs, "doc_id long, n_shingles long, digest binary, sketch array<long>", lambda: rows)
 
 
 def signed(docs: DataFrame) -> DataFrame:
@@ -156,18 +161,33 @@ def candidate_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each pair (a, b) with ``linked``: whether the sets are similar enough."""
+def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches do not rule out."""
+    first, second = (sketches.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+                     for c in ("a", "b"))
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    return (pairs.join(first, "a").join(second, "b")
+            .where((100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b"))
+                   & ((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b")))).select("a", "b"))
+
+
+def linked(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose sets are similar enough."""
+    pairs = stored(plausible(pairs, sketches))
+    if pairs.isEmpty():
+        return pairs
+    sets = stored(candidate_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
     first, second = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
-    return pairs.join(first, "a").join(second, "b").select("a", "b", (100 * both >= SIMILAR * union).alias("linked"))
+    return stored(pairs.join(first, "a").join(second, "b").where(100 * both >= SIMILAR * union).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """For each document the size of its shingle set and the smallest doc_id that links lead to."""
     sized = stored(set_digests(docs))
     first = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    sketches = sized.join(first, sized["doc_id"] == first["first"], "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
     members = stored(sized.join(first, "digest", "left")
                            .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("node")))
     node_of = members.where("doc_id != node").select(F.col("doc_id").alias("copy"), "node").distinct()
@@ -183,12 +203,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     near = groups.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     raw = stored(to_node(to_node(near.withColumns({"doc_id": F.col("a"), "centre": F.col("b")}), "a"), "b"))
     pairs = raw.where("a != b").select("a", "b").distinct()
-    sets = stored(candidate_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
-    checked = stored(verified(pairs, sets))
-    links = checked.where("linked").select("a", "b")
+    links = linked(docs, pairs, sketches)
     found = components(links)
 
-    failed = raw.join(checked.where("not linked"), ["a", "b"]).select("doc_id", "centre")
+    failed = raw.where("a != b").join(links, ["a", "b"], "left_anti").select("doc_id", "centre")
     open_signatures = groups.join(failed, ["doc_id", "centre"]).select("sig").distinct()
     rows = groups.join(open_signatures, "sig").select("sig", F.col("doc_id").alias("member"))
     rows = stored(to_node(rows, "member").distinct())
@@ -202,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                                                 F.col("rank").alias("place"))
         pairs = (ranked.join(centres, "sig").where("rank > place and component != other")
                  .select(F.col("member").alias("a"), "b").distinct())
-        more = stored(verified(pairs, sets).where("linked").select("a", "b"))
+        more = linked(docs, pairs, sketches)
         if not more.isEmpty():
             links = links.union(more)
             found = components(links)
