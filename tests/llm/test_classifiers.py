@@ -37,7 +37,7 @@ def test_held_out_quality(spark, sf01):
 
 def test_quality_of_odd_texts(spark):
     rows = [(None, 1), ("", 0), ("plain words here", 1), ("*** *** ***", 0), ("more plain words", 1), ("$$ $$", 0), ("a" * 90_000, None)]
-    docs = spark.createDataFrame(rows, "text string, label int")
+    docs = spark.createDataFrame(rows, "text string, label int").withColumn("x", quality_classifier.text_statistics(F.col("text")))
     model = quality_classifier.fit(docs)
     scores = [r[0] for r in docs.select(quality_classifier.score(spark, F.col("text"), model)).collect()]
     assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)

@@ -60,11 +60,11 @@ def text_statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def fit(labelled: DataFrame) -> Discriminant | float:
-    """Fit on all rows of ``text`` and ``label`` (0 or 1); without both classes, the share of label 1."""
+    """Fit on all rows of ``x``, a text's statistics, and ``label`` (0 or 1); without both classes, the share of label 1."""
     d = len(STATISTICS)
     x = [F.col("x")[i] for i in range(d)]
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    moments = (labelled.where("label in (0, 1)").select("label", text_statistics(F.col("text")).alias("x"))
+    moments = (labelled.where("label in (0, 1)")
                .groupBy("label").agg(F.count(F.lit(1)), *(F.sum(v) for v in x), *(F.sum(x[i] * x[j]) for i, j in pairs)))
     rows = {int(r[0]): np.array(r[1:], dtype=float) for r in moments.collect()}  # two rows at most
     if len(rows) < 2:
@@ -106,7 +106,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = id_and_text(read_documents(spark, tables_dir))
     labels = (spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold_bucket(F.col("doc_id")) != 0)
               .groupBy("doc_id").agg(F.max("quality").alias("label")))
-    model = fit(docs.join(labels, "doc_id"))
+    described = docs.select("doc_id", text_statistics(F.col("text")).alias("x"))  # so that no text goes through the join
+    model = fit(described.join(labels, "doc_id"))
     return (docs.withColumn("score", score(spark, F.col("text"), model))
             .select("doc_id", (fold_bucket(F.col("doc_id")) == 0).alias("held_out"), "score",
                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
