@@ -34,6 +34,15 @@ def brute_force(rows) -> dict:
     return {d: top(d) for d in ids}
 
 
+def meet_without_spare_signatures(a, b) -> bool:
+    """Whether two sets still share a signature if all that they can spare are shared ones."""
+    (sigs_a, spare_a), (sigs_b, spare_b) = a, b
+    shared, at_a, at_b = np.intersect1d(sigs_a, sigs_b, return_indices=True)
+    spare = np.maximum(spare_a[at_a], spare_b[at_b])
+    level = shared & near.LEVEL_BITS
+    return any((level == k).sum() > spare[level == k].max() for k in set(level))
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(1)
     for _ in range(3000):
@@ -44,7 +53,7 @@ def test_similar_sets_share_a_signature():
         a, b = np.sort(pool[:size]), np.sort(np.concatenate([pool[:common], pool[size:size + max(other - common, 0)]]))
         shared, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
         if 100 * shared >= 80 * union:
-            assert set(near.signatures(a)) & set(near.signatures(b))
+            assert meet_without_spare_signatures(near.signatures(a), near.signatures(b))
 
 
 @pytest.mark.parametrize("centres", [2, 32])

@@ -11,8 +11,11 @@ Sets that share a signature are candidates. Each has a sketch, the parities of i
 two sketches differ in no more cells than the sets do in shingles, which rules out most pairs without the sets. The
 others are linked if their exact similarity suffices. Groups of
 copies stay cheap: equal sets count as one, and the members of a signature's group are first compared with its
-smallest one alone. Only groups where that left some pair open take further rounds, each with a few more
-members to compare with, until every pair of a group is linked, compared, or joined through others.
+smallest one alone. That leaves some pairs open in groups of texts that have little more than a common passage
+in them. But a similar pair shares at least as many signatures as a set has beyond k. So each set leaves all but
+one of that number of open groups, the largest first; the pair still meets in another. What remains takes further
+rounds, each with a few more members to compare with, until every pair of a group is linked, compared, or joined
+through others.
 
 Words are what stands between ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
 one shingle; null and empty texts have none and are linked with nothing. Rows of equal doc_id share their fate.
@@ -36,9 +39,10 @@ from vitalframe.llm.documents import id_and_text, read_documents, slices, stored
 
 SHINGLE = 5            # words
 SIMILAR = 80           # percent of the union that two sets must share
-CENTRES = 32           # members of an open group that the others are compared with in one round
+CENTRES = 128         # members of an open group that the others are compared with in one round
 SKETCH_BITS = 2048     # parities of a set's shingles
 FILTER_BITS = 1 << 27  # size of the filter of candidate ids, whatever their number
+LEVEL_BITS = 127       # the bits of a signature that hold its level
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,11 +78,11 @@ def band_edges(size: int) -> list[int]:
     return edges
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Signatures of a set for its own level and the next."""
-    size, found = len(shingles), []
+def signatures(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set for its own level and the next, and how many of that level the set could do without."""
+    size, found, spare = len(shingles), [], []
     if not size:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int32)
     edges = band_edges(size)
     own = next(k for k in range(len(edges)) if edges[k + 1] > size)
     for level in (own, own + 1):
@@ -91,10 +95,12 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             last = np.flatnonzero(np.append(part[1:] != part[:-1], True))
             sums = np.cumsum(mixed(features + np.uint64(1)))[last]
             content = np.diff(sums, prepend=np.uint64(0))
-            found.append(mixed(content + part[last] * ODD + np.uint64(level << 16 | seed)))
+            hashes = mixed(content + part[last] * ODD + np.uint64(level << 16 | seed))
+            found.append(hashes & ~np.uint64(LEVEL_BITS) | np.uint64(level))
             filled, seed = len(last), seed + 1
+            spare.append(np.full(filled, max(filled - differing - 1, 0) if seed == 1 else 0, np.int32))
             features = np.sort(mixed(shingles + np.uint64(seed * int(ODD) % (1 << 64))))
-    return np.concatenate(found).view(np.int64)
+    return np.concatenate(found).view(np.int64), np.concatenate(spare)
 
 
 def _per_document(docs: DataFrame, schema: str, rows_of: Callable[[], Callable]) -> DataFrame:
@@ -120,7 +126,7 @@ def set_digests(docs: DataFrame) -> DataFrame:
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """Rows (sig, doc_id). Of the equal sets that a task meets, only the first signs."""
+    """Rows (sig, doc_id, spare). Of the equal sets that a task meets, only the first signs."""
     def task() -> Callable:
         met: set[bytes] = set()
 
@@ -128,14 +134,16 @@ def signed(docs: DataFrame) -> DataFrame:
             found = []
             for s in sets:
                 digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
-                found.append(np.empty(0, np.int64) if digest in met else signatures(s))
+                found.append(signatures(s[:0] if digest in met else s))
                 met.add(digest)
-            places = np.repeat(np.arange(len(sets)), [len(f) for f in found])
-            return pa.record_batch([pa.array(np.concatenate(found)), doc_ids.take(pa.array(places))], names=["sig", "doc_id"])
+            sigs, spare = zip(*found)
+            places = np.repeat(np.arange(len(sets)), [len(f) for f in sigs])
+            return pa.record_batch([pa.array(np.concatenate(sigs)), doc_ids.take(pa.array(places)), pa.array(np.concatenate(spare))],
+                                   names=["sig", "doc_id", "spare"])
 
         return rows
 
-    return _per_document(docs, "sig long, doc_id long", task).where("doc_id is not null")
+    return _per_document(docs, "sig long, doc_id long, spare int", task).where("doc_id is not null")
 
 
 def candidate_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -183,6 +191,13 @@ def linked(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return stored(pairs.join(first, "a").join(second, "b").where(100 * both >= SIMILAR * union).select("a", "b"))
 
 
+def needed(rows: DataFrame) -> DataFrame:
+    """Rows (sig, doc_id) without the largest groups of each document and level, as many as it can spare."""
+    sizes = rows.groupBy("sig").agg(F.count("*").alias("size"))
+    largest = W.partitionBy("doc_id", F.col("sig").bitwiseAND(LEVEL_BITS)).orderBy(F.desc("size"), "sig")
+    return rows.join(sizes, "sig").withColumn("rank", F.row_number().over(largest)).where("rank > spare").select("sig", "doc_id")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """For each document the size of its shingle set and the smallest doc_id that links lead to."""
     sized = stored(set_digests(docs))
@@ -198,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .withColumn(column, F.coalesce("node", column)).drop("copy", "node"))
 
     same = W.partitionBy("sig")
-    groups = stored(signed(docs).select("sig", "doc_id", F.min("doc_id").over(same).alias("centre"), F.max("doc_id").over(same).alias("last"))
+    groups = stored(signed(docs).select("*", F.min("doc_id").over(same).alias("centre"), F.max("doc_id").over(same).alias("last"))
                     .where("centre != last").drop("last"))
     near = groups.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     raw = stored(to_node(to_node(near.withColumns({"doc_id": F.col("a"), "centre": F.col("b")}), "a"), "b"))
@@ -208,14 +223,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     failed = raw.where("a != b").join(links, ["a", "b"], "left_anti").select("doc_id", "centre")
     open_signatures = groups.join(failed, ["doc_id", "centre"]).select("sig").distinct()
-    rows = groups.join(open_signatures, "sig").select("sig", F.col("doc_id").alias("member"))
+    rows = needed(groups.join(open_signatures, "sig")).withColumnRenamed("doc_id", "member")
     rows = stored(to_node(rows, "member").distinct())
     while not rows.isEmpty():
         placed = (rows.join(found, rows["member"] == found["node"], "left")
                   .select("sig", "member", F.coalesce("component", "member").alias("component")))
+        # The fewest of a component come first: when they are done, those left may all be of one component.
         ranked = stored(placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
-                              .where("low != high")
-                              .select("sig", "member", "component", F.row_number().over(same.orderBy("member")).alias("rank")))
+                              .where("low != high").withColumn("joined", F.count("*").over(W.partitionBy("sig", "component")))
+                              .select("sig", "member", "component", F.row_number().over(same.orderBy("joined", "member")).alias("rank")))
         centres = ranked.where(F.col("rank") <= CENTRES).select("sig", F.col("member").alias("b"), F.col("component").alias("other"),
                                                                 F.col("rank").alias("place"))
         pairs = (ranked.join(centres, "sig").where("rank > place and component != other")
