@@ -26,11 +26,12 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ SHINGLE = 5            # words
 SIMILAR = 80           # percent of the union that two sets must share
 CENTRES = 128         # members of an open group that the others are compared with in one round
 SKETCH_BITS = 2048     # parities of a set's shingles
+BRIEF_WORDS = 8        # 64-bit words of the folded sketch that pairs of a group are first compared by
 FILTER_BITS = 1 << 27  # size of the filter of candidate ids, whatever their number
 LEVEL_BITS = 127       # the bits of a signature that hold its level
 
@@ -169,14 +171,24 @@ def candidate_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
+def possible(n_a: Column, n_b: Column, differing: Column) -> Column:
+    """Whether sets of these sizes, which differ in so many shingles at least, may be similar enough."""
+    return (100 * F.least(n_a, n_b) >= SIMILAR * F.greatest(n_a, n_b)) & ((100 + SIMILAR) * differing <= (100 - SIMILAR) * (n_a + n_b))
+
+
+def brief(sketch: Column) -> Column:
+    """A sketch folded to few cells: the parity of a cell is that of all it is made of."""
+    cells = ([sketch[k] for k in range(word, SKETCH_BITS // 64, BRIEF_WORDS)] for word in range(BRIEF_WORDS))
+    return F.struct(*(reduce(Column.bitwiseXOR, c).alias(f"w{k}") for k, c in enumerate(cells)))
+
+
 def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) that sizes and sketches do not rule out."""
     first, second = (sketches.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
                      for c in ("a", "b"))
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
     return (pairs.join(first, "a").join(second, "b")
-            .where((100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b"))
-                   & ((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b")))).select("a", "b"))
+            .where(possible(F.col("n_a"), F.col("n_b"), differing)).select("a", "b"))
 
 
 def linked(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -224,23 +236,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     failed = raw.where("a != b").join(links, ["a", "b"], "left_anti").select("doc_id", "centre")
     open_signatures = groups.join(failed, ["doc_id", "centre"]).select("sig").distinct()
     rows = needed(groups.join(open_signatures, "sig")).withColumnRenamed("doc_id", "member")
-    rows = stored(to_node(rows, "member").distinct())
+    briefs = sketches.select(F.col("node").alias("member"), "n_shingles", brief(F.col("sketch")).alias("brief"))
+    rows = stored(to_node(rows, "member").distinct().join(briefs, "member"))
+    differing = reduce(Column.__add__, (F.bit_count(F.col(f"brief.w{k}").bitwiseXOR(F.col(f"other_brief.w{k}"))) for k in range(BRIEF_WORDS)))
     while not rows.isEmpty():
         placed = (rows.join(found, rows["member"] == found["node"], "left")
-                  .select("sig", "member", F.coalesce("component", "member").alias("component")))
+                  .select(*rows.columns, F.coalesce("component", "member").alias("component")))
         # The fewest of a component come first: when they are done, those left may all be of one component.
         ranked = stored(placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
                               .where("low != high").withColumn("joined", F.count("*").over(W.partitionBy("sig", "component")))
-                              .select("sig", "member", "component", F.row_number().over(same.orderBy("joined", "member")).alias("rank")))
+                              .select(*rows.columns, "component", F.row_number().over(same.orderBy("joined", "member")).alias("rank")))
         centres = ranked.where(F.col("rank") <= CENTRES).select("sig", F.col("member").alias("b"), F.col("component").alias("other"),
-                                                                F.col("rank").alias("place"))
+                                                                F.col("rank").alias("place"), F.col("n_shingles").alias("other_n"),
+                                                                F.col("brief").alias("other_brief"))
         pairs = (ranked.join(centres, "sig").where("rank > place and component != other")
-                 .select(F.col("member").alias("a"), "b").distinct())
+                 .where(possible(F.col("n_shingles"), F.col("other_n"), differing)).select(F.col("member").alias("a"), "b").distinct())
         more = linked(docs, pairs, sketches)
         if not more.isEmpty():
             links = links.union(more)
             found = components(links)
-        rows = ranked.where(F.col("rank") > CENTRES).select("sig", "member")
+        rows = ranked.where(F.col("rank") > CENTRES).select(*rows.columns)
     return (members.join(found, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", members["node"]).alias("component_id")))
 
