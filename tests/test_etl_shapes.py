@@ -92,3 +92,12 @@ def test_report_table_with_late_header_and_percent_values(spark):
              ("f", 41, 1, "12.3%"), ("f", 41, 2, "1,011.0"), ("f", 42, 0, "Source: made up for the test")]
     cells = spark.createDataFrame(cells, "file string, row int, col int, value string")
     assert [tuple(r) for r in etl.tidy_report_tables(cells).collect()] == [("f", "Ohio", "Adults", 12.3, 1011.0, None)]
+
+
+def test_broadband_units_add_up_by_county(spark):
+    rows = [("1001", 100, 50, -1), ("01001", 300, 50, 30), ("01003", 0, 0, 0), ("01005", -1, 5, 5), ("x", 9, 9, 9)]
+    raw = spark.createDataFrame([(c, n, a, b, b, a) for c, n, a, b in rows],
+                                "county_fips string, housing_units long, units_25_3 long, units_100_20 long, units_fiber long, units_any long")
+    found = {r.county_fips: tuple(r)[1:] for r in etl.broadband_coverage(raw).collect()}
+    assert found == {"01001": ("AL", 400, 25.0, 10.0, 10.0, 25.0), "01003": ("AL", 0, None, None, None, None),
+                     "01005": ("AL", None, None, None, None, None)}

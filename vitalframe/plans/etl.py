@@ -65,17 +65,18 @@ BROADBAND_TIERS = ["25_3", "100_20", "fiber", "any"]
 def broadband_coverage(raw: DataFrame) -> DataFrame:
     """County broadband coverage: 5-digit county code, state, and the share of housing units per tier.
 
-    Input: county_fips (text or number, may have lost leading zeros), housing_units, units_<tier>.
-    Negative counts are sentinels (missing); a zero or missing denominator gives null shares.
+    Input: county_fips (text or number, may have lost leading zeros), housing_units, units_<tier>; a county may come
+    in several rows, whose units are added up. Negative counts are sentinels (missing): a share is taken over the rows
+    that have both counts. A zero or missing denominator gives null shares.
     """
     code = zero_pad(F.trim(F.col("county_fips").cast("string")), 5)
     total = null_if("housing_units", F.col("housing_units") < 0)
-    out = raw.select(code.alias("county_fips"), fips_state(F.substring(code, 1, 2)).alias("state_abbr"),
-                     total.alias("housing_units"),
-                     *[safe_ratio(null_if(f"units_{t}", F.col(f"units_{t}") < 0), total, 100.0).alias(f"pct_{t}")
-                       for t in BROADBAND_TIERS])
-    return out.where(F.col("county_fips").rlike(r"^[0-9]{5}$")).select(
-        "county_fips", "state_abbr", "housing_units", *[half_even(f"pct_{t}", 2).alias(f"pct_{t}") for t in BROADBAND_TIERS])
+    units = {t: null_if(f"units_{t}", F.col(f"units_{t}") < 0) for t in BROADBAND_TIERS}
+    shares = [safe_ratio(F.sum(F.when(total.isNotNull(), u)), F.sum(F.when(u.isNotNull(), total)), 100.0) for u in units.values()]
+    out = (raw.groupBy(code.alias("code")).agg(F.sum(total).alias("units"), *[x.alias(f"pct_{t}") for t, x in zip(units, shares)])
+           .where(F.col("code").rlike(r"^[0-9]{5}$")))
+    return out.select(F.col("code").alias("county_fips"), fips_state(F.substring("code", 1, 2)).alias("state_abbr"),
+                      F.col("units").alias("housing_units"), *[half_even(f"pct_{t}", 2).alias(f"pct_{t}") for t in units])
 
 
 VACCINATION_COLUMNS = ["geography", "period", "vaccine", "group", "coverage_pct", "sample_size"]
