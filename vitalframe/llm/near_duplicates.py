@@ -31,6 +31,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -148,27 +149,52 @@ def signed(docs: DataFrame) -> DataFrame:
     return _per_document(docs, "sig long, doc_id long, spare int", task).where("doc_id is not null")
 
 
-def candidate_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``nodes``. A filter of fixed size spares most others the way to the join."""
-    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    bitmaps = (nodes.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket"))
+def place(*columns: str) -> Column:
+    """Where a key of these columns stands in a filter."""
+    return F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+
+
+def filter_of(keys: DataFrame) -> Broadcast:
+    """A filter of fixed size, whatever the number of keys: bits set at the places of all rows."""
+    bitmaps = (keys.select((place(*keys.columns) + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect())
     bits = np.zeros(FILTER_BITS // 8 + 4096, dtype=np.uint8)
     for row in bitmaps:
         bits[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    return keys.sparkSession.sparkContext.broadcast(bits)
+
+
+def passing(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The rows whose ``place`` is set: all that match a key, and a few others."""
+    at = batch["place"].to_numpy()
+    return batch.filter(pa.array((bits[at >> 3] >> (at & 7)) & 1 > 0))
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare most rows that match none of the keys the way to a join with them."""
+    shared = filter_of(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield passing(batch, shared.value)
+
+    placed = rows.withColumn("place", place(*keys.columns))
+    return placed.mapInArrow(run, placed.schema).drop("place")
+
+
+def candidate_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Shingle sets of the documents in ``nodes``, and of a few others."""
+    shared = filter_of(nodes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            at = batch["place"].to_numpy()
-            batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 > 0))
+            batch = passing(batch, shared.value)
             if batch.num_rows:
                 sets = [s.view(np.int64) for s in shingle_sets(batch["text"].to_pylist())]
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
                 yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["node", "shingles"])
 
-    rows = id_and_text(docs).withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    return rows.mapInArrow(run, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return id_and_text(docs).withColumn("place", place("doc_id")).mapInArrow(run, "node long, shingles array<long>")
 
 
 def possible(n_a: Column, n_b: Column, differing: Column) -> Column:
@@ -193,10 +219,11 @@ def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def linked(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose sets are similar enough."""
-    pairs = stored(plausible(pairs, sketches))
+    # Written first, a few pairs are known to be few, and the sketches need no shuffle.
+    pairs = stored(plausible(stored(pairs), sketches))
     if pairs.isEmpty():
         return pairs
-    sets = stored(candidate_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
+    sets = stored(candidate_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())).dropDuplicates(["node"])
     first, second = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
@@ -214,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """For each document the size of its shingle set and the smallest doc_id that links lead to."""
     sized = stored(set_digests(docs))
     first = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    sketches = sized.join(first, sized["doc_id"] == first["first"], "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    sketches = sized.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
     members = stored(sized.join(first, "digest", "left")
                            .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("node")))
     node_of = members.where("doc_id != node").select(F.col("doc_id").alias("copy"), "node").distinct()
@@ -233,8 +260,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = linked(docs, pairs, sketches)
     found = components(links)
 
-    failed = raw.where("a != b").join(links, ["a", "b"], "left_anti").select("doc_id", "centre")
-    open_signatures = groups.join(failed, ["doc_id", "centre"]).select("sig").distinct()
+    place_a, place_b = (found.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
+    apart = stored(raw.where("a != b").join(place_a, "a", "left").join(place_b, "b", "left")
+                      .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("doc_id", "centre"))
+    open_signatures = sifted(groups.select("sig", "doc_id", "centre"), apart).join(apart, ["doc_id", "centre"], "left_semi").select("sig").distinct()
     rows = needed(groups.join(open_signatures, "sig")).withColumnRenamed("doc_id", "member")
     briefs = sketches.select(F.col("node").alias("member"), "n_shingles", brief(F.col("sketch")).alias("brief"))
     rows = stored(to_node(rows, "member").distinct().join(briefs, "member"))
