@@ -48,3 +48,11 @@ def test_rows_of_every_kind(spark, rank_path, library):
 
 def test_empty_table(spark, rank_path):
     assert bpe.tokenized(spark.createDataFrame([], "doc_id long, text string"), rank_path).count() == 0
+
+
+def test_columns_round_trip(spark, rank_path, library):
+    docs = spark.createDataFrame([("two words",), ("",), (None,)], "text string")
+    coded = docs.withColumn("ids", bpe.encode(spark, F.col("text"), rank_path))
+    for row in coded.withColumn("bytes", bpe.decode(spark, F.col("ids"), rank_path)).collect():
+        assert row.ids == library.encode_ordinary(row.text or "")
+        assert bytes(row.bytes) == (row.text or "").encode()

@@ -28,8 +28,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from vitalframe.llm.documents import id_and_text, read_documents
+from vitalframe.llm.documents import id_and_text, read_documents, slices
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +39,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 LOOKAHEAD = 3        # characters before a cut whose pieces may depend on what follows it
 LEAF_CHARS = 1 << 15
 LEAF_BYTES = 64
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 17
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -159,6 +160,18 @@ class ByteBpe:
         return ids
 
 
+def id_lists(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    """Token ids of each text."""
+    lists = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*lists, np.empty(0, np.int32)]))
+
+
+def byte_strings(bpe: ByteBpe, lists: pa.Array) -> pa.Array:
+    """Bytes that each list of token ids stands for."""
+    return pa.array([bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in lists], pa.binary())
+
+
 def encode(spark: SparkSession, text: Column, rank_path: str) -> Column:
     """Token ids of a text column, as ``array<int>``."""
     ranks = spark.sparkContext.broadcast(load_ranks(rank_path))  # a vocabulary file: its size does not follow the data
@@ -167,9 +180,7 @@ def encode(spark: SparkSession, text: Column, rank_path: str) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(ranks.value)
         for texts in batches:
-            lists = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
-            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*lists, np.empty(0, np.int32)]))
+            yield id_lists(bpe, texts)
 
     return token_ids(text)
 
@@ -182,16 +193,25 @@ def decode(spark: SparkSession, ids: Column, rank_path: str) -> Column:
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(ranks.value)
         for lists in batches:
-            yield pa.array([bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in lists], pa.binary())
+            yield byte_strings(bpe, lists)
 
     return token_bytes(ids)
 
 
 def tokenized(docs: DataFrame, rank_path: str) -> DataFrame:
-    """doc_id, text, its token ids and the bytes decoded from them; one row per document."""
-    spark = docs.sparkSession
-    coded = id_and_text(docs).withColumn("tokens", encode(spark, F.col("text"), rank_path))
-    return coded.withColumn("decoded", decode(spark, F.col("tokens"), rank_path))
+    """doc_id, text, its token ids and the bytes decoded from them; one row per document.
+
+    Both steps run in one Python worker, so that a task holds the vocabulary once.
+    """
+    ranks, rows = docs.sparkSession.sparkContext.broadcast(load_ranks(rank_path)), id_and_text(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBpe(ranks.value)
+        for batch in slices(batches):
+            ids = id_lists(bpe, batch["text"])
+            yield pa.record_batch([batch["doc_id"], batch["text"], ids, byte_strings(bpe, ids)], names=["doc_id", "text", "tokens", "decoded"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("tokens", ArrayType(IntegerType())), StructField("decoded", BinaryType())]))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
