@@ -89,17 +89,24 @@ def test_window_start_clips_leap_day(spark):
     assert got == dt.datetime(2021, 2, 28)
 
 
-def test_exact_mean_rounds_true_ties_half_even(spark):
+def test_stable_mean_rounds_true_ties_half_even(spark):
     from decimal import Decimal, ROUND_HALF_EVEN
     from fractions import Fraction
-    from vitalframe.functions.numeric import exact_mean, half_even
+    from vitalframe.functions.numeric import half_even, stable_mean
     # Made-up scores whose exact mean is a half-way point at three decimals (9.9235),
     # plus a group whose double sum drifts (0.1 + 0.2 + 0.3).
     rows = [("a", 9.919), ("a", 9.925), ("a", 9.9265), ("b", 0.1), ("b", 0.2), ("b", 0.3), ("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.m for r in df.groupBy("g").agg(half_even(exact_mean("v"), 3).cast("double").alias("m")).collect()}
+    got = {r.g: r.m for r in df.groupBy("g").agg(half_even(stable_mean("v"), 3).cast("double").alias("m")).collect()}
     for g in ("a", "b"):
         vals = [Fraction(Decimal(repr(v))) for k, v in rows if k == g and v is not None]
         mean = sum(vals) / len(vals)
         want = (Decimal(mean.numerator) / Decimal(mean.denominator)).quantize(Decimal("0.001"), ROUND_HALF_EVEN)
         assert got[g] == float(want), (g, got[g], want)
+
+
+def test_stable_mean_keeps_very_large_and_small_values(spark):
+    from vitalframe.functions.numeric import stable_mean
+    rows = [("large", 1e31), ("large", 3e31), ("small", 4e-10), ("none", None)]
+    means = spark.createDataFrame(rows, "g string, v double").groupBy("g").agg(stable_mean("v").alias("m"))
+    assert {r.g: r.m for r in means.collect()} == {"large": 2e31, "small": 4e-10, "none": None}

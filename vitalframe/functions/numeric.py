@@ -113,11 +113,14 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return F.when(den > 0, F.try_divide(num, den))
 
 
-def exact_mean(col: Column | str, scale: int = 9) -> Column:
-    """Order-independent mean for values that are rounded for display: decimal sum over the count of
-    non-null values, so a mean that lands on a half-way point rounds the same way on every run."""
-    c = _c(col)
-    return F.sum(c.cast(f"decimal(38,{scale})")) / F.count(c)
+def stable_mean(col: Column | str) -> Column:
+    """Mean to 12 significant digits, for values that are ranked or rounded for display.
+
+    The last digits of a floating-point sum depend on the order of rows. Without them, equal means tie and a
+    half-way point rounds the same way on every run, whatever the size of the values.
+    """
+    mean = F.avg(_c(col).cast("double"))
+    return F.when(mean.isNotNull(), F.format_string("%.11e", mean).cast("double"))
 
 
 def exact_ratio_sql(numerator: str, denominator: str, digits: int) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import BAND_ORDER, severity, severity_band
-from ..functions.numeric import exact_mean, exact_mean_sql, half_even, strict_number
+from ..functions.numeric import exact_mean_sql, half_even, stable_mean, strict_number
 from ..functions.text import clean_text, repair_ccn, upper_trim, zero_pad
 from ..operators.aggregates import category_shares
 from ..operators.periods import data_max
@@ -270,7 +270,7 @@ def state_measure_pivot(snf_measures: DataFrame) -> DataFrame:
     scored = (snf_measures.where(F.col("measure_code").isin(codes))
               .select(upper_trim("state").alias("state"), "measure_code", strict_number("score").alias("score"))
               .where(F.col("score").isNotNull()))
-    wide = scored.groupBy("state").pivot("measure_code", codes).agg(exact_mean("score"))
+    wide = scored.groupBy("state").pivot("measure_code", codes).agg(stable_mean("score"))
     return wide.select("state", *[half_even(F.col(c), 3).cast("double").alias(n) for c, n in STATE_MEASURES])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import is_national, state_code
-from ..functions.numeric import exact_mean, measured_value
+from ..functions.numeric import measured_value, stable_mean
 from .observations import _obs_prelude, all_strata, state_values
 from ..sources.tables import read_table
 
@@ -24,24 +24,26 @@ def is_rate_like(unit: Column, name: Column) -> Column:
 
 
 def _state_year_means(obs: DataFrame) -> DataFrame:
-    """Each state's mean per metric and year, as an exact decimal mean: equal means tie under any
-    partitioning, so top and bottom lists are stable."""
+    """Each state's mean per metric and year. Equal means tie under any partitioning, so top and bottom
+    lists are stable."""
     rows = state_values(obs).where(F.col("value").isNotNull())
-    return rows.groupBy(*METRIC, "year", "state_abbr").agg(exact_mean("value").cast("double").alias("value"))
+    return rows.groupBy(*METRIC, "year", "state_abbr").agg(stable_mean("value").alias("value"))
 
 
 def kpis(obs: DataFrame) -> DataFrame:
     """Headline figure per metric at its latest year: state mean for rates, else national row, else sum."""
     parsed = (obs.where(all_strata()).withColumn("value", measured_value("metric_value"))
               .where(F.col("value").isNotNull()))
-    meta = parsed.groupBy(*METRIC).agg(F.max("year").alias("year"), F.max("unit").alias("unit"))
-    latest = parsed.join(meta.select(*METRIC, "year"), [*METRIC, "year"])
-    with_geo = latest.select(*METRIC, "value", state_code("state").alias("state_abbr"),
-                             is_national("state").alias("national"))
-    per_state = (with_geo.where(F.col("state_abbr").isNotNull()).groupBy(*METRIC, "state_abbr")
-                 .agg(F.avg("value").alias("v")))
-    state_agg = per_state.groupBy(*METRIC).agg(F.avg("v").alias("state_mean"), F.sum("v").alias("state_sum"))
-    national = with_geo.where(F.col("national")).groupBy(*METRIC).agg(F.avg("value").alias("national_mean"))
+    # Rows shrink to one per metric, year and area before anything is joined, so a frequent metric stays cheap.
+    areas = (parsed.select(*METRIC, "year", "unit", "value", state_code("state").alias("state_abbr"),
+                           is_national("state").alias("national"))
+             .groupBy(*METRIC, "year", "state_abbr", "national")
+             .agg(F.avg("value").alias("v"), F.max("unit").alias("unit")))
+    meta = areas.groupBy(*METRIC).agg(F.max("year").alias("year"), F.max("unit").alias("unit"))
+    latest = areas.join(meta.select(*METRIC, "year"), [*METRIC, "year"])
+    state_agg = (latest.where(F.col("state_abbr").isNotNull()).groupBy(*METRIC)
+                 .agg(F.avg("v").alias("state_mean"), F.sum("v").alias("state_sum")))
+    national = latest.where(F.col("national")).groupBy(*METRIC).agg(F.avg("v").alias("national_mean"))
     out = meta.join(state_agg, METRIC, "left").join(national, METRIC, "left")
     rate = is_rate_like(F.col("unit"), F.col("metric_name"))
     method = (F.when(rate, F.lit("mean")).when(F.col("national_mean").isNotNull(), F.lit("national_row"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import state_code
-from ..functions.numeric import exact_mean, exact_mean_sql, half_even, is_number, measured_value, parse_measure
+from ..functions.numeric import exact_mean_sql, half_even, is_number, measured_value, parse_measure, stable_mean
 from ..functions.text import strip_county, title_label, upper_trim
 from ..operators.aggregates import dense_year_grid
 from ..operators.ranking import pick_max
@@ -241,7 +241,7 @@ def shortage_rollup(obs: DataFrame) -> DataFrame:
             .where(F.col("county").isNotNull()))
     return (rows.groupBy("state_abbr")
             .agg(F.countDistinct("county").alias("counties"),
-                 half_even(exact_mean(F.when(F.col("metric_name") == "hpsa_score", F.col("value"))), 2)
+                 half_even(stable_mean(F.when(F.col("metric_name") == "hpsa_score", F.col("value"))), 2)
                  .cast("double").alias("mean_score"),
                  half_even(F.sum(F.when(F.col("metric_name") == "hpsa_fte", F.col("value"))), 2).alias("total_fte"))
             .select("state_abbr", year.cast("int").alias("year"), "counties", "mean_score", "total_fte"))

@@ -61,10 +61,7 @@ def carried_columns(df: DataFrame, logical_names) -> set[str]:
     """Logical columns the frame actually carries: present in the schema with at least one non-null value."""
     present = {name: resolve(df, name) for name in logical_names}
     present = {k: v for k, v in present.items() if v is not None}
-    if not present:
-        return set()
-    counts = df.agg(*[F.count(F.col(v)).alias(k) for k, v in present.items()]).first().asDict()
-    return {k for k, n in counts.items() if n}
+    return {k for k, v in present.items() if not df.where(F.col(v).isNotNull()).isEmpty()}
 
 
 def scan_observations(spark: SparkSession, tables_dir: str, key: str, filters: Mapping[str, object] | None = None,
