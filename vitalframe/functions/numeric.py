@@ -113,14 +113,18 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return F.when(den > 0, F.try_divide(num, den))
 
 
-def stable_mean(col: Column | str) -> Column:
-    """Mean to 12 significant digits, for values that are ranked or rounded for display.
+def stable(value: Column) -> Column:
+    """A double to 12 significant digits, for results that are ranked or rounded for display.
 
-    The last digits of a floating-point sum depend on the order of rows. Without them, equal means tie and a
+    The last digits of a floating-point sum depend on the order of rows. Without them, equal results tie and a
     half-way point rounds the same way on every run, whatever the size of the values.
     """
-    mean = F.avg(_c(col).cast("double"))
-    return F.when(mean.isNotNull(), F.format_string("%.11e", mean).cast("double"))
+    return F.when(value.isNotNull(), F.format_string("%.11e", value).cast("double"))
+
+
+def stable_mean(col: Column | str) -> Column:
+    """Mean to 12 significant digits."""
+    return stable(F.avg(_c(col).cast("double")))
 
 
 def exact_ratio_sql(numerator: str, denominator: str, digits: int) -> str:
