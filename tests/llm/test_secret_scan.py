@@ -39,6 +39,22 @@ def test_decoded_structures_are_confirmed():
     assert kinds(broken) == [] and kinds(jwt({"typ": "none"})) == []
 
 
+def test_keys_in_other_wrappings():
+    body = base64.b64encode(KEY).decode()
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{body[:64]}\n{body[64:]}\n-----END RSA PRIVATE KEY-----"
+    escaped = json.dumps(pem)[1:-1]
+    assert ("private_key", escaped) in kinds(f'{{"private_key": "{escaped}"}}')
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-256-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    locked = f"-----BEGIN RSA PRIVATE KEY-----\n{headers}{base64.b64encode(bytes(range(64))).decode()}\n-----END RSA PRIVATE KEY-----"
+    assert ("private_key", locked) in kinds(locked)
+    assert ("private_key", json.dumps(locked)[1:-1]) in kinds(json.dumps(locked))
+    assert "private_key" not in dict(kinds(locked.replace(headers, "")))
+    for inner, kind in ((pem, "private_key"), (locked, "private_key"), (f"Bearer {jwt({'alg': 'HS256'})}", "signed_token")):
+        once = base64.b64encode(inner.encode()).decode()
+        for run in (once, inner.encode().hex(), base64.b64encode(f"tls.key: {once}\n".encode()).decode()):
+            assert (kind, run) in kinds(f"data: {run}\n")
+
+
 def test_forms_equal_plain_patterns():
     rng = random.Random(5)
     parts = ["password", "PassWd", "secret", "ToKen", "api_key", "apikey", '"', "'", " ", ":", "=", "AKIA", "ABCD1234EFGH", "0af3" * 8,

@@ -3,7 +3,9 @@
 Assignments to a secret's name, cloud access ids and long hexadecimal strings are reported by their form. Base64
 and hexadecimal runs are decoded as well, and reported only if the bytes parse: a private key must be a DER
 sequence whose nested lengths fill it exactly (or an OpenSSH key container), a signed token must have a JSON
-header that names an algorithm and a JSON body.
+header that names an algorithm and a JSON body. Decoded bytes are searched in turn, so a run is also reported for
+keys and tokens inside the text it encodes. PEM keys may have escaped line breaks, as in JSON; if their header lines
+say that the key is encrypted, the bytes cannot parse, and must be whole cipher blocks instead.
 
 Spans are in code points, end exclusive, in order of start, then kind. Null and empty texts have none. Equal
 texts have equal spans.
@@ -33,7 +35,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
 HEX_RUN = re.compile(r"(?:[0-9a-f]{2}){16,}|(?:[0-9A-F]{2}){16,}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----\s([^-]*)-----END \1PRIVATE KEY-----")
+PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[^-]|-(?!----))*)-----END \1PRIVATE KEY-----")
+ESCAPED_BREAK = re.compile(r"\\+(?:[nrt]|u000[aAdD])")
+PEM_HEADER = re.compile(r"^[A-Za-z0-9-]+:.*(?:\n[ \t].*)*", re.M)
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 
@@ -80,6 +84,16 @@ def is_private_key(data: bytes) -> bool:
     return sum(len(content) for tag, content in inner if tag in (2, 4)) >= 32
 
 
+def is_pem_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END lines holds a private key, plain or encrypted."""
+    body = ESCAPED_BREAK.sub("\n", body).replace("\\", "")  # JSON may escape slashes too
+    headers = " ".join(PEM_HEADER.findall(body))
+    data = decoded("".join(PEM_HEADER.sub("", body).split()))
+    if "ENCRYPTED" in headers and "DEK-Info:" in headers:
+        return len(data) >= 32 and len(data) % 8 == 0
+    return is_private_key(data)
+
+
 def is_signed_token(header: str, body: str) -> bool:
     try:
         head = json.loads(decoded(header))
@@ -88,24 +102,34 @@ def is_signed_token(header: str, body: str) -> bool:
         return False
 
 
+def find_encoded(text: str) -> list[tuple[int, int, int]]:
+    """(start, index of the kind, end) of private keys and signed tokens."""
+    spans = []
+    for run in LONG_RUN.finditer(text):
+        start = run.start()
+        spans += [(start, kind, run.end()) for kind in kinds_within(decoded(run[0]))]
+        spans += [(start + m.start(), kind, start + m.end()) for m in HEX_RUN.finditer(run[0]) for kind in kinds_within(bytes.fromhex(m[0]))]
+    if "-----BEGIN" in text:
+        spans += [(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_pem_key(m[2])]
+    if "eyJ" in text:
+        spans += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
+    return spans
+
+
+def kinds_within(data: bytes) -> set[int]:
+    """Kinds of what decoded bytes are or contain; each decoding is shorter than its run, so this ends."""
+    return {3} if is_private_key(data) else {kind for _, kind, _ in find_encoded(data.decode("latin-1"))}
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of each secret, sorted."""
-    spans = []
+    spans = find_encoded(text)
     lower = text.lower()
     if any(name in lower for name in NAMES):
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    for run in LONG_RUN.finditer(text):
-        start = run.start()
-        spans += [(start + m.start(), 2, start + m.end()) for m in HEX.finditer(run[0])]
-        if is_private_key(decoded(run[0])):
-            spans.append((start, 3, run.end()))
-        spans += [(start + m.start(), 3, start + m.end()) for m in HEX_RUN.finditer(run[0]) if is_private_key(bytes.fromhex(m[0]))]
-    if "-----BEGIN" in text:
-        spans += [(m.start(), 3, m.end()) for m in PEM.finditer(text) if is_private_key(decoded("".join(m[2].split())))]
-    if "eyJ" in text:
-        spans += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
+    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(set(spans))
 
 
