@@ -15,11 +15,27 @@ from pyspark.sql import functions as F
 from vitalframe.llm import bpe, exact_dedup, language_id, mixture, near_duplicates
 from vitalframe.llm.documents import read_documents, stored
 
+FOREIGN = 0.55  # a text in none of the languages scores about 0.5
+LONG_TEXT = 10  # texts of 2 to this power characters and more are held against one bound
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a language, such as numbers or symbols only."""
+    """Drop texts without a language: those with no letter, and those in none of the languages that the labels teach.
+
+    The latter fit no language better than FOREIGN, and less than every labelled text of their length or longer whose
+    language is recognized. Short texts give little to go by: there is no bound for those shorter than all labelled ones,
+    and none at all without labels.
+    """
     model = language_id.fit(docs.select("doc_id", "text", "lang"))
-    return docs.where(language_id.predict(spark, docs["text"], model)["lang"] != language_id.UNKNOWN)
+    if model is None:
+        return docs.where(language_id.has_letters(docs["text"]))
+    size = F.least(F.floor(F.log2(F.length(docs["text"]))), F.lit(LONG_TEXT))
+    rows = stored(docs.select(F.struct("*").alias("doc"), language_id.predict(spark, docs["text"], model).alias("found"), size.alias("size")))
+    rows = rows.where(F.col("found.lang") != language_id.UNKNOWN)
+    least = dict(rows.where("doc.lang = found.lang").groupBy("size").agg(F.min("found.score")).collect())
+    bound = F.lit(0.0)
+    for reached in sorted(least):
+        bound = F.when(F.col("size") >= reached, min(FOREIGN, *(v for k, v in least.items() if k >= reached))).otherwise(bound)
+    return rows.where(F.col("found.score") >= bound).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,3 +24,18 @@ def test_stages_on_odd_rows(spark):
     last = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert last.count() == docs.count() and last.where(~F.col("round_trip")).count() == 0
     assert all(stage(spark, docs.limit(0), "").count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_texts_with_letters_stay_without_labels(spark):
+    rows = [(1, "some clean prose", None), (2, "12 34 %%", None), (3, None, None), (4, "ещё один текст", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_texts_in_no_learned_language_leave(spark):
+    rows = [(k, f"the word {k} and the other thing that was said in the house " * (1 + k % 9), "en") for k in range(40)]
+    rows += [(k, f"le mot {k} et la chose qui est dans la maison avec les autres " * (1 + k % 9), "fr") for k in range(40, 80)]
+    rows += [(80, "the thing and the word that was in the other house " * 3, None), (81, "это предложение написано на другом языке " * 3, None),
+             (82, "zq9 xk7 vj4 wq8 " * 12, None), (83, "the", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {*range(81), 83}

@@ -96,6 +96,10 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, landmarks: int =
     return KernelModel(languages, (marks.T @ (root @ ridge)).astype(np.float32))
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(spark: SparkSession, text: Column, model: KernelModel | None) -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1) for a text column."""
     if model is None:
@@ -115,7 +119,7 @@ def predict(spark: SparkSession, text: Column, model: KernelModel | None) -> Col
             yield pa.StructArray.from_arrays([pa.array([languages[k] for k in best], pa.string()), pa.array(score)],
                                              ["lang", "score"])
 
-    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    letters = has_letters(text)
     found = scored(text)
     return F.struct(F.when(letters, found["lang"]).otherwise(UNKNOWN).alias("lang"),
                     F.when(letters, found["score"]).otherwise(0.0).alias("score"))
