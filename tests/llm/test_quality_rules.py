@@ -1,4 +1,4 @@
-"""Counts equal a plain recount, the character model is a distribution, and the bands reject only outliers."""
+"""Counts and probabilities equal a plain recount, the character model is a distribution, and the bands reject only outliers."""
 
 import random
 import re
@@ -55,5 +55,65 @@ def test_only_outliers_are_rejected(spark):
     assert [r.doc_id for r in rules.judged(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()] == [300]
 
 
+def test_word_model_equals_a_recount(spark, monkeypatch):
+    monkeypatch.setattr(rules, "PART_BYTES", 700)
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["a", "b", "c", "dd", "é", "a b", "b c a"]) for _ in range(rng.randint(1, 12))) for _ in range(150)]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], SCHEMA)
+    halves = {r.doc_id: r.half for r in docs.selectExpr("doc_id", "pmod(xxhash64(text), 2) half").collect()}
+    model = rules.fit(docs)
+    got = {r.doc_id: r for r in rules.measured(docs, model).collect()}
+
+    def learned(half: int):
+        counts = [Counter(), Counter(), Counter()]
+        for i, t in enumerate(texts):
+            words = ["", "", *t.split()]
+            if halves[i] == half:
+                counts[2].update(zip(words, words[1:], words[2:]))
+        for k in (1, 0):
+            counts[k].update(gram[1:] for gram in counts[k + 1])
+        cuts = []
+        for c in counts:
+            n = [0, *(sum(v == k for v in c.values()) for k in (1, 2, 3, 4))]
+            y = n[1] / (n[1] + 2 * n[2] or 1)
+            cuts.append([0, *(min(max(k - (k + 1) * y * n[k + 1] / (n[k] or 1), 0.1), k - 0.1) for k in (1, 2, 3))])
+        return counts, cuts
+
+    def chance(gram: tuple, counts: list, cuts: list) -> float:
+        k = len(gram) - 1
+        after = [v for g, v in counts[k].items() if g[:-1] == gram[:-1]]
+        lower = chance(gram[1:], counts, cuts) if k else np.exp(model.log_probability(rules.word_grams([gram[0].encode()])[0]).sum())
+        if not after:
+            return lower
+        own = counts[k][gram]
+        return (own - cuts[k][min(own, 3)] + sum(cuts[k][min(v, 3)] for v in after) * lower) / sum(after)
+
+    models = [learned(0), learned(1)]
+    for i, t in enumerate(texts[:60]):
+        words, model_of_others = ["", "", *t.split()], models[1 - halves[i]]
+        assert got[i].log_probability == pytest.approx(np.mean([np.log(chance(g, *model_of_others)) for g in zip(words, words[1:], words[2:])]))
+        assert got[i].alone == pytest.approx(np.mean([np.log(chance((w,), *model_of_others)) for w in words[2:]]))
+
+
+def test_shuffled_words_symbols_and_tables_are_rejected(spark):
+    """The texts are made up: each word has three that may follow it."""
+    rng = random.Random(8)
+    names = ["".join(rng.choice(["the", "an", "er", "in", "on", "re"]) for _ in range(3)) + str(k) for k in range(300)]
+    follow = {w: rng.sample(names, 3) for w in names}
+
+    def prose() -> list[str]:
+        words = [rng.choice(names)]
+        while len(words) < 400:
+            words.append(rng.choice(follow[words[-1]]))
+        return words
+
+    rows = [(i, " ".join(prose()), "en", None) for i in range(300)]
+    rows += [(300 + i, " ".join(rng.sample(words := prose(), len(words))), "en", None) for i in range(5)]
+    rows += [(305 + i, " ".join(w + rng.choice(["###", "%%%", "&&&"]) for w in prose()), "en", None) for i in range(5)]
+    rows += [(310 + i, " | ".join(prose()), "en", None) for i in range(5)]
+    found = {r.doc_id for r in rules.judged(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()}
+    assert found == set(range(300, 315))
+
+
 def test_empty_table(spark):
     assert rules.judged(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,11 +1,16 @@
-"""Quality rules: plain counts, and perplexity bands from a character model with modified Kneser-Ney smoothing.
+"""Quality rules: plain counts, and perplexity bands from a word model with modified Kneser-Ney smoothing.
 
-Spark counts the byte trigrams of all words, with a blank on either side. The model is a pair of sorted arrays,
-trigram keys and log-probabilities, that workers search in whole batches; bigrams and single bytes back it up.
-There are at most 256 cubed trigrams, however large the corpus. A text is rejected if its mean log-probability
-lies outside the band of its language: as far beyond the quartiles as BAND times their distance, or MARGIN if
-that is more. Short texts may be a little more surprising, since one odd string weighs much in them. So texts like
-most others of their language always stay.
+The model knows how likely a word is after the two words before it, after one, and alone; a character model, learned
+from the byte trigrams of all words, spells out those never seen. Its tables grow with the corpus and never leave
+Spark: texts are gathered in blocks, n-grams in parts by their hash, as sorted arrays of 64-bit keys. A part counts its
+n-grams, answers the blocks that have them, and passes on what the next lower order needs. Each half of the texts is
+judged by the model of the other half.
+
+A text is rejected if its words are too surprising where they stand (junk, shuffled words), or too common by their
+frequency alone (table rules, a few words over and over). The latter leaves out the words before, as near copies of
+other texts are easy to foresee and yet fine. The bands are those of the text's language: beyond the quartiles by a
+multiple of their distance, or MARGIN if that is more. Short texts have wider ones, since chance and a single odd
+string weigh much in them.
 
 Words are what stands between ASCII white space. Null and empty texts have no words and fail the first rule.
 A null language is a language of its own. Repeated rows are judged alike.
@@ -15,11 +20,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.llm.documents import read_documents, slices, stored
@@ -27,8 +35,12 @@ from vitalframe.llm.documents import read_documents, slices, stored
 LEAST_WORDS = 20
 REPEATED_PERCENT = 30
 WINDOW = 8               # words; a power of two
-BAND, MARGIN = 3.0, 0.2
+ORDER = 3                # words in the longest n-grams
+PART_BYTES = 16 << 20    # text for each block of texts and each part of the n-grams
+SURPRISING, COMMON = 1.5, 1.0   # quartile distances
+MARGIN = 0.2             # nats a word, as all below
 FOREIGN = 150.0          # nats that one foreign string, such as a hash of 40 digits, may add to a text
+CHANCE = 9.0             # how far one word's frequency strays; a text's mean strays by this over the root of its words
 SYMBOLS = b"#*$%&|<>"
 BLANKS = " \t\n\r\v\f"
 
@@ -75,10 +87,13 @@ def count_trigrams(docs: DataFrame) -> DataFrame:
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Discount of each count by the modified Kneser-Ney formulas; index 0 to 3, where 3 stands for more too."""
-    n = np.array([np.count_nonzero(counts == k) for k in (1, 2, 3, 4)], dtype=float)
-    y = n[0] / max(n[0] + 2 * n[1], 1)
-    return np.array([0.0, *(np.clip(k - (k + 1) * y * n[k] / max(n[k - 1], 1), 0.1, k - 0.1) for k in (1, 2, 3))])
+    return _cuts(np.array([np.count_nonzero(counts == k) for k in (1, 2, 3, 4)], dtype=float))
+
+
+def _cuts(tally: np.ndarray) -> np.ndarray:
+    """Discounts of the counts 0, 1, 2 and more by the modified formulas, from how many n-grams have the counts 1 to 4."""
+    y = tally[0] / max(tally[0] + 2 * tally[1], 1)
+    return np.array([0.0, *(np.clip(k - (k + 1) * y * tally[k] / max(tally[k - 1], 1), 0.1, k - 0.1) for k in (1, 2, 3))])
 
 
 def smoothed(keys: np.ndarray, counts: np.ndarray) -> TrigramModel:
@@ -127,58 +142,249 @@ def repeated_words(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(total[ends], prepend=0)
 
 
+# --- word n-grams -------------------------------------------------------------------------------------------
+
+LEVEL = "level int, part int, kind int, half int, block long, before binary, after binary, n binary, tally array<long>"
+ASKED, DERIVED, ANSWER, TALLY = range(4)   # kinds of rows
+STATS = 5   # of an n-gram: its count; as a context, the sum of the counts after it and how many of these are 1, 2, and more
+
+
+def _mix(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    x = before * np.uint64(0x9E3779B97F4A7C15) + after
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _row(**columns) -> dict:
+    return dict.fromkeys(("level", "part", "kind", "half", "block", "before", "after", "n", "tally")) | columns
+
+
+def _packed(numbers: np.ndarray | None) -> bytes | None:
+    """Compressed 64-bit numbers, so that Spark holds and moves little; most counts are small."""
+    return None if numbers is None else len(numbers).to_bytes(8) + pa.compress(np.ascontiguousarray(numbers).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    size = 8 * int.from_bytes(packed[:8])
+    return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b"", dtype=np.uint64)
+
+
+def _table(rows: list[dict]) -> pa.Table:
+    schema = pa.schema([*((c, pa.int32()) for c in ("level", "part", "kind", "half")), ("block", pa.int64()),
+                        *((c, pa.binary()) for c in ("before", "after", "n")), ("tally", pa.list_(pa.int64()))])
+    rows = [row | {c: _packed(row[c]) for c in ("before", "after", "n")} for row in rows]
+    return pa.table([pa.array([row[f.name] for row in rows], f.type) for f in schema], schema=schema)
+
+
+def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that has keys, and where these are, in order."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    return ((k, places) for k, places in enumerate(np.split(order, ends[:-1])) if len(places))
+
+
+class Grams(NamedTuple):
+    """The distinct n-grams of one order in a block of texts; ``place`` is the one that ends at each position."""
+    keys: np.ndarray
+    before: np.ndarray    # key of the n-gram without its last word
+    after: np.ndarray     # and without its first
+    counts: np.ndarray
+    place: np.ndarray     # -1 where the text has too few words before
+
+
+def block_grams(words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> tuple[list[Grams], np.ndarray]:
+    """N-grams of order 1 to ORDER, and the positions of the words; each text begins with ORDER - 1 start tokens."""
+    hashes = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), dtype=np.uint64)
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    at = np.arange(len(ids)) + (ORDER - 1) * (text + 1)
+    last = np.zeros(len(ids) + (ORDER - 1) * len(ends), dtype=np.uint64)
+    last[at] = hashes[ids]
+    starts = np.concatenate([[0], ends[:-1]]) + (ORDER - 1) * np.arange(len(ends))
+    levels, whole = [], np.ones(len(last), dtype=bool)
+    before, after = np.zeros_like(last), last
+    for order in range(1, ORDER + 1):
+        if order > 1:
+            before, after = np.concatenate([last[:1], last[:-1]]), last
+            last = _mix(before, after)
+            whole[starts + order - 2] = False
+        where = np.flatnonzero(whole)
+        keys, first, place, counts = np.unique(last[where], return_index=True, return_inverse=True, return_counts=True)
+        full = np.full(len(last), -1)
+        full[where] = place
+        levels.append(Grams(keys, before[where][first], after[where][first], counts, full))
+    return levels, at
+
+
+def numbered(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words, the numbers of all words in a row, and where each text ends."""
+    numbers: defaultdict = defaultdict()
+    numbers.default_factory = numbers.__len__
+    ids = [np.fromiter(map(numbers.__getitem__, (t or "").encode().split()), dtype=np.int64) for t in texts]
+    return list(numbers), np.concatenate(ids), np.cumsum([len(x) for x in ids])
+
+
+def _stats(place: np.ndarray, columns: list[np.ndarray], size: int) -> np.ndarray:
+    return np.stack([np.bincount(place, weights=c, minlength=size) for c in columns], axis=1).astype(np.int64)
+
+
+def _longs(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype=np.uint64), *(_unpacked(x) for x in column.to_pylist() if x is not None)])
+
+
+def _tabulated(order: int, parts: int):
+    """Counts the n-grams of one part, answers the blocks that have them, and derives what the next lower order needs.
+
+    A text is judged by the texts of the other half, so its own words do not make it look likely.
+    """
+    def tabulate(rows: pa.Table) -> pa.Table:
+        made, tables = [], []
+        for half in (0, 1):
+            own = rows.filter(pc.equal(rows["half"], half))
+            asked, derived = (own.filter(pc.equal(own["kind"], k)) for k in (ASKED, DERIVED))
+            before, after = _longs(asked["before"]), _longs(asked["after"])
+            keys, first, place = np.unique(_mix(before, after) if order > 1 else after, return_index=True, return_inverse=True)
+            if order == ORDER:
+                stats = np.zeros((len(keys), STATS), dtype=np.int64)
+                stats[:, 0] = np.bincount(place, weights=_longs(asked["n"]), minlength=len(keys))
+            else:
+                found = _longs(derived["n"]).view(np.int64).reshape(-1, STATS)
+                stats = _stats(np.searchsorted(keys, _longs(derived["after"])), list(found.T), len(keys))
+            tables.append((keys, stats))
+            n, seen = stats[:, 0], stats[:, 0] > 0
+            made.append(_row(level=order, kind=TALLY, half=half, tally=[*(np.count_nonzero(n == k) for k in (1, 2, 3, 4)), np.count_nonzero(n > 2), n.sum()]))
+            if order > 1 and seen.any():
+                n, one = n[seen], np.ones(seen.sum(), dtype=np.int64)
+                lower, place = np.unique(np.concatenate([after[first][seen], before[first][seen]]), return_inverse=True)
+                none = np.zeros_like(one)
+                columns = [np.concatenate(c) for c in ((one, none), (none, n), (none, n == 1), (none, n == 2), (none, n > 2))]
+                stats = _stats(place, columns, len(lower))
+                made += [_row(level=order - 1, part=k, kind=DERIVED, half=half, after=lower[at], n=stats[at].reshape(-1))
+                         for k, at in _by_part(lower, parts)]
+        asked = rows.filter(pc.equal(rows["kind"], ASKED))
+        for half, block, part, before, after in zip(*(asked[c] for c in ("half", "block", "part", "before", "after"))):
+            keys, stats = tables[1 - half.as_py()]
+            before, after = _unpacked(before.as_py()), _unpacked(after.as_py())
+            wanted, answer = _mix(before, after) if order > 1 else after, np.zeros((len(after), STATS), dtype=np.int64)
+            if len(keys):
+                place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                answer = np.where((keys[place] == wanted)[:, None], stats[place], 0)
+            made.append(_row(level=order, part=part.as_py(), kind=ANSWER, block=block.as_py(), n=answer.reshape(-1)))
+        return _table(made)
+
+    return tabulate
+
+
+def word_log_probability(levels: list[Grams], at: np.ndarray, stats: list[np.ndarray], tallies: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    """Log-probability of each word by each order, from its frequency alone to its place after ORDER - 1 words.
+
+    ``spelled`` is that of its letters, which stands in for words that were never seen.
+    """
+    chance, by_order = np.exp(spelled), []
+    for order, (grams, found) in enumerate(zip(levels, stats)):
+        tally = tallies[order]
+        cuts, n = _cuts(tally), found[grams.place[at], 0]
+        if order:
+            context = stats[order - 1][levels[order - 1].place[at - 1]]
+            total, ones, twos, more = context[:, 1:].T
+        else:
+            total, ones, twos, more = (np.full(len(at), tally[k]) for k in (5, 0, 1, 4))
+        left = np.where(total > 0, (cuts[1] * ones + cuts[2] * twos + cuts[3] * more) / np.maximum(total, 1), 1)
+        chance = (n - cuts[np.minimum(n, 3)]) / np.maximum(total, 1) + left * chance
+        by_order.append(np.log(np.maximum(chance, 1e-300)))
+    return np.stack(by_order)
+
+
 MEASURES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, log_probability double")
+            "n_repeat_words long, alone double, log_probability double")
 
 
 def measured(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """Counts of each text, and the mean log-probability of its words' bytes (null without words)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            numbers: defaultdict = defaultdict()
-            numbers.default_factory = numbers.__len__
-            ids, rows = [], []
-            for text in batch["text"].to_pylist():
-                text = text or ""
-                raw = text.encode()
-                words = raw.split()
-                lines = [line for line in raw.split(b"\n") if line.strip()]
-                ids.append(np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words)))
-                rows.append((len(words), len(text) - sum(map(text.count, BLANKS)), len(raw) - len(raw.translate(None, SYMBOLS)),
-                             len(lines) - len(set(lines))))
-            n_words, word_chars, n_symbols, n_dup_lines = map(np.array, zip(*rows))
-            ends, flat = np.cumsum(n_words), np.concatenate(ids)
-            mean = np.full(len(rows), np.nan)
-            if len(flat):
-                grams, sizes = word_grams(list(numbers))
-                starts = np.cumsum(sizes) - sizes
-                by_word = np.add.reduceat(shared.value.log_probability(grams), starts)
-                sums, bytes_ = (np.diff(np.concatenate([[0], np.cumsum(x[flat])])[ends], prepend=0) for x in (by_word, sizes))
-                mean = np.where(n_words > 0, sums / np.maximum(bytes_, 1), np.nan)
-            yield pa.record_batch([batch["doc_id"], batch["lang"], *map(pa.array, (n_words, word_chars, n_symbols, n_dup_lines)),
-                                   pa.array(repeated_words(flat, ends)), pa.array(mean, from_pandas=True)],
-                                  names=[c.split()[0] for c in MEASURES.split(", ")])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(measure, MEASURES)
+    """Counts of each text, and the mean log-probability of its words, alone and after others (null without words)."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    half = F.pmod(F.xxhash64("text"), F.lit(2))  # equal texts are in one half, so none is judged by its copies
+    block = 2 * F.pmod(F.xxhash64("doc_id", "text", F.lit(1)), F.lit(parts)) + half
+    texts = docs.select("doc_id", "lang", "text", block.alias("home"))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        words, ids, ends = numbered(rows["text"].to_pylist())
+        home = rows["home"][0].as_py()
+        return _table([_row(level=order, part=k, kind=ASKED, half=home % 2, block=home, before=g.before[to],
+                            after=g.after[to], n=g.counts[to] if order == ORDER else None)
+                       for order, g in enumerate(block_grams(words, ids, ends)[0], 1) for k, to in _by_part(g.keys, parts)] if len(ids) else [])
+
+    asked = stored(texts.groupBy("home").applyInArrow(ask, LEVEL))
+    answers, derived = [], None
+    for order in range(ORDER, 0, -1):
+        rows = asked.where(F.col("level") == order)
+        rows = rows if derived is None else rows.unionByName(derived)
+        made = stored(rows.groupBy("part").applyInArrow(_tabulated(order, parts), LEVEL))
+        derived = made.where(F.col("kind") == DERIVED)
+        answers.append(made.where(F.col("kind").isin(ANSWER, TALLY)))
+    answers = reduce(DataFrame.unionByName, answers)
+    tallies = np.zeros((2, ORDER, 6))
+    sums = [F.sum(F.col("tally")[k]) for k in range(6)]
+    for half_, level, *n in answers.where(F.col("kind") == TALLY).groupBy("half", "level").agg(*sums).collect():
+        tallies[half_, level - 1] = n
+    shared = docs.sparkSession.sparkContext.broadcast((model, tallies))
+
+    def measure(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        letters, tallies = shared.value
+        texts = rows["text"].to_pylist()
+        counts = []
+        for text in texts:
+            text = text or ""
+            raw = text.encode()
+            lines = [line for line in raw.split(b"\n") if line.strip()]
+            counts.append((len(text) - sum(map(text.count, BLANKS)), len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines))))
+        words, ids, ends = numbered(texts)
+        n_words, means = np.diff(ends, prepend=0), np.full((2, len(texts)), np.nan)
+        if len(ids):
+            levels, at = block_grams(words, ids, ends)
+            stats = [np.zeros((len(g.keys), STATS), dtype=np.int64) for g in levels]
+            where = [dict(_by_part(g.keys, parts)) for g in levels]
+            for level, part, n in zip(answers["level"].to_pylist(), answers["part"].to_pylist(), answers["n"].to_pylist()):
+                stats[level - 1][where[level - 1][part]] = _unpacked(n).view(np.int64).reshape(-1, STATS)
+            grams, sizes = word_grams(words)
+            spelled = np.add.reduceat(letters.log_probability(grams), np.cumsum(sizes) - sizes)[ids]
+            chance = word_log_probability(levels, at, stats, tallies[1 - rows["home"][0].as_py() % 2], spelled)
+            for mean, by_word in zip(means, (chance[0], chance[-1])):
+                sums = np.diff(np.concatenate([[0], np.cumsum(by_word)])[ends], prepend=0)
+                mean[n_words > 0] = (sums / np.maximum(n_words, 1))[n_words > 0]
+        columns = [rows["doc_id"], rows["lang"], pa.array(n_words), *map(pa.array, zip(*counts)), pa.array(repeated_words(ids, ends)),
+                   *(pa.array(mean, from_pandas=True) for mean in means)]
+        return pa.table(columns, names=[c.split()[0] for c in MEASURES.split(", ")])
+
+    answers = answers.where(F.col("kind") == ANSWER).select("block", "level", "part", "n")
+    return texts.groupBy("home").cogroup(answers.groupBy("block")).applyInArrow(measure, MEASURES)
 
 
 def judged(docs: DataFrame) -> DataFrame:
-    """Each document's counts, perplexity, its language's band, and whether it passes."""
+    """Each document's counts and perplexities, its bounds, and whether it passes.
+
+    ``most_perplexity`` bounds ``perplexity``; ``least_perplexity`` bounds ``frequency_perplexity``, which goes by single words.
+    """
     rows = stored(measured(docs, fit(docs)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    quartile = F.percentile_approx("log_probability", F.array(F.lit(0.25), F.lit(0.75)))
-    width = F.greatest(BAND * (F.col("q")[1] - F.col("q")[0]), F.lit(MARGIN))
-    bands = (rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang")).agg(quartile.alias("q"))
-             .select("of_lang", (F.col("q")[0] - width).alias("low"), (F.col("q")[1] + width).alias("high")))
-    spare = F.lit(FOREIGN) / F.greatest("word_chars", F.lit(1))
-    inside = F.coalesce(F.col("log_probability").between(F.col("low") - spare, F.col("high")), F.lit(True))
+    def quartiles(column: str) -> Column:
+        return F.percentile_approx(column, F.array(F.lit(0.25), F.lit(0.75)))
+
+    def width(q: str, times: float) -> Column:
+        return F.greatest(times * (F.col(q)[1] - F.col(q)[0]), F.lit(MARGIN))
+
+    bands = (rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang"))
+             .agg(quartiles("log_probability").alias("q"), quartiles("alone").alias("q_alone"))
+             .select("of_lang", (F.col("q")[0] - width("q", SURPRISING)).alias("low"), (F.col("q_alone")[1] + width("q_alone", COMMON)).alias("high")))
+    words = F.greatest("n_words", F.lit(1))
+    low, high = F.col("low") - FOREIGN / words, F.col("high") + CHANCE / F.sqrt(words)
+    inside = F.coalesce((F.col("log_probability") >= low) & (F.col("alone") <= high), F.lit(True))
     return (rows.join(bands, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & inside).alias("kept"), F.exp(-F.col("log_probability")).alias("perplexity"),
-                    F.exp(-F.col("high")).alias("least_perplexity"), F.exp(-F.col("low")).alias("most_perplexity")))
+                    F.exp(-high).alias("least_perplexity"), F.exp(-low).alias("most_perplexity"),
+                    F.exp(-F.col("alone")).alias("frequency_perplexity")))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
