@@ -1,6 +1,5 @@
 """Landed-file jobs: roll raw extracts (payments, grants, labour series, broadband, vaccination feeds,
-programme reports, weekly deaths, environmental block groups, report-table cells, county workforce)
-up to the grain the analytics use, plus the small extract shapes (derived percentages, facility
+programme reports, weekly deaths, environmental block groups, report-table cells) up to the grain the analytics use, plus the small extract shapes (derived percentages, facility
 extracts with service flags, grain split by code length, additive columns). Each job takes the
 landed rows as a DataFrame."""
 
@@ -221,39 +220,6 @@ def tidy_two_level_table(cells: DataFrame, level1_row: int, level2_row: int, fir
                     strict_number(F.col("value")).alias(value)))
 
 
-def county_atlas(counties: DataFrame) -> DataFrame:
-    """County workforce atlas: supply per 100k and outcome rate, each against the county's state.
-
-    Input: state, county, physicians (patient care), population, outcome_rate. State reference values
-    are population totals (supply) and population-weighted means (outcome) over the state's counties.
-    Quadrants by value: low/high supply x better/worse outcome than the state.
-    """
-    c = counties.select(upper_trim("state").alias("state"), F.trim("county").alias("county"), "physicians",
-                        "population", "outcome_rate")
-    st = c.groupBy("state").agg(
-        per_100k(F.sum("physicians"), F.sum("population")).alias("st_supply_per_100k"),
-        weighted_mean("outcome_rate", "population").alias("st_outcome_rate"))
-    out = c.join(st, "state", "left").withColumn("supply_per_100k", per_100k("physicians", "population"))
-    low = F.col("supply_per_100k") < F.col("st_supply_per_100k")
-    worse = F.col("outcome_rate") > F.col("st_outcome_rate")
-    quadrant = (F.when(F.col("supply_per_100k").isNull() | F.col("outcome_rate").isNull(), F.lit(None).cast("string"))
-                .when(low & worse, "low supply, worse outcome").when(low, "low supply, better outcome")
-                .when(worse, "high supply, worse outcome").otherwise("high supply, better outcome"))
-    return out.select("state", "county", half_even("supply_per_100k", 1).alias("supply_per_100k"),
-                      half_even("st_supply_per_100k", 1).alias("st_supply_per_100k"),
-                      (F.col("supply_per_100k") / F.col("st_supply_per_100k")).alias("supply_vs_state"),
-                      "outcome_rate", half_even("st_outcome_rate", 2).alias("st_outcome_rate"),
-                      (F.col("outcome_rate") - F.col("st_outcome_rate")).alias("outcome_gap"),
-                      low.alias("low_supply"), quadrant.alias("quadrant"))
-
-
-def atlas_priority(atlas: DataFrame) -> DataFrame:
-    """Rank counties for workforce action within each state: low-supply counties first, then by outcome gap."""
-    w = Window.partitionBy("state").orderBy(F.col("low_supply").desc_nulls_last(), F.col("outcome_gap").desc_nulls_last(),
-                                            F.col("county"))
-    return atlas.withColumn("priority", F.row_number().over(w).cast("int"))
-
-
 def derived_percentages(df: DataFrame, keys: Sequence[str], spec: Mapping[str, tuple[Sequence[str], Sequence[str]]],
                         digits: int = 2) -> DataFrame:
     """Percentages derived from summed subcomponent columns, per ``keys``.

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import union_all
 from .tables import read_table
 
 # Logical column -> accepted physical spellings, first present wins (case-exact).
@@ -79,20 +80,25 @@ def scan_observations(spark: SparkSession, tables_dir: str, key: str, filters: M
     return scan(rows, {k: v for k, v in filters.items() if k in carried})
 
 
-def load_dataset(spark: SparkSession, catalog: DataFrame, warehouse: str, key: str,
-                 filters: Mapping[str, object] | None = None, csv_fallback: str | None = None) -> DataFrame:
-    """Registry-resolved scan of a dataset stored as its own Parquet table under ``warehouse``.
+# Where a registered storage location keeps its datasets; every other location falls back to the landed copy.
+SOURCES = {"r2": "published", "postgres": "observations"}
+FALLBACK = "fallback"
 
-    The path is the registered ``parquet_path`` (relative to the warehouse) or ``<key>.parquet``;
-    when it cannot be read and a CSV location is given, the CSV is read with every column as text.
+
+def storage_source(location: Column) -> Column:
+    """The source that a storage location stands for (compared exactly)."""
+    source = F.lit(FALLBACK)
+    for name, value in SOURCES.items():
+        source = F.when(location == name, value).otherwise(source)
+    return source
+
+
+def load_datasets(catalog: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the datasets in ``catalog``, each read from the source that the registry names for it.
+
+    ``sources`` maps published, observations and fallback to frames keyed by dataset_key. Pass one catalog row to load
+    one dataset. A dataset without rows in its source is simply absent. ``source`` says where a row came from.
     """
-    row = lookup(catalog, key)
-    rel = row.get("parquet_path") or f"{key}.parquet"
-    path = rel if "://" in rel or rel.startswith("/") else f"{warehouse.rstrip('/')}/{rel}"
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        if not csv_fallback:
-            raise
-        df = spark.read.option("header", True).option("inferSchema", False).csv(csv_fallback)
-    return scan(df, filters)
+    wanted = catalog.select("dataset_key", storage_source(F.col("storage_location")).alias("source"))
+    return union_all([rows.join(wanted.where(F.col("source") == name), "dataset_key", "left_semi").withColumn("source", F.lit(name))
+                      for name, rows in sources.items()])

@@ -63,6 +63,17 @@ SCHEMAS = {
         "han_number string, issue_date timestamp_ntz, message_type string, title string, summary string, "
         "pathogen_mentions string, geographic_mentions string, source_url string"
     ),
+    "funding": (
+        "record_id bigint, feed string, year int, state string, amount_usd double, recipient_id string, "
+        "manufacturer_id string, nature string, payment_date string, institute_code string, institute_abbrev string"
+    ),
+    "counties": (
+        "county_fips string, state string, county_name string, population bigint, "
+        "outcomes array<struct<condition: string, county_rate: double, state_rate: double>>, "
+        "physicians array<struct<specialty: string, activity_category: string, hours_bucket: string, estimated_count: bigint>>"
+    ),
+    "report_cells": "report_id string, sheet string, row_no int, col_no int, value string, year int, state string",
+    "facility_extract": "record_id bigint, name string, city string, state string, phone string, service_text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
