@@ -14,6 +14,7 @@ from ..functions.codes import BAND_ORDER, severity, severity_band
 from ..functions.numeric import exact_mean_sql, half_even, stable_mean, strict_number
 from ..functions.text import clean_text, repair_ccn, upper_trim, zero_pad
 from ..operators.aggregates import category_shares
+from ..operators.medians import group_medians
 from ..operators.periods import data_max
 from ..operators.ranking import ordinal_position
 from ..sources.tables import read_table
@@ -50,22 +51,30 @@ def facility_states(facilities: DataFrame) -> DataFrame:
     return facilities.select(repair_ccn("ccn").alias("ccn"), upper_trim("state").alias("state"))
 
 
+def with_medians(rows: DataFrame, measure: str, value: str) -> DataFrame:
+    """Adds the median of ``value`` over the row's state and over the nation, for each ``measure``.
+
+    The state median of rows without a state is taken over those rows.
+    """
+    levels = F.explode(F.array(F.struct(F.lit(True).alias("national"), F.lit(None).cast("string").alias("area")),
+                               F.struct(F.lit(False).alias("national"), F.col("state").alias("area"))))
+    medians = group_medians(rows.select(measure, value, levels.alias("level")).select(measure, value, "level.*"), [measure, "national", "area"], value, "median")
+    # One row for each measure and state, and one for each measure.
+    nation = medians.where("national").select(F.col(measure).alias("nation_measure"), F.col("median").alias("national_median"))
+    states = medians.where("not national").select(F.col(measure).alias("state_measure"), "area", F.col("median").alias("state_median"))
+    return (rows.join(F.broadcast(nation), F.col(measure) == F.col("nation_measure"), "left")
+            .join(F.broadcast(states), (F.col(measure) == F.col("state_measure")) & F.col("state").eqNullSafe(F.col("area")), "left"))
+
+
 def band_shares_vs_median(facilities: DataFrame, deficiencies: DataFrame) -> DataFrame:
     """Share of each facility's recent banded citations per band, against state and national medians."""
     cites = recent_citations(deficiencies).where(F.col("band").isNotNull())
     shares = category_shares(cites, ["ccn"], "band", BAND_ORDER)
     states = facility_states(facilities)
     per_fac = shares.join(states, "ccn", "left")
-    # Medians are aggregated per group and joined back (bounded: states x 3 bands, and 3 bands).
-    state_med = per_fac.groupBy("state", "band").agg(F.median("share").alias("state_median"))
-    nat_med = per_fac.groupBy("band").agg(F.median("share").alias("national_median"))
-    out = (per_fac
-           .join(F.broadcast(state_med), (per_fac.state.eqNullSafe(state_med.state)) & (per_fac.band == state_med.band), "left")
-           .drop(state_med.state).drop(state_med.band)
-           .join(F.broadcast(nat_med), "band", "left"))
+    out = with_medians(per_fac, "band", "share")
     return out.select("ccn", "state", "band", F.col("share").cast("double").alias("share"),
-                      F.col("state_median").cast("double").alias("state_median"),
-                      F.col("national_median").cast("double").alias("national_median"))
+                      "state_median", "national_median")
 
 
 def acct_band_shares_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,16 +176,10 @@ def quality_vs_median(snf_measures: DataFrame, facilities: DataFrame) -> DataFra
             .where(F.col("value").isNotNull())
             .join(F.broadcast(directions), "measure_code"))
     vals = vals.join(facility_states(facilities), "ccn", "left")
-    state_med = vals.groupBy("measure_code", "state").agg(F.median("value").alias("state_median"))
-    nat_med = vals.groupBy("measure_code").agg(F.median("value").alias("national_median"))
-    out = (vals.join(F.broadcast(nat_med), "measure_code", "left")
-           .join(F.broadcast(state_med),
-                 (vals.measure_code == state_med.measure_code) & vals.state.eqNullSafe(state_med.state), "left")
-           .drop(state_med.measure_code).drop(state_med.state))
+    out = with_medians(vals, "measure_code", "value")
     better = F.when(F.col("lower_is_better"), F.col("value") < F.col("national_median")).otherwise(
         F.col("value") > F.col("national_median"))
-    return out.select("ccn", "measure_code", "state", "value", F.col("state_median").cast("double").alias("state_median"),
-                      F.col("national_median").cast("double").alias("national_median"), better.alias("better"))
+    return out.select("ccn", "measure_code", "state", "value", "state_median", "national_median", better.alias("better"))
 
 
 def acct_quality_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
