@@ -15,20 +15,17 @@ def test_derived_percentages(spark):
     assert out["C"].uninsured_pct is None
 
 
-def test_facilities_flagged_dedupes_on_normalised_keys(spark):
+def test_facilities_flagged(spark):
     # Made-up facility extract rows (names, phones and services are invented).
     rows = [
-        (3, "Alpha Clinic ", "Austin", "TX", "555-0100", "Detox; Outpatient"),
-        (1, "ALPHA CLINIC", "austin", "tx", "555-0100", "outpatient"),
-        (2, "Beta House", "Reno", "NV", "555-0101", None),
-        (4, "Beta House", "Reno", "NV", "555-0199", "Residential"),
+        (3, "Alpha Clinic", "Austin", "TX", "555-0100", "Mental health; CO-OCCURRING care"), (1, "Alpha Clinic", "Austin", "TX", "555-0100", "Substance Use treatment"),
+        (2, "Beta House", "Reno", "NV", None, None), (4, "Beta House", "Reno", "NV", None, "Mental health"), (5, "beta house", "Reno", "NV", None, "MENTAL HEALTH"),
+        (6, "Alpha Clinic ", "Austin", "TX", "555-0100", "Residential"),
     ]
-    df = spark.createDataFrame(rows, "id int, name string, city string, state string, phone string, services string")
-    out = sorted(etl.facilities_flagged(df, ["name", "city", "state", "phone"], "services",
-                                        {"detox": "detox", "outpatient": "outpatient"}, order=["id"]).collect(),
-                 key=lambda r: r.id)
-    assert [(r.id, r.copies, r.detox, r.outpatient) for r in out] == [
-        (1, 2, False, True), (2, 1, False, False), (4, 1, False, False)]
+    df = spark.createDataFrame(rows, "record_id long, name string, city string, state string, phone string, service_text string")
+    assert sorted(tuple(r) for r in etl.facilities_flagged(df).collect()) == [
+        (1, "Alpha Clinic", "Austin", "TX", "555-0100", True, False, False, 2), (2, "Beta House", "Reno", "NV", None, False, False, False, 2),
+        (5, "beta house", "Reno", "NV", None, False, True, False, 1), (6, "Alpha Clinic ", "Austin", "TX", "555-0100", False, False, False, 1)]
 
 
 def test_split_by_code_length(spark):
@@ -55,37 +52,6 @@ def test_metric_slice(spark):
     assert metric_slice(wide, "absent").count() == 0
 
 
-def test_two_level_header_table(spark):
-    from vitalframe.plans.etl import tidy_two_level_table
-    # Made-up sheet: rows 0-2 titles, row 3 merged age bands, row 4 conditions, row 5 blank, data from row 6.
-    sheet = [
-        ["Table", None, None, None, None],
-        [None, None, None, None, None],
-        [None, None, None, None, None],
-        [None, None, "All Ages", None, "65+"],
-        ["State", "FIPS", "Diabetes", "Asthma", "Diabetes"],
-        [None, None, None, None, None],
-        ["Alabama", "01", "27.5", "n/a", "30"],
-        [None, None, "9", "9", "9"],
-        ["Alaska", "02", "20.1", "10", ""],
-    ]
-    cells = spark.createDataFrame([("f", r, c, v) for r, row in enumerate(sheet) for c, v in enumerate(row)],
-                                  "file string, row int, col int, value string")
-    got = sorted(map(tuple, tidy_two_level_table(cells, 3, 4, 6).collect()), key=lambda t: (t[1], t[3], t[4]))
-    want = []
-    level1 = ["All Ages", "All Ages", "65+"]
-    for row in sheet[6:]:
-        if not row[0]:
-            continue
-        for k, col in enumerate(range(2, 5)):
-            raw = row[col]
-            try:
-                num = float(raw)
-            except (TypeError, ValueError):
-                num = None
-            want.append(("f", row[0], row[1], level1[k], sheet[4][col], num))
-    assert got == sorted(want, key=lambda t: (t[1], t[3], t[4]))
-
 
 def test_report_table_with_late_header_and_percent_values(spark):
     cells = [("f", 40, 0, "State"), ("f", 40, 1, "Adults Estimate"), ("f", 40, 2, "Adults Lower"), ("f", 41, 0, "Ohio"),

@@ -7,6 +7,8 @@ are counted but never summed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,6 +183,43 @@ def drug_cost_per_prescription(spark: SparkSession, tables_dir: str) -> DataFram
     return cost_per_prescription(read_table(spark, tables_dir, "drug_utilization"))
 
 
+def compare_by_year(drug: DataFrame, products: Sequence[str] | None = None, n: int = 5) -> DataFrame:
+    """Spending per year of two to five ``products``, with their totals and cost per prescription over all years.
+
+    Without a choice, the ``n`` products with the greatest spending over all years are compared.
+    """
+    if products is not None and not 2 <= len(set(products)) <= 5:
+        raise ValueError("choose two to five different products")
+    rows = state_rows(drug)
+    if products is not None:
+        rows = rows.where(F.col("product").isin(list(products)))
+    years = rows.groupBy("product", "year").agg(exact_sum("total_amount_reimbursed").alias("amount"), exact_sum("number_of_prescriptions").alias("prescriptions"))
+    totals = years.groupBy("product").agg(F.sum("amount").alias("total_usd"), F.sum("prescriptions").alias("total_prescriptions"))
+    if products is None:
+        totals = totals.orderBy(F.desc_nulls_last("total_usd"), "product").limit(n)
+    double = {c: F.col(c).cast("double") for c in ("amount", "total_usd", "total_prescriptions")}
+    paid = F.when(double["total_prescriptions"] != 0, double["total_usd"] / double["total_prescriptions"])
+    # At most five products remain.
+    return years.join(F.broadcast(totals), "product").select(
+        "product", "year", double["amount"].alias("amount_usd"), double["total_usd"].alias("total_usd"),
+        double["total_prescriptions"].alias("total_prescriptions"), paid.alias("usd_per_prescription"))
+
+
+def drug_compare_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare_by_year(read_table(spark, tables_dir, "drug_utilization"))
+
+
+# Reference SQL (DuckDB dialect) for the five products with the greatest spending, by year.
+COMPARE_SQL = """
+WITH r AS (SELECT trim(product_name) AS product, year, total_amount_reimbursed AS a, number_of_prescriptions AS n
+           FROM drug_utilization WHERE upper(trim(state)) <> 'XX'),
+t AS (SELECT product, sum(a) AS total_usd, sum(n) AS total_prescriptions FROM r GROUP BY product ORDER BY total_usd DESC NULLS LAST, product LIMIT 5)
+SELECT product, year, sum(a) AS amount_usd, any_value(total_usd) AS total_usd, any_value(total_prescriptions) AS total_prescriptions,
+       any_value(total_usd / nullif(total_prescriptions, 0)) AS usd_per_prescription
+FROM r JOIN t USING (product) GROUP BY product, year
+"""
+
+
 def program_overlap(drug: DataFrame, n: int = 10) -> DataFrame:
     """Drugs (ndc) paid under both fee-for-service and managed care in the latest year."""
     rows = state_rows(drug)

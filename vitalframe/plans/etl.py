@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import fips_state
@@ -15,6 +15,7 @@ from ..functions.numeric import exact_sum, half_even, null_if, per_100k, safe_ra
 from ..functions.text import upper_trim, zero_pad
 from ..operators.relational import union_all
 from ..operators.reshape import melt
+from ..sources.tables import read_table
 
 
 def payments_by_state(payments: DataFrame) -> DataFrame:
@@ -185,41 +186,6 @@ def tidy_report_tables(cells: DataFrame) -> DataFrame:
                     F.col("lo").alias("lower"), F.col("hi").alias("upper")))
 
 
-def tidy_two_level_table(cells: DataFrame, level1_row: int, level2_row: int, first_data_row: int,
-                         id_columns: Sequence[str] = ("state", "state_fips"), level1: str = "level1",
-                         level2: str = "level2", value: str = "value") -> DataFrame:
-    """A report table with a two-level header, as raw cells (file, row, col, value), -> tidy rows.
-
-    The level-one header row holds merged cells: a blank cell takes the nearest label to its left
-    (forward fill along the row, per file). The first ``len(id_columns)`` columns of each data row are
-    its identifiers (rows without the first identifier are skipped); every other cell of a data row
-    becomes one row (file, ids..., level1, level2, value) with the value parsed as a strict number
-    (null when it does not parse) and the header labels trimmed. Columns whose level-two label is
-    blank are skipped. Label mapping (age bands, condition slugs) is left to the caller's functions.
-    """
-    n_ids = len(id_columns)
-    blank = F.col("value").isNull() | (F.trim("value") == "")
-    # Header rows are a handful of cells per file, so a per-file window over them is bounded.
-    fill = Window.partitionBy("file").orderBy("col").rowsBetween(Window.unboundedPreceding, 0)
-    top = (cells.where((F.col("row") == level1_row) & (F.col("col") >= n_ids))
-           .select("file", "col", F.when(~blank, F.trim("value")).alias("l1"))
-           .withColumn("l1", F.last("l1", ignorenulls=True).over(fill)))
-    second = (cells.where((F.col("row") == level2_row) & (F.col("col") >= n_ids) & ~blank)
-              .select("file", "col", F.trim("value").alias("l2")))
-    header = second.join(top, ["file", "col"], "left")
-    body = cells.where(F.col("row") >= first_data_row)
-    ids = (body.where(F.col("col") < n_ids)
-           .groupBy("file", "row")
-           .pivot("col", list(range(n_ids)))
-           .agg(F.first(F.trim("value")))
-           .select("file", "row", *[F.col(f"`{i}`").alias(name) for i, name in enumerate(id_columns)])
-           .where(F.col(id_columns[0]).isNotNull() & (F.col(id_columns[0]) != "")))
-    values = body.where(F.col("col") >= n_ids).join(header, ["file", "col"])
-    return (values.join(ids, ["file", "row"])
-            .select("file", *id_columns, F.col("l1").alias(level1), F.col("l2").alias(level2),
-                    strict_number(F.col("value")).alias(value)))
-
-
 def derived_percentages(df: DataFrame, keys: Sequence[str], spec: Mapping[str, tuple[Sequence[str], Sequence[str]]],
                         digits: int = 2) -> DataFrame:
     """Percentages derived from summed subcomponent columns, per ``keys``.
@@ -243,26 +209,34 @@ def derived_percentages(df: DataFrame, keys: Sequence[str], spec: Mapping[str, t
                                 for name, (num, den) in spec.items()])
 
 
-def facilities_flagged(df: DataFrame, keys: Sequence[str], services: str,
-                       flags: Mapping[str, str], order: Sequence[str] | None = None) -> DataFrame:
-    """Facility extract: one row per ``keys`` (name, city, state, phone), service text turned into flags.
+# Services of treatment facilities: the flag, and the wording that stands for it.
+SERVICE_FLAGS = {"is_substance_use": "substance use", "is_mental_health": "mental health", "is_co_occurring": "co-occurring"}
+
 
-    Keys are compared trimmed and upper-cased. Among rows sharing a key the smallest row under
-    ``order`` (default: every column) is kept; the choice is an aggregation, so a key repeated
-    millions of times is combined in every task before the shuffle. ``flags`` maps a flag column to a
-    case-insensitive regular expression searched in the ``services`` text (null text gives false).
+def facilities_flagged(extract: DataFrame, flags: Mapping[str, str] = SERVICE_FLAGS) -> DataFrame:
+    """Treatment facilities without repeats, and which services each of them offers.
+
+    Records equal in name, city, state and phone (exactly, null equals null) are one facility. Its first record stays and
+    alone decides the flags: whether the service text holds the wording, in any case.
     """
-    norm = [upper_trim(k).alias(f"__k{i}") for i, k in enumerate(keys)]
-    order = list(order) if order else [c for c in df.columns]
-    payload = [c for c in df.columns]
-    keyed = df.select(*norm, *[F.col(c) for c in payload])
-    best = F.min(F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
-                          *[F.col(c).alias(c) for c in payload])).alias("__best")
-    kept = keyed.groupBy(*[f"__k{i}" for i in range(len(keys))]).agg(best, F.count(F.lit(1)).alias("copies"))
-    text = F.col(f"__best.{services}")
-    return kept.select(*[F.col(f"__best.{c}").alias(c) for c in payload], "copies",
-                       *[F.coalesce(text.rlike("(?i)" + pattern), F.lit(False)).alias(name)
-                         for name, pattern in flags.items()])
+    same = ["name", "city", "state", "phone"]
+    kept = extract.groupBy(*same).agg(F.min(F.struct("record_id", "service_text")).alias("kept"), F.count(F.lit(1)).alias("copies"))
+    services = F.lower(F.coalesce("kept.service_text", F.lit("")))
+    return kept.select("kept.record_id", *same, *(services.contains(wording).alias(flag) for flag, wording in flags.items()), "copies")
+
+
+def facility_extract_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facilities_flagged(read_table(spark, tables_dir, "facility_extract"))
+
+
+# Reference SQL (DuckDB dialect) for the facility extract.
+FACILITY_FLAGS_SQL = """
+SELECT min(record_id) AS record_id, name, city, state, phone,
+       coalesce(contains(lower(arg_min(coalesce(service_text, ''), record_id)), 'substance use'), false) AS is_substance_use,
+       coalesce(contains(lower(arg_min(coalesce(service_text, ''), record_id)), 'mental health'), false) AS is_mental_health,
+       coalesce(contains(lower(arg_min(coalesce(service_text, ''), record_id)), 'co-occurring'), false) AS is_co_occurring, count(*) AS copies
+FROM facility_extract GROUP BY name, city, state, phone
+"""
 
 
 def split_by_code_length(df: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:

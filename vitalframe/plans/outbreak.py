@@ -14,9 +14,11 @@ from ..functions.codes import advisory_rank, advisory_type
 from ..functions.geo import area_state_code, states_values_sql
 from ..functions.numeric import half_even
 from ..functions.text import tag_list, truncate_text, upper_trim
+from ..operators.aggregates import dense_year_grid
 from ..operators.periods import data_max, last_n_values, latest_complete
 from ..operators.ranking import pick_max, top_n
 from ..operators.relational import union_all
+from ..operators.series import series_order
 from ..sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -288,6 +290,38 @@ counting AS (
 st AS (SELECT c.*, a.code AS state_abbr FROM counting c LEFT JOIN areas a ON c.area = a.area)
 """
 
+HISTORY_YEARS = 5
+
+
+def alert_history(advisories: DataFrame, years: int = HISTORY_YEARS) -> DataFrame:
+    """Alert messages per type and year over the last ``years`` years, with zeros, most frequent type first.
+
+    The last year is that of the newest message. Types without a message in these years are left out.
+    """
+    messages = advisories.where(F.col("issue_date").isNotNull()).select(advisory_type("message_type").alias("type"), F.year("issue_date").alias("year"))
+    last = messages.select(F.max("year")).scalar()
+    counts = messages.where(F.col("year") > last - years).groupBy("type", "year").agg(F.count(F.lit(1)).alias("alerts"))
+    spans = counts.select("type").distinct().select("type", (last - years + 1).alias("first"), last.alias("last"))
+    grid = dense_year_grid(spans, "type", "first", "last").join(counts, ["type", "year"], "left").withColumn("alerts", F.coalesce("alerts", F.lit(0)))
+    return series_order(grid, "type", "alerts").select("type", "year", "alerts", F.col("series_total").alias("total"), F.col("series_rank").alias("position"))
+
+
+def ob_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_history(read_table(spark, tables_dir, "advisories"))
+
+
+# Reference SQL (DuckDB dialect) for the alert history.
+ALERT_HISTORY_SQL = """
+WITH m AS (
+  SELECT CASE WHEN trim(message_type) IN ('Health Alert', 'Health Advisory', 'Health Update', 'Info Service') THEN trim(message_type)
+              ELSE 'Unspecified' END AS type, CAST(year(issue_date) AS INTEGER) AS year
+  FROM advisories WHERE issue_date IS NOT NULL),
+w AS (SELECT * FROM m WHERE year > (SELECT max(year) FROM m) - 5),
+t AS (SELECT type, count(*) AS total, row_number() OVER (ORDER BY count(*) DESC, type) AS position FROM w GROUP BY type),
+y AS (SELECT unnest(range((SELECT max(year) FROM m) - 4, (SELECT max(year) FROM m) + 1)) AS year)
+SELECT t.type, y.year, (SELECT count(*) FROM w WHERE w.type = t.type AND w.year = y.year) AS alerts, total, position FROM t, y
+"""
+
 # Reference SQL (DuckDB dialect) for the top diseases at the latest week.
 TOP_DISEASES_SQL = "WITH " + _COUNTING_ROWS_SQL.format(states=states_values_sql()) + r""",
 yw AS (SELECT max(mmwr_year) AS y FROM notifiable_weekly),

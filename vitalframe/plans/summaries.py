@@ -37,6 +37,7 @@ class SummarySpec:
     metrics: tuple = ()                             # observations metric names kept
     states_only: bool = False                       # keep the 50 states + DC (adds state_abbr)
     numbers: tuple = ()                             # text columns parsed with the strict grammar
+    codes: tuple = ()                               # text columns compared trimmed and in upper case
     where: tuple = ()                               # (column, op, value): op in eq, ne, in
     latest: str | None = None                       # keep rows at the greatest value of this column
     last_n: tuple | None = None                     # (column, n): keep the n greatest distinct values
@@ -79,6 +80,8 @@ def run_spec(spark: SparkSession, tables_dir: str, spec: SummarySpec) -> DataFra
         df = df.withColumn("state_abbr", state_code(col)).where(F.col("state_abbr").isNotNull())
     for c in spec.numbers:
         df = df.withColumn(c, strict_number(c))
+    for c in spec.codes:
+        df = df.withColumn(c, upper_trim(c))
     for column, op, value in spec.where:
         df = _where(df, column, op, value)
     if spec.latest:
@@ -117,19 +120,19 @@ CATALOGUE = [
     SummarySpec("uninsured_latest_year", "observations", dataset="insurance_estimates", states_only=True,
                 latest="year", group=("state_abbr", "year"), aggs=(("uninsured_pct", "mean", "value"),),
                 order=("state_abbr",)),
-    SummarySpec("nursing_homes_by_state", "facilities", numbers=("overall_rating",), group=("state",),
+    SummarySpec("nursing_homes_by_state", "facilities", codes=("state",), numbers=("overall_rating",), group=("state",),
                 aggs=(("facilities", "count", "*"), ("mean_rating", "mean", "overall_rating"),
                       ("beds", "sum", "certified_beds")), order=("state",)),
-    SummarySpec("snf_measures_by_state", "snf_measures", numbers=("score",), group=("state",),
+    SummarySpec("snf_measures_by_state", "snf_measures", codes=("state",), numbers=("score",), group=("state",),
                 pivot=("measure_code", ("S_004_01_PPR_PD_RSRR", "S_005_02_DTC_RS_RATE", "S_006_01_MSPB_RATIO"),
                        "mean", "score"), order=("state",), digits=3),
-    SummarySpec("wastewater_last_4_weeks", "wastewater", last_n=("week_end", 4),
+    SummarySpec("wastewater_last_4_weeks", "wastewater", codes=("state_territory",), last_n=("week_end", 4),
                 select=("state_territory", "pathogen_target", "week_end", "wval_pop_weighted_mean"),
                 order=("state_territory", "pathogen_target", "week_end"), digits=3),
-    SummarySpec("prescribers_by_state", "prescribers", group=("state",),
+    SummarySpec("prescribers_by_state", "prescribers", codes=("state",), group=("state",),
                 aggs=(("prescribers", "count", "*"), ("claims", "sum", "tot_clms"), ("drug_cost", "sum", "tot_drug_cst")),
                 order=("state",)),
-    SummarySpec("drug_spending_latest_year", "drug_utilization", where=(("state", "ne", "XX"),), latest="year",
+    SummarySpec("drug_spending_latest_year", "drug_utilization", codes=("state",), where=(("state", "ne", "XX"),), latest="year",
                 group=("state", "year"), aggs=(("amount", "sum", "total_amount_reimbursed"),
                                                ("drugs", "count_distinct", "ndc")), order=("-amount",)),
     SummarySpec("notifiable_latest_year", "notifiable_weekly", latest="mmwr_year",
@@ -139,7 +142,7 @@ CATALOGUE = [
     SummarySpec("recent_alerts", "advisories", where=(("issue_date", "ne", None),),
                 select=("han_number", "issue_date", "message_type", "title"), order=("-issue_date", "han_number"),
                 cap=20),
-    SummarySpec("citations_by_severity", "deficiencies", group=("scope_severity_code",),
+    SummarySpec("citations_by_severity", "deficiencies", codes=("scope_severity_code",), group=("scope_severity_code",),
                 aggs=(("citations", "count", "*"), ("facilities", "count_distinct", "ccn")),
                 order=("scope_severity_code",)),
 ]
