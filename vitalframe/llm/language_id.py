@@ -5,8 +5,8 @@ kernel ridge regression, one language against the rest, is fitted in the space o
 (Nyström approximation). As the kernel is a product of presence vectors, landmarks and weights multiply out to
 one matrix beforehand, and a batch of texts is scored by one matrix product.
 
-The model is fitted on a bounded sample (``per_language`` labelled texts of each language); every text is scored
-whole. Texts that are null or have no letter are ``und`` with score 0, and so is everything if nothing was
+The model is fitted on a bounded sample: ``per_language`` labelled texts of each language, and SAMPLE in all. Every text
+is scored whole. Texts that are null or have no letter are ``und`` with score 0, and so is everything if nothing was
 labelled. An equal score goes to the language that sorts first.
 """
 
@@ -25,6 +25,7 @@ from vitalframe.llm.documents import fold_bucket, id_and_text, read_documents
 LENGTHS = (1, 2, 3)
 FEATURES = 1 << 15    # n-grams are hashed to this many presence bits
 PER_LANGUAGE = 400
+SAMPLE = 12_800
 LANDMARKS = 256
 RIDGE = 1e-2
 BATCH = 128
@@ -48,13 +49,23 @@ def spectrum(text: str) -> np.ndarray:
     return np.concatenate(found)
 
 
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """Presence vectors scaled to length one."""
+    rows = rows.astype(np.float32, copy=False)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
 def presence(texts: list[str | None]) -> np.ndarray:
     """Presence vectors of texts, scaled to length one."""
     rows = np.zeros((len(texts), FEATURES), dtype=np.float32)
     for row, text in zip(rows, texts):
         if text:
             row[spectrum(text)] = 1
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return unit_rows(rows)
+
+
+def unpacked(bits: list[bytes]) -> np.ndarray:
+    return unit_rows(np.unpackbits(np.frombuffer(b"".join(bits), dtype=np.uint8)).reshape(len(bits), FEATURES))
 
 
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, landmarks: int = LANDMARKS) -> KernelModel | None:
@@ -64,7 +75,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, landmarks: int =
     if not counts:
         return None
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, per_language / n))), F.col("lang"))
+    share = F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(per_language, SAMPLE / len(counts)) / n))), F.col("lang"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,13 +91,12 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, landmarks: int =
         return None
     sample = sample.sort_values(["doc_id", "lang"])
     languages = sorted(set(sample["lang"]))
-    rows = np.unpackbits(np.frombuffer(b"".join(sample["bits"]), dtype=np.uint8)).reshape(len(sample), FEATURES)
-    rows = rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1), dtype=np.float32)
+    bits = sample.pop("bits").tolist()  # the vectors are unpacked a few at a time
     place = sample.groupby("lang").cumcount().to_numpy()  # landmarks take the languages in turn
-    marks = rows[np.argsort(place, kind="stable")[:landmarks]]
+    marks = unpacked([bits[k] for k in np.argsort(place, kind="stable")[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    mapped = (rows @ marks.T) @ root
+    mapped = np.concatenate([unpacked(bits[at:at + BATCH]) @ marks.T for at in range(0, len(bits), BATCH)]) @ root
     wanted = np.where(sample["lang"].to_numpy()[:, None] == np.array(languages, dtype=object), 1.0, -1.0)
     weight = 1 / wanted.shape[0] * np.ones(len(wanted))
     for language in languages:  # languages count alike, however many texts the sample has of each

@@ -31,7 +31,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -44,7 +43,6 @@ SIMILAR = 80           # percent of the union that two sets must share
 CENTRES = 128         # members of an open group that the others are compared with in one round
 SKETCH_BITS = 2048     # parities of a set's shingles
 BRIEF_WORDS = 8        # 64-bit words of the folded sketch that pairs of a group are first compared by
-FILTER_BITS = 1 << 27  # size of the filter of candidate ids, whatever their number
 LEVEL_BITS = 127       # the bits of a signature that hold its level
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -149,52 +147,18 @@ def signed(docs: DataFrame) -> DataFrame:
     return _per_document(docs, "sig long, doc_id long, spare int", task).where("doc_id is not null")
 
 
-def place(*columns: str) -> Column:
-    """Where a key of these columns stands in a filter."""
-    return F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
-
-
-def filter_of(keys: DataFrame) -> Broadcast:
-    """A filter of fixed size, whatever the number of keys: bits set at the places of all rows."""
-    bitmaps = (keys.select((place(*keys.columns) + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 8 + 4096, dtype=np.uint8)
-    for row in bitmaps:
-        bits[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(bits)
-
-
-def passing(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
-    """The rows whose ``place`` is set: all that match a key, and a few others."""
-    at = batch["place"].to_numpy()
-    return batch.filter(pa.array((bits[at >> 3] >> (at & 7)) & 1 > 0))
-
-
-def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare most rows that match none of the keys the way to a join with them."""
-    shared = filter_of(keys)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield passing(batch, shared.value)
-
-    placed = rows.withColumn("place", place(*keys.columns))
-    return placed.mapInArrow(run, placed.schema).drop("place")
-
-
 def candidate_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``nodes``, and of a few others."""
-    shared = filter_of(nodes)
-
+    """Shingle sets of the documents whose ids are in ``nodes``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            batch = passing(batch, shared.value)
-            if batch.num_rows:
-                sets = [s.view(np.int64) for s in shingle_sets(batch["text"].to_pylist())]
-                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-                yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["node", "shingles"])
+            sets = [s.view(np.int64) for s in shingle_sets(batch["text"].to_pylist())]
+            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+            yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["node", "shingles"])
 
-    return id_and_text(docs).withColumn("place", place("doc_id")).mapInArrow(run, "node long, shingles array<long>")
+    # Written first, a few ids are known to be few, and no text is shuffled for the join.
+    wanted = stored(nodes.select("node"))
+    texts = id_and_text(docs)
+    return texts.join(wanted, texts["doc_id"] == wanted["node"], "left_semi").mapInArrow(run, "node long, shingles array<long>")
 
 
 def possible(n_a: Column, n_b: Column, differing: Column) -> Column:
@@ -263,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     place_a, place_b = (found.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
     apart = stored(raw.where("a != b").join(place_a, "a", "left").join(place_b, "b", "left")
                       .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("doc_id", "centre"))
-    open_signatures = sifted(groups.select("sig", "doc_id", "centre"), apart).join(apart, ["doc_id", "centre"], "left_semi").select("sig").distinct()
+    open_signatures = groups.join(apart, ["doc_id", "centre"], "left_semi").select("sig").distinct()
     rows = needed(groups.join(open_signatures, "sig")).withColumnRenamed("doc_id", "member")
     briefs = sketches.select(F.col("node").alias("member"), "n_shingles", brief(F.col("sketch")).alias("brief"))
     rows = stored(to_node(rows, "member").distinct().join(briefs, "member"))
