@@ -38,5 +38,15 @@ def test_removal_equals_brute_force(spark):
         assert (bytes(row.kept), row.n_spans) == want[row.doc_id], row.doc_id
 
 
+def test_null_and_repeated_ids(spark):
+    rng = random.Random(5)
+    common, *own = ("".join(rng.choice("abcdef ") for _ in range(size)) for size in (230, 300, 900, 40, 250, 260))
+    rows = [(1, own[0] + common), (1, own[1] + common + own[2]), (None, common + own[3]), (None, own[3]), (2, own[4]), (2, own[4]), (3, own[2]), (None, None)]
+    want = brute_force([(t or "").encode() for _, t in rows])
+    result = rp.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept), r.n_spans) for r in result) == sorted(
+        (str(i), len(t or ""), *found) for (i, t), found in zip(rows, want))
+
+
 def test_empty_table(spark):
     assert rp.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

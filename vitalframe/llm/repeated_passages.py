@@ -12,7 +12,8 @@ within the passage are the suffix's leading token. Neighbouring starts of one an
    one by one, with one run standing for all that are equal.
 
 Tokens are 64-bit hashes, and runs are equal if both their hashes are. Null and empty texts, and texts shorter than
-LENGTH, lose nothing. Overlapping repeats within a text count. Rows of equal doc_id are not supported.
+LENGTH, lose nothing. Overlapping repeats within a text count. Rows of
+equal or null doc_id are documents of their own, repeated rows included.
 """
 
 from __future__ import annotations
@@ -122,8 +123,21 @@ def without(raw: bytes, found: list[dict] | None) -> tuple[bytes, int]:
     return np.frombuffer(raw, np.uint8)[~cut].tobytes(), int(np.count_nonzero(cut & ~np.concatenate([[False], cut[:-1]])))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts under a key of their own: ``doc_id``, or a hash of id and text where ids are null or repeated.
+
+    ``given_id`` is the id as it came. Rows of equal id and text share a key, and also their passages.
+    """
+    rows = id_and_text(docs)
+    repeated = stored(rows.groupBy(F.col("doc_id").alias("repeated")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 and repeated is not null").drop("n"))
+    unclear = F.col("doc_id").isNull() | F.col("repeated").isNotNull()
+    return rows.join(repeated, rows["doc_id"] == repeated["repeated"], "left").select(
+        F.when(unclear, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("doc_id"), "text", F.col("doc_id").alias("given_id"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, the bytes that are kept, and the number of stretches removed; one row per document."""
+    docs = keyed(docs)
     found = (repeated_starts(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "mask_0", "mask_1")).alias("runs"))
              .withColumnRenamed("doc_id", "of"))  # no more runs than the document has starts
 
@@ -134,9 +148,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())],
                                              ["kept", "n_spans"])
 
-    texts = id_and_text(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
+    texts = docs.select("doc_id", "given_id", F.col("text").cast("binary").alias("bytes"))
     return (texts.join(found, texts["doc_id"] == found["of"], "left").withColumn("cut", cut(F.col("bytes"), F.col("runs")))
-            .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), F.col("cut.kept").alias("kept"), F.col("cut.n_spans").alias("n_spans")))
+            .select(F.col("given_id").alias("doc_id"), F.length("bytes").cast("long").alias("n_bytes"), F.col("cut.kept").alias("kept"), F.col("cut.n_spans").alias("n_spans")))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
