@@ -7,7 +7,7 @@ latest inspection in the citation feed (anchored on the data, never on the wall
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import BAND_ORDER, severity, severity_band
@@ -200,6 +200,46 @@ def orphan_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphans(read_table(spark, tables_dir, "deficiencies"), read_table(spark, tables_dir, "facilities"))
 
 
+def repeat_citations(deficiencies: DataFrame) -> DataFrame:
+    """Violations that a facility was cited for on two days or more, and whether it was cited anew after it reported a fix.
+
+    Several citations of one day count once. A correction dated before its own survey is a typing error and ignored.
+    """
+    day, fixed, letter = F.to_date("survey_date"), F.to_date("correction_date"), severity("scope_severity_code")
+    code = F.concat(upper_trim("deficiency_prefix"), zero_pad(F.col("deficiency_tag_number").cast("string"), 4))
+    days = (deficiencies.where(F.col("survey_date").isNotNull())
+            .groupBy(repair_ccn("ccn").alias("ccn"), code.alias("code"), day.alias("day"))
+            .agg(F.max(F.when(severity_band(letter).isNotNull(), letter)).alias("worst"), F.min(F.when(fixed >= day, fixed)).alias("fixed")))
+    # At most one row for each day.
+    gap = F.date_diff("day", F.lag("day").over(Window.partitionBy("ccn", "code").orderBy("day")))
+    return (days.withColumn("gap", gap).groupBy("ccn", "code")
+            .agg(F.count(F.lit(1)).alias("days_cited"), F.min("day").alias("first_cited"), F.max("day").alias("last_cited"),
+                 F.min("gap").alias("shortest_gap_days"), F.max("worst").alias("worst_severity"),
+                 F.coalesce(F.min("fixed") < F.max("day"), F.lit(False)).alias("recited_after_fix"))
+            .where(F.col("days_cited") >= 2))
+
+
+def acct_repeat_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_citations(read_table(spark, tables_dir, "deficiencies"))
+
+
+# Reference SQL (DuckDB dialect) for repeated citations.
+REPEAT_CITATIONS_SQL = """
+WITH d AS (
+  SELECT CASE WHEN length(trim(ccn)) = 5 THEN '0' || trim(ccn) ELSE trim(ccn) END AS ccn,
+         upper(trim(deficiency_prefix)) || lpad(CAST(deficiency_tag_number AS VARCHAR), 4, '0') AS code, CAST(survey_date AS DATE) AS day,
+         CASE WHEN upper(trim(scope_severity_code)) BETWEEN 'A' AND 'L' AND length(trim(scope_severity_code)) = 1 THEN upper(trim(scope_severity_code)) END AS sev,
+         CAST(correction_date AS DATE) AS fixed
+  FROM deficiencies WHERE survey_date IS NOT NULL),
+g AS (SELECT DISTINCT ccn, code, day FROM d),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY ccn, code ORDER BY day) AS gap FROM g),
+t AS (SELECT ccn, code, count(*) AS days_cited, min(day) AS first_cited, max(day) AS last_cited, min(gap) AS shortest_gap_days FROM gaps GROUP BY ccn, code)
+SELECT t.*, (SELECT max(sev) FROM d WHERE d.ccn = t.ccn AND d.code = t.code) AS worst_severity,
+       EXISTS (SELECT 1 FROM d JOIN g USING (ccn, code) WHERE ccn = t.ccn AND code = t.code AND d.fixed >= d.day AND g.day > d.fixed) AS recited_after_fix
+FROM t WHERE days_cited >= 2
+"""
+
+
 def clean_deficiencies(deficiencies: DataFrame) -> DataFrame:
     """Standardised citation feed; exact repeated raw rows collapse into one with a copy count."""
     grouped = deficiencies.groupBy(*deficiencies.columns).agg(F.count(F.lit(1)).alias("copies"))

@@ -16,6 +16,8 @@ from ..functions.numeric import exact_ratio_sql, exact_sum, half_even, safe_rati
 from ..functions.text import upper_trim
 from ..operators.ranking import top_n
 from ..operators.reshape import melt
+from ..operators.running import running_totals
+from ..sources.sinks import publish
 from ..sources.tables import read_table
 
 NATIONAL_TOTAL_STATE = "XX"
@@ -77,6 +79,38 @@ def prescribers_melt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prescribers_long(read_table(spark, tables_dir, "prescribers"))
 
 
+def opioid_vs_peers(prescribers: DataFrame) -> DataFrame:
+    """Each prescriber's opioid rate among all prescribers of the specialty: the peers' median and the own percentile.
+
+    Equal rates share the mean of their positions. Ranks come from the distinct rates, so no task holds a specialty.
+    """
+    specialty = upper_trim("specialty")
+    rows = prescribers.select("npi", specialty.alias("specialty"), F.col("opioid_prscrbr_rate").alias("opioid_rate")).where(
+        (F.col("specialty") != "") & F.col("opioid_rate").isNotNull())
+    rates = rows.groupBy("specialty", "opioid_rate").agg(F.count(F.lit(1)).alias("n"))
+    ranked = publish(running_totals(rates, ["specialty"], "opioid_rate", "n"), "opioid_ranks")
+    low, high = (F.min(F.when(F.col("through") >= middle, F.col("opioid_rate"))) for middle in (F.ceil(F.col("total") / 2), F.floor(F.col("total") / 2) + 1))
+    medians = ranked.groupBy("specialty").agg(((low + high) / 2).alias("peer_median"))
+    position = F.col("through") - (F.col("n") - 1) / 2
+    ranks = ranked.select("specialty", "opioid_rate", F.col("total").alias("peers"), (position / F.col("total") * 100).alias("percentile"))
+    return rows.join(ranks.join(medians, "specialty"), ["specialty", "opioid_rate"]).select(
+        "npi", "specialty", "opioid_rate", "peers", "peer_median", "percentile")
+
+
+def prescriber_opioid_vs_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opioid_vs_peers(read_table(spark, tables_dir, "prescribers"))
+
+
+# Reference SQL (DuckDB dialect) for the opioid rates among peers.
+OPIOID_PEERS_SQL = """
+WITH r AS (SELECT npi, upper(trim(specialty)) AS specialty, opioid_prscrbr_rate AS opioid_rate FROM prescribers
+           WHERE trim(specialty) <> '' AND opioid_prscrbr_rate IS NOT NULL)
+SELECT *, count(*) OVER s AS peers, median(opioid_rate) OVER s AS peer_median,
+       (rank() OVER (PARTITION BY specialty ORDER BY opioid_rate) + (count(*) OVER (PARTITION BY specialty, opioid_rate) - 1) / 2) / count(*) OVER s * 100 AS percentile
+FROM r WINDOW s AS (PARTITION BY specialty)
+"""
+
+
 def state_rows(drug: DataFrame) -> DataFrame:
     """Utilisation rows of real states with ``suppressed`` flag and trimmed ``product``."""
     return (drug.withColumn("state", upper_trim("state"))
