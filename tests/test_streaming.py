@@ -1,12 +1,14 @@
 """Streaming refresh jobs: equal to the batch rule whatever the batch split, and restart-safe."""
 
 import os
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitalframe.operators.ranking import pick_max
 from vitalframe.plans import drugs
-from vitalframe.sources.tables import read_table
+from vitalframe.sources.tables import SCHEMAS, read_table
 from vitalframe.streaming import feeds
 
 
@@ -44,6 +46,35 @@ def test_drug_rollup_restart_matches_batch(spark, sf01, scratch):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_crash_between_writing_and_committing(spark, sf01, scratch, monkeypatch):
+    """A batch is stored, but the job ends before the stream knows; the restarted job replays it."""
+    raw = read_table(spark, sf01, "drug_utilization")
+    landed, root = f"{scratch}/landed", f"{scratch}/job"
+    _land(raw, landed, "drug_utilization", 3)
+    partials, calls = feeds.drug_partials, []
+
+    def failing(rows):
+        calls.append(rows)
+        if len(calls) == 3:  # the empty table and the first batch are written
+            raise RuntimeError("stopped for the test")
+        return partials(rows)
+
+    monkeypatch.setattr(feeds, "drug_partials", failing)
+    with pytest.raises(Exception, match="stopped for the test"):
+        feeds.drug_utilization_stream_rollup(spark, landed, root=root, max_files_per_trigger=1)
+    monkeypatch.setattr(feeds, "drug_partials", partials)
+    commits = os.path.join(urlparse(root).path, "checkpoint", "commits")
+    os.rename(os.path.join(commits, "0"), os.path.join(urlparse(scratch).path, "lost_commit"))
+    got = feeds.drug_utilization_stream_rollup(spark, landed, root=root, max_files_per_trigger=1)
+    want = drugs.state_year_rollup(raw)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_no_file_has_landed(spark, scratch):
+    spark.createDataFrame([], SCHEMAS["deficiencies"]).write.parquet(f"{scratch}/landed/deficiencies.parquet")
+    assert feeds.citations_monthly_stream(spark, f"{scratch}/landed").count() == 0
+
+
 def test_citations_stream_counts(spark, sf01, scratch):
     raw = read_table(spark, sf01, "deficiencies")
     landed = f"{scratch}/landed"

@@ -1,7 +1,6 @@
 """Incremental jobs over landed feeds, run as Structured Streaming queries.
 
-Each job reads a feed's appended files with a fixed schema and merges every micro-batch into a
-stored, versioned target table inside ``foreachBatch``. Batch ``n`` always rebuilds version ``n+1``
-from the newest version below it, so a batch replayed after a crash rewrites the same version
-(no double counting), and the checkpoint makes a restarted query resume where it stopped.
+Each job reads a feed's appended files with a fixed schema, reduces every micro-batch to what the result needs, and
+stores that under the batch's id. Reading combines the batches. A batch that is replayed after a crash overwrites its own
+partition and nothing else, so no input is lost or counted twice.
 """

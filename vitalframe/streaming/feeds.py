@@ -1,4 +1,7 @@
-"""Streaming refresh jobs: notifiable upsert, wastewater latest revision, drug rollup, citation counts."""
+"""Streaming refresh jobs: notifiable upsert, wastewater latest revision, drug rollup, citation counts.
+
+Every job takes an optional ``root``, where its batches and checkpoint live; calling it again with the same one resumes.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import severity_band
+from ..functions.numeric import exact_sum, half_even
 from ..functions.text import upper_trim
 from ..operators.ranking import pick_max
 from ..plans.drugs import DRUG_SUMS, state_rows
-from ..functions.numeric import exact_sum, half_even
-from ..sources.sinks import run_folder
+from ..sources.sinks import publish, run_folder
 from ..sources.tables import read_stream
-from .incremental import IncrementalTable, run_available
+from .incremental import reduced_batches
 
 NOTIFIABLE_KEY = ["area", "mmwr_year", "mmwr_week", "disease"]
 NOTIFIABLE_COLUMNS = NOTIFIABLE_KEY + ["current_week", "current_week_flag", "cum_ytd_current", "cum_ytd_previous",
@@ -21,32 +24,22 @@ NOTIFIABLE_COLUMNS = NOTIFIABLE_KEY + ["current_week", "current_week_flag", "cum
 NOTIFIABLE_ORDER = ["published_at", "cum_ytd_current", "current_week", "current_week_flag", "cum_ytd_previous"]
 
 
-def _paths(spark: SparkSession, name: str, root: str | None) -> tuple[str, str]:
-    base = root or run_folder(spark, name)
-    return f"{base}/target", f"{base}/checkpoint"
-
-
-def _latest_by_key(frames, batch: DataFrame, keys, order, columns) -> DataFrame:
-    rows = batch.select(*columns)
-    if frames is not None:
-        rows = frames["current"].select(*columns).unionByName(rows)
+def latest_by_key(rows: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     best = pick_max(rows, keys, [F.col(c) for c in order], payload=[c for c in columns if c not in keys])
     return best.select(*columns)
 
 
-def notifiable_upsert_merge(frames, batch: DataFrame):
-    rows = batch.withColumn("area", upper_trim("reporting_area"))
-    return {"current": _latest_by_key(frames, rows, NOTIFIABLE_KEY, NOTIFIABLE_ORDER, NOTIFIABLE_COLUMNS)}
+def notifiable_latest(rows: DataFrame) -> DataFrame:
+    return latest_by_key(rows, NOTIFIABLE_KEY, NOTIFIABLE_ORDER, NOTIFIABLE_COLUMNS)
 
 
 def notifiable_stream_upsert(spark: SparkSession, tables_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the current notifiable table by key from the weekly feed read as a stream."""
-    target_root, checkpoint = _paths(spark, "notifiable_stream_upsert", root)
-    target = IncrementalTable(spark, target_root, ["current"])
+    """The current notifiable table by key, kept from the weekly feed read as a stream."""
     stream = read_stream(spark, tables_dir, "notifiable_weekly", max_files_per_trigger)
-    run_available(stream, target, notifiable_upsert_merge, checkpoint)
-    return target.read()["current"]
+    batches = reduced_batches(stream, lambda rows: notifiable_latest(rows.withColumn("area", upper_trim("reporting_area"))),
+                              root or run_folder(spark, "notifiable_stream_upsert"))
+    return publish(notifiable_latest(batches), "notifiable_current")
 
 
 WASTEWATER_KEY = ["state", "week_end", "pathogen_target"]
@@ -54,90 +47,59 @@ WASTEWATER_COLUMNS = WASTEWATER_KEY + ["wval_pop_weighted_mean", "n_sites_report
 WASTEWATER_ORDER = ["date_updated", "n_sites_reporting", "wval_pop_weighted_mean"]
 
 
-def wastewater_latest_merge(frames, batch: DataFrame):
-    rows = (batch.withColumn("state", F.lower(F.trim("state_territory"))).where(F.col("state").isNotNull()))
-    return {"current": _latest_by_key(frames, rows, WASTEWATER_KEY, WASTEWATER_ORDER, WASTEWATER_COLUMNS)}
+def wastewater_latest(rows: DataFrame) -> DataFrame:
+    return latest_by_key(rows, WASTEWATER_KEY, WASTEWATER_ORDER, WASTEWATER_COLUMNS)
 
 
 def wastewater_stream_latest(spark: SparkSession, tables_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest revision of each (state, week, pathogen) wastewater value from the feed read as a stream."""
-    target_root, checkpoint = _paths(spark, "wastewater_stream_latest", root)
-    target = IncrementalTable(spark, target_root, ["current"])
     stream = read_stream(spark, tables_dir, "wastewater", max_files_per_trigger)
-    run_available(stream, target, wastewater_latest_merge, checkpoint)
-    return target.read()["current"]
+    named = stream.where(F.col("state_territory").isNotNull()).withColumn("state", F.lower(F.trim("state_territory")))
+    batches = reduced_batches(named, wastewater_latest, root or run_folder(spark, "wastewater_stream_latest"))
+    return publish(wastewater_latest(batches), "wastewater_current")
 
 
 SUM_COLUMNS = [dst for _, dst in DRUG_SUMS]
 
 
-def drug_rollup_merge(frames, batch: DataFrame):
-    """Mergeable rollup state: per (state, year) counts and raw sums, plus the distinct code set."""
-    rows = state_rows(batch)
-    open_rows = ~F.col("suppressed")
-    partial = rows.groupBy("state", "year").agg(
+def drug_partials(drug: DataFrame) -> DataFrame:
+    """Counts and exact sums for each state, year and drug code; suppressed rows have no code and add to no sum."""
+    counted = ~F.col("suppressed")
+    return state_rows(drug).groupBy("state", "year", F.when(counted, F.col("ndc")).alias("code")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if("suppressed").alias("suppressed_records"),
-        *[exact_sum(F.when(open_rows, F.col(src))).alias(dst) for src, dst in DRUG_SUMS])
-    codes = rows.where(open_rows & F.col("ndc").isNotNull()).select("state", "year", "ndc").distinct()
-    if frames is not None:
-        partial = frames["sums"].unionByName(partial)
-        codes = frames["codes"].unionByName(codes)
-    sums = partial.groupBy("state", "year").agg(
-        F.sum("records").alias("records"), F.sum("suppressed_records").alias("suppressed_records"),
-        *[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    return {"sums": sums, "codes": codes.distinct()}
-
-
-def drug_rollup_view(frames) -> DataFrame:
-    counts = frames["codes"].groupBy("state", "year").agg(F.count(F.lit(1)).alias("distinct_ndc"))
-    out = frames["sums"].join(counts, ["state", "year"], "left")
-    return out.select(
-        "state", F.col("year").cast("int").alias("year"), F.col("records").cast("bigint").alias("records"),
-        F.col("suppressed_records").cast("bigint").alias("suppressed_records"),
-        *[half_even(F.coalesce(F.col(c), F.lit(0)), 2).cast("double").alias(c) for c in SUM_COLUMNS],
-        F.coalesce("distinct_ndc", F.lit(0)).cast("bigint").alias("distinct_ndc"))
+        *[exact_sum(F.when(counted, F.col(src))).alias(dst) for src, dst in DRUG_SUMS])
 
 
 def drug_utilization_stream_rollup(spark: SparkSession, tables_dir: str, root: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """State x year drug rollup maintained incrementally as quarterly files land."""
-    target_root, checkpoint = _paths(spark, "drug_utilization_stream_rollup", root)
-    target = IncrementalTable(spark, target_root, ["sums", "codes"])
     stream = read_stream(spark, tables_dir, "drug_utilization", max_files_per_trigger)
-    run_available(stream, target, drug_rollup_merge, checkpoint)
-    return drug_rollup_view(target.read())
-
-
-def citations_merge(frames, batch: DataFrame):
-    rows = (batch.where(F.col("survey_date").isNotNull())
-            .select(F.trunc(F.to_date("survey_date"), "month").alias("month"),
-                    severity_band("scope_severity_code", default="Unknown").alias("band"),
-                    F.trim("ccn").alias("ccn")))
-    counts = rows.groupBy("month", "band").agg(F.count(F.lit(1)).alias("citations"))
-    ccns = rows.select("month", "band", "ccn").distinct()
-    if frames is not None:
-        counts = frames["counts"].unionByName(counts)
-        ccns = frames["ccns"].unionByName(ccns)
-    return {"counts": counts.groupBy("month", "band").agg(F.sum("citations").alias("citations")),
-            "ccns": ccns.distinct()}
+    batches = reduced_batches(stream, drug_partials, root or run_folder(spark, "drug_utilization_stream_rollup"))
+    sums = ["records", "suppressed_records", *SUM_COLUMNS]
+    codes = batches.groupBy("state", "year", "code").agg(*[F.sum(c).alias(c) for c in sums])
+    years = codes.groupBy("state", "year").agg(*[F.sum(c).alias(c) for c in sums], F.count("code").alias("distinct_ndc"))
+    return publish(years.select(
+        "state", "year", "records", "suppressed_records",
+        *[half_even(F.coalesce(F.col(c), F.lit(0)), 2).cast("double").alias(c) for c in SUM_COLUMNS], "distinct_ndc"), "drug_rollup_current")
 
 
-def citations_view(frames) -> DataFrame:
-    fac = frames["ccns"].groupBy("month", "band").agg(F.count("ccn").alias("facilities"))
-    out = frames["counts"].join(fac, ["month", "band"], "left")
-    return out.select("month", "band", F.col("citations").cast("bigint").alias("citations"),
-                      F.coalesce("facilities", F.lit(0)).cast("bigint").alias("facilities"))
+def citation_partials(deficiencies: DataFrame) -> DataFrame:
+    """Citations of each facility by survey month and severity band."""
+    return (deficiencies.where(F.col("survey_date").isNotNull())
+            .groupBy(F.trunc(F.to_date("survey_date"), "month").alias("month"),
+                     severity_band("scope_severity_code", default="Unknown").alias("band"), F.trim("ccn").alias("ccn"))
+            .agg(F.count(F.lit(1)).alias("citations")))
 
 
 def citations_monthly_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Citations and distinct facilities per survey month and band; late records still count."""
-    target_root, checkpoint = _paths(spark, "citations_monthly_stream", root)
-    target = IncrementalTable(spark, target_root, ["counts", "ccns"])
     stream = read_stream(spark, tables_dir, "deficiencies", max_files_per_trigger)
-    run_available(stream, target, citations_merge, checkpoint)
-    return citations_view(target.read())
+    batches = reduced_batches(stream, citation_partials, root or run_folder(spark, "citations_monthly_stream"))
+    facilities = batches.groupBy("month", "band", "ccn").agg(F.sum("citations").alias("citations"))
+    return publish(facilities.groupBy("month", "band").agg(F.sum("citations").alias("citations"), F.count("ccn").alias("facilities")),
+                   "citations_current")
 
 
 # Reference SQL (DuckDB dialect): the whole-table rule the notifiable stream must converge to.

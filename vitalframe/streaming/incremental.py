@@ -1,47 +1,27 @@
-"""Runner for micro-batch merges into versioned tables."""
+"""Runner for scheduled refreshes: reduced micro-batches in one partitioned table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ..sources.store import VersionedTable
 
-# merge(previous state tables or None, micro-batch) -> new state tables (same names).
-Merge = Callable[[Mapping[str, DataFrame] | None, DataFrame], Mapping[str, DataFrame]]
+def reduced_batches(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """Process every file available now, then stop; return the reduced rows of all batches so far.
 
+    The checkpoint under ``root`` makes the next call resume where this one stopped.
+    """
+    spark, table = stream.sparkSession, f"{root}/batches"
 
-class IncrementalTable:
-    """A set of named state tables that advance together, one version per micro-batch."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (reduce(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table))
 
-    def __init__(self, spark: SparkSession, root: str, names: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.tables = {n: VersionedTable(spark, f"{self.root}/{n}") for n in names}
-
-    def read(self, before: int | None = None) -> dict[str, DataFrame] | None:
-        frames = {n: t.read(before) for n, t in self.tables.items()}
-        if any(f is None for f in frames.values()):
-            return None
-        return frames
-
-    def apply(self, merge: Merge, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = self.read(before=version)
-        merged = merge(previous, batch)
-        for name, df in merged.items():
-            self.tables[name].commit(df, version=version)
-
-
-def run_available(stream: DataFrame, target: IncrementalTable, merge: Merge, checkpoint: str,
-                  query_name: str | None = None) -> None:
-    """Process every file available now in micro-batches, then stop (a scheduled refresh)."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        target.apply(merge, batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
+    nothing = spark.createDataFrame([], stream.schema)
+    store(nothing, -1)  # the table exists even if no file has landed yet
+    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
+    reduced = reduce(nothing)
+    return spark.read.schema(reduced.schema).parquet(table).select(*reduced.columns)
