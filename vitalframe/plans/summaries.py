@@ -8,7 +8,7 @@ The runner turns a spec into one DataFrame plan; the catalogue job renders every
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
