@@ -21,15 +21,46 @@ def test_exchange_separates_two_vocabularies():
     assert len(set(place[::2])) == len(set(place[1::2])) == 1 and place[0] != place[1]
 
 
+def plain_score(tokens: list[str], counts: dict[str, int], kinds: dict[str, int], texts: list[list[str]]) -> float:
+    """The model's formula for one text, from Python's own counts of words, classes and class bigrams."""
+    total, end, unseen = sum(counts.values()), lm.CLASSES, lm.CLASSES + 1
+    sizes, steps = Counter(), Counter()
+    for word, n in counts.items():
+        sizes[kinds[word]] += n
+    for text in texts:
+        path = [end, *(kinds[w] for w in text)]
+        steps.update(zip(path, path[1:]))
+    leaving = Counter()
+    for (k, _), n in steps.items():
+        leaving[k] += n
+    fresh = max(sum(n == 1 for n in counts.values()), 0.5) / (total + 1)
+    score, previous = 0.0, end
+    for word in tokens:
+        k = kinds[word] if word in counts else unseen
+        if k == unseen:
+            score += math.log10(fresh)
+        else:
+            step = (steps[previous, k] + lm.PRIOR * sizes[k] / total) / (leaving[previous] + lm.PRIOR)
+            score += math.log10((1 - fresh) * counts[word] / sizes[k] * step)
+        previous = k
+    return score
+
+
 def test_scores_equal_a_recount(spark, monkeypatch):
     monkeypatch.setattr(lm, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(lm, "FIRST", 3)
+    kept = []
+    monkeypatch.setattr(lm, "summary", lambda classed, summary=lm.summary: kept.append(classed) or summary(classed))
     rows = [(i, f"The cat {w} on the mat", i % 5 != 1, "clash") for i, w in enumerate(["sat", "lay", "sat", "stood", "Sat", "É", "unseen"] * 6)]
     rows += [(100, "", True, None), (101, "rare " * 30_000, False, None), (102, "new\twords\nhere", False, None)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    scored, model = lm.scores(docs)
+    scored, model, steps = lm.scores(docs)
     counts = Counter(w for _, t, train, _ in rows if train for w in [*lm.words_of(t), b"\n"])
     total, distinct = sum(counts.values()), len(counts)
     assert (model.tokens, model.distinct) == (total, distinct)
+    kinds = {r.word.encode(): r.kind for r in kept[0].collect()}
+    assert {r.word.encode(): r.n for r in kept[0].collect()} == counts
+    learned = [[*lm.words_of(t), b"\n"] for _, t, train, _ in rows if train]
     result = {r.doc_id: r for r in scored.collect()}
     assert len(result) == len(rows)
     for doc_id, text, *_ in rows:
@@ -37,9 +68,22 @@ def test_scores_equal_a_recount(spark, monkeypatch):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in tokens)
         got = result[doc_id]
         assert (got.n_tokens, got.n_known) == (len(tokens), sum(counts[w] > 0 for w in tokens))
-        assert got.base_score == pytest.approx(base) and got.score < 0
-    steps = (10 ** model.transitions[:-1, :-1]).sum(axis=1)
-    assert steps == pytest.approx(np.ones(len(steps)))
+        assert got.base_score == pytest.approx(base)
+        assert got.score == pytest.approx(plain_score(tokens, counts, kinds, learned))
+
+
+def test_rarer_words_join_the_class_of_words_used_alike(spark):
+    rng = np.random.default_rng(5)
+    animals, verbs = [f"animal{k}" for k in range(12)], [f"verb{k}" for k in range(12)]
+    texts = [" ".join(w for _ in range(20) for w in ("the", rng.choice(animals[:10]), rng.choice(verbs[:10]))) for _ in range(60)]
+    texts += [f"the {a} {v} the animal1 verb1" for a in animals[10:] for v in verbs[10:]]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = Counter(w for t in texts for w in [*t.split(), "\n"])
+    words = spark.createDataFrame(list(counts.items()), "word string, n long")
+    kinds = {r.word: r.kind for r in lm.word_classes(docs, words, first=21, classes=3).collect()}
+    assert kinds.keys() == counts.keys() and kinds["\n"] == 3
+    assert len({kinds[a] for a in animals}) == len({kinds[v] for v in verbs}) == 1
+    assert len({kinds["the"], kinds[animals[0]], kinds[verbs[0]]}) == 3
 
 
 def test_held_out_text_is_likelier_than_by_counts(spark, sf01):

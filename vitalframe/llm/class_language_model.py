@@ -1,22 +1,22 @@
 """Scoring texts with a class-based bigram model.
 
-The most frequent words are clustered by the exchange algorithm: each word in turn moves to the class that
-raises the likelihood of the class bigrams most, until a sweep moves none. Other words take the class that their
-ending has among the clustered ones. The probability of a word is that of its class after the previous word's
-class, times the word's share of its class.
+Words are clustered by exchange: a word moves to the class that raises the likelihood of the class bigrams most.
+The most frequent words are placed first, in sweeps over all of them until none moves. Every other word of the
+training texts then makes its move against the classes found, by how often it stands next to each of them. The
+probability of a word is that of its class after the previous word's class, times the word's share of its class.
 
-Counts cover all training texts. The table of words grows with the corpus and never leaves Spark: documents are
-coded in blocks of bounded size with a vocabulary of their own, and each block is met only by the counts of its
-own words. What reaches the driver is bounded by the number of clustered words and classes.
+Counts cover all training texts. The table of words, with their counts and classes, grows with the corpus and never
+leaves Spark: documents are coded in blocks of bounded size with a vocabulary of their own, and each block is met only
+by its own words. What reaches the driver is bounded by the number of first words and of classes.
 
 Words are what stands between ASCII white space, with A-Z lower-cased; each text ends with an end token. Unseen
-words share one token, whose probability is the corpus' share of words seen once. Null and empty texts consist
-of the end token; with no training text every token is unseen and all scores are 0.
+words share one token, whose probability is the corpus' share of words seen once (half a word at least). Null and
+empty texts consist of the end token; with no training text every token is unseen and all scores are 0.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.llm.documents import fold_bucket, id_and_text, read_documents, slices, stored
 
-CLUSTERED = 1024     # words that the exchange algorithm places
+FIRST = 1024         # most frequent words, whose classes all others are placed by
 CLASSES = 32
 SWEEPS = 12
 PRIOR = 20.0         # weight of the classes' overall shares in each row of transitions
@@ -127,30 +127,6 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
     return place
 
 
-class WordClasses(dict):
-    """Word -> class. Words that were not clustered are placed by their ending when first met."""
-
-    def __init__(self, placed: dict[bytes, int]):
-        super().__init__(placed)
-        votes: defaultdict = defaultdict(Counter)
-        for word, k in placed.items():
-            for ending in self._endings(word):
-                votes[ending][k] += 1
-        self.endings = {ending: min(v, key=lambda k: (-v[k], k)) for ending, v in votes.items()}
-        self.learned = len(self)
-
-    @staticmethod
-    def _endings(word: bytes) -> list[bytes]:
-        bare = word.rstrip(b".,;:!?*#$%&|") or word
-        return [bare[-3:], bare[-2:], bare[-1:], b""]
-
-    def __missing__(self, word: bytes) -> int:
-        found = next((self.endings[e] for e in self._endings(word) if e in self.endings), 0)
-        if len(self) < self.learned + (1 << 19):
-            self[word] = found
-        return found
-
-
 def _summed(docs: DataFrame, keys_of) -> dict[int, int]:
     """Sum over all texts of how often each key occurs; ``keys_of`` maps a text's words to an array of keys."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,88 +141,193 @@ def _summed(docs: DataFrame, keys_of) -> dict[int, int]:
     return dict(zip(table["key"], table["n"]))
 
 
-class Model(NamedTuple):
-    classes: WordClasses
-    transitions: np.ndarray   # previous class x class, log10; the end token's class is the last but one, unseen the last
-    sizes: np.ndarray         # log10 of the tokens in each class
-    unseen: float             # probability of an unseen word
-    tokens: int
-    distinct: int
+def first_classes(train: DataFrame, top: list[bytes], classes: int) -> tuple[dict[bytes, int], np.ndarray]:
+    """Classes of the words in ``top``, the most frequent ones, and how often each class follows each.
 
-
-def fit(train: DataFrame, words: DataFrame, clustered: int = CLUSTERED, classes: int = CLASSES) -> Model:
-    """``train``: the texts to learn from. ``words``: each word with its count ``n`` in them, the end token too."""
-    seen = words.where("n > 0")
-    total = seen.agg(F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
-    tokens, distinct, once = (int(x or 0) for x in total)
-    top = [r.word.encode() for r in seen.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(clustered).collect()]
+    The last two rows and columns are the end token and all other words.
+    """
     place = {word: k for k, word in enumerate(top)}
-    size = len(top)
+    size = len(top) + 2
 
     def pairs(found: list[bytes]) -> np.ndarray:
-        ids = np.array([place.get(w, -1) for w in found], dtype=np.int64)
-        return (ids[:-1] * size + ids[1:])[(ids[:-1] >= 0) & (ids[1:] >= 0)]
+        ids = np.array([size - 2, *(place.get(w, size - 1) for w in found), size - 2], dtype=np.int64)
+        return ids[:-1] * size + ids[1:]
 
     bigrams = np.zeros(size * size)
-    for key, n in _summed(train, pairs).items():  # at most ``clustered`` squared
+    for key, n in _summed(train, pairs).items():  # at most ``size`` squared
         bigrams[key] = n
-    known = WordClasses(dict(zip(top, map(int, exchange(bigrams.reshape(size, size), classes)))))
+    bigrams = bigrams.reshape(size, size)
+    kinds = exchange(bigrams[:-2, :-2], classes)
+    member = np.eye(classes + 2)[[*kinds, classes, classes + 1]]
+    return dict(zip(top, map(int, kinds))), member.T @ bigrams @ member
 
-    def steps(found: list[bytes]) -> np.ndarray:
-        ids = np.array([classes, *map(known.__getitem__, found), classes], dtype=np.int64)
-        return ids[:-1] * (classes + 2) + ids[1:]
 
-    counts = np.zeros((classes + 2) ** 2)
-    for key, n in _summed(train, steps).items():
-        counts[key] = n
-    counts = counts.reshape(classes + 2, classes + 2)
-    sizes = counts.sum(axis=0)
-    rows = (counts + PRIOR * sizes / max(tokens, 1)) / (counts.sum(axis=1, keepdims=True) + PRIOR)
-    with np.errstate(divide="ignore"):
-        return Model(known, np.log10(rows), np.log10(sizes), min(max(once, 0.5) / (tokens + 1), 0.5), tokens, distinct)
+def neighbours(train: DataFrame, known: dict[bytes, int], classes: int) -> DataFrame:
+    """Rows (word, side, n): how often a word without a class stands after (side < classes + 2) or before each class."""
+    kinds = classes + 2
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, BLOCK_BYTES):
+            numbers: defaultdict = defaultdict()
+            numbers.default_factory = numbers.__len__
+            for word in known:
+                numbers[word]
+            numbers[END.encode()]
+            kind_of = np.array([*known.values(), classes], dtype=np.int64)
+            ids = [numbers[END.encode()]]
+            for text in batch["text"].to_pylist():
+                ids += map(numbers.__getitem__, words_of(text))
+                ids.append(len(known))
+            ids = np.array(ids, dtype=np.int64)
+            kind = np.concatenate([kind_of, np.full(len(numbers) - len(kind_of), classes + 1)])[ids]
+            new = np.flatnonzero(kind == classes + 1)
+            keys, n = np.unique(np.concatenate([ids[new] * 2 * kinds + kind[new - 1], (ids[new] * 2 + 1) * kinds + kind[new + 1]]),
+                                return_counts=True)
+            words = pa.array([w.decode() for w in numbers])
+            yield pa.record_batch({"word": words.take(pa.array(keys // (2 * kinds))), "side": pa.array(keys % (2 * kinds), pa.int32()),
+                                   "n": pa.array(n, pa.int64())})
+
+    return train.select("text").mapInArrow(counted, "word string, side int, n long")
+
+
+def placed(beside: DataFrame, table: np.ndarray) -> DataFrame:
+    """Rows (word, n, kind): a word's count, and the class that makes its neighbours likeliest.
+
+    ``table`` holds how often each class follows each.
+    """
+    kinds = len(table)
+    shares = np.outer(table.sum(axis=1), table.sum(axis=0)) / max(table.sum(), 1) ** 2
+    smooth = table + PRIOR * kinds * shares + 1e-9
+    # A bigram is as likely as the word's class after the previous one, the word's share of its class, and the next class.
+    after = np.log(smooth / smooth.sum(axis=0))
+    before = np.log(smooth / smooth.sum(axis=1, keepdims=True)).T
+    gains = np.concatenate([after, before])[:, :kinds - 2]
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.zeros((batch.num_rows, len(gains)))
+            row = np.repeat(np.arange(batch.num_rows), batch["sides"].value_lengths().to_numpy())
+            sides = batch["sides"].flatten()
+            counts[row, sides.field("side").to_numpy()] = sides.field("n").to_numpy()
+            yield pa.record_batch({"word": batch["word"], "n": pa.array(counts[:, :kinds].sum(axis=1).astype(np.int64)),
+                                   "kind": pa.array((counts @ gains).argmax(axis=1), pa.int32())})
+
+    # A word has few different sides, so its list is short however often it occurs.
+    summed = beside.repartition("word").groupBy("word", "side").agg(F.sum("n").alias("n"))
+    return (summed.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("sides"))
+            .mapInArrow(chosen, "word string, n long, kind int"))
+
+
+def word_classes(train: DataFrame, words: DataFrame, first: int = FIRST, classes: int = CLASSES) -> DataFrame:
+    """Count ``n`` and class ``kind`` of each word in the texts to learn from. The end token has a class of its own, the last.
+
+    ``words``: the words with their counts, the end token included.
+    """
+    words = words.where("n > 0")
+    top = words.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(first).collect()
+    known, table = first_classes(train, [r.word.encode() for r in top], classes)
+    ends = words.where(F.col("word") == END).select("word", "n", F.lit(classes).alias("kind"))
+    given = [(r.word, r.n, known[r.word.encode()]) for r in top]
+    given = train.sparkSession.createDataFrame(given, "word string, n long, kind int")
+    return given.union(ends).union(placed(neighbours(train, known, classes), table))
 
 
 # --- scores -------------------------------------------------------------------------------------------------
 
+class Model(NamedTuple):
+    sizes: np.ndarray         # tokens of each class; the end token's class is the last but one, unseen words' the last
+    unseen: float             # probability of an unseen word
+    tokens: int
+    distinct: int
+
+
+PATHS = "doc_id long, train boolean, n_tokens long, n_known long, base_score double, emission double, path binary"
 SCORES = "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def scores(docs: DataFrame) -> tuple[DataFrame, Model]:
-    """Scores of all ``docs`` (doc_id, text, train) by a model learned from those marked ``train``."""
-    coded = stored(docs.select("doc_id", "text", "train").mapInArrow(_code_blocks, CODED))
-    local = coded.where("word is not null").select("block", "id", "word", "n")
-    words = local.groupBy("word").agg(F.sum("n").alias("n"))
-    model = fit(docs.where("train"), words)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        m, end = shared.value, CLASSES
-        size = vocabulary.num_rows
-        count, kind = np.zeros(size), np.zeros(size, dtype=np.int64)
+def summary(classed: DataFrame, classes: int = CLASSES) -> Model:
+    rows = (classed.groupBy("kind")
+            .agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).collect())
+    sizes = np.zeros(classes + 2)
+    for r in rows:
+        sizes[r.kind] = r.n
+    tokens, once = int(sizes.sum()), sum(r.once for r in rows)
+    return Model(sizes, min(max(once, 0.5) / (tokens + 1), 0.5), tokens, sum(r.words for r in rows))
+
+
+def class_paths(coded: DataFrame, classed: DataFrame, model: Model) -> DataFrame:
+    """Each text's path through the classes, one byte a token, and what its scores owe to single words."""
+    def walked(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         ids = vocabulary["id"].to_numpy()
-        count[ids] = vocabulary["n"].to_numpy()
-        kind[ids] = [end if w == END else m.classes[w.encode()] for w in vocabulary["word"].to_pylist()]
-        kind[count == 0] = end + 1
-        base = np.log10((count + 0.5) / (m.tokens + 0.5 * (m.distinct + 1)))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            emission = np.where(count > 0, np.log10(count) - m.sizes[kind] + np.log10(1 - m.unseen), np.log10(m.unseen))
-        steps = np.where(np.isfinite(m.transitions), m.transitions, 0)
-        steps[-1] = m.sizes - np.log10(max(m.tokens, 1))  # after an unseen word: the classes' overall shares
-        steps[:, -1] = 0
+        count, kind = np.zeros(len(ids)), np.zeros(len(ids), dtype=np.uint8)
+        count[ids], kind[ids] = vocabulary["n"].to_numpy(), vocabulary["kind"].to_numpy()
+        base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
+        share = np.maximum(count, 1) / np.maximum(model.sizes[kind], 1)
+        emission = np.log10(np.where(count > 0, share * (1 - model.unseen), model.unseen))
         rows = []
         for row in texts["ids"]:
             found = row.values.to_numpy()
-            classes = kind[found]
-            path = steps[np.concatenate([[end], classes[:-1]]), classes]
-            rows.append((len(found), int((count[found] > 0).sum()), base[found].sum(), (emission[found] + path).sum() if m.tokens else 0.0))
-        n, known, base_score, score = zip(*rows) if rows else ((), (), (), ())
-        return pa.table({"doc_id": texts["doc_id"], "train": texts["train"], "n_tokens": pa.array(n, pa.int64()),
-                         "n_known": pa.array(known, pa.int64()), "base_score": pa.array(base_score, pa.float64()),
-                         "score": pa.array(score, pa.float64())})
+            rows.append((len(found), int((count[found] > 0).sum()), base[found].sum(), emission[found].sum(), kind[found].tobytes()))
+        columns = zip(*rows) if rows else [()] * 5
+        schema = pa.schema([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+                            ("emission", pa.float64()), ("path", pa.binary())])
+        return pa.table({"doc_id": texts["doc_id"], "train": texts["train"],
+                         **{f.name: pa.array(c, f.type) for f, c in zip(schema, columns)}})
 
     texts = coded.where("word is null").select(F.col("block").alias("home"), "doc_id", "train", "ids")
-    counted = local.drop("n").join(words, "word").select("block", "id", "word", "n")
-    return texts.groupBy("home").cogroup(counted.groupBy("block")).applyInArrow(scored, SCORES), model
+    local = coded.where("word is not null").select("block", "id", "word")
+    known = local.join(classed, "word", "left").select("block", "id", F.coalesce("n", F.lit(0)).alias("n"),
+                                                       F.coalesce("kind", F.lit(len(model.sizes) - 1)).alias("kind"))
+    return texts.groupBy("home").cogroup(known.groupBy("block")).applyInArrow(walked, PATHS)
+
+
+def _steps(batch: pa.RecordBatch, kinds: int) -> np.ndarray:
+    """Number of each step from class to class. Every text ends with the end token, after which the next one starts."""
+    path = np.frombuffer(b"".join(batch["path"].to_pylist()), dtype=np.uint8).astype(np.int64)
+    return np.concatenate([[kinds - 2], path[:-1]]) * kinds + path
+
+
+def transitions(paths: DataFrame, model: Model) -> np.ndarray:
+    """log10 of the probability of each class after each, from the paths of the texts to learn from."""
+    kinds = len(model.sizes)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(kinds ** 2, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                sums += np.bincount(_steps(batch, kinds), minlength=len(sums))
+        yield pa.record_batch({"step": pa.array(np.arange(len(sums))), "n": pa.array(sums)})
+
+    counts = np.zeros(kinds ** 2)
+    found = paths.where("train").select("path").mapInArrow(counted, "step long, n long")
+    for r in found.groupBy("step").agg(F.sum("n").alias("n")).collect():
+        counts[r.step] = r.n
+    counts = counts.reshape(kinds, kinds)
+    shares = model.sizes / max(model.tokens, 1)
+    rows = (counts + PRIOR * shares) / (counts.sum(axis=1, keepdims=True) + PRIOR)  # unseen words are followed by the overall shares
+    rows[:, -1] = 1     # an unseen word's probability holds already that it is unseen
+    return np.log10(np.where(rows > 0, rows, 1))
+
+
+def scores(docs: DataFrame) -> tuple[DataFrame, Model, np.ndarray]:
+    """Scores of all ``docs`` (doc_id, text, train) by a model learned from those marked ``train``, and that model."""
+    coded = stored(docs.select("doc_id", "text", "train").mapInArrow(_code_blocks, CODED))
+    words = coded.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
+    classed = stored(word_classes(docs.where("train"), words, FIRST))
+    model = summary(classed)
+    paths = stored(class_paths(coded, classed, model))
+    steps = transitions(paths, model)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                starts = np.cumsum([0, *batch["n_tokens"].to_pylist()])[:-1]
+                path = np.add.reduceat(steps.ravel()[_steps(batch, len(steps))], starts)
+                score = batch["emission"].to_numpy() + path if model.tokens else np.zeros(batch.num_rows)
+                yield pa.record_batch([*(batch[c] for c in ("doc_id", "train", "n_tokens", "n_known", "base_score")), pa.array(score)],
+                                      names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
+
+    return paths.mapInArrow(scored, SCORES), model, steps
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +336,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     One fold of five is held out of training.
     """
     docs = id_and_text(read_documents(spark, tables_dir)).withColumn("train", fold_bucket(F.col("doc_id")) != 1)
-    scored, model = scores(docs)
+    scored, model, _ = scores(docs)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
                          F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"))
