@@ -27,6 +27,18 @@ def test_given_targets_are_met(spark, docs):
     assert rates.agg(F.max("rate"), F.min("rate")).first()[0] <= 1
 
 
+def test_others_make_up_for_a_value_that_is_short(spark):
+    rows = [(i, "one two three four", "rare" if i % 20 == 0 else f"s{i % 2}", "en" if i % 3 else "de", None) for i in range(2000)]
+    profile = mixture._profile(spark.createDataFrame(rows, SCHEMA))
+    # "rare" has 5 % of the tokens: all of them are a tenth of what is kept, not the fifth it should have.
+    given = {"source": spark.createDataFrame([("rare", 0.2), ("s0", 0.2), ("s1", 0.6)], "source string, weight double")}
+    rates = mixture.cell_rates(profile, given, keep_share=0.5).collect()
+    shares = {r.source: (r.target_source, r.planned_source) for r in rates}
+    assert shares["rare"] == pytest.approx((0.2, 0.1), rel=0.01)
+    assert shares["s0"] == pytest.approx((0.2, 0.225), rel=0.01) and shares["s1"] == pytest.approx((0.6, 0.675), rel=0.01)
+    assert sum(r.rate * r.tokens for r in rates) == pytest.approx(0.5 * 8000, rel=0.01)
+
+
 def test_sample_follows_the_rates_and_repeats(docs):
     first = mixture.sampled(docs, keep_share=0.5).collect()
     assert len(first) == 3000

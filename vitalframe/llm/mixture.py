@@ -2,8 +2,11 @@
 
 Tokens are summed once per cell of source, language and topic. The cells' rates (the share of a cell's tokens
 that is kept) are then raked: for each margin in turn they are scaled so that the kept tokens meet its target,
-and no rate exceeds one, since a document is taken once or not at all. A document is sampled if a number
-derived from its id is below its cell's rate, so a second run takes the same documents.
+and no rate exceeds one, since a document is taken once or not at all. A value with fewer tokens than its target
+asks for gives all it has, and the others of its margin share what is missing, in proportion to their targets. A
+document is sampled if a number derived from its id is below its cell's rate, so a second run takes the same documents.
+Each result row names the target and the planned share of its source, language and topic, so a value that falls short
+can be seen.
 
 Sources and languages count as given, null as a value of its own. The topic is a coarse one, read off the text's
 form: notices, contact data, source-like text with keys, tables, or prose. Null and empty texts have no tokens
@@ -45,18 +48,25 @@ def _profile(docs: DataFrame) -> DataFrame:
                        topic_of(text).alias("topic"), token_count(text).alias("n_tokens"))
 
 
-def _targets(cells: DataFrame, margin: str, given: DataFrame | None, flattening: float) -> DataFrame:
-    """Cells with the target share of their value of a margin: as given, else flattened from the corpus."""
-    value = F.sum("tokens").over(W.partitionBy(margin))
+def _goals(cells: DataFrame, margin: str, given: DataFrame | None, flattening: float, budget: float) -> DataFrame:
+    """Target share of each value of a margin, as given or else flattened from the corpus, and the tokens to keep of it."""
+    values = cells.groupBy(margin).agg(F.sum("tokens").alias("there"))
     if given is None:
-        # each of a value's cells carries its part of the value's weight, so the weights add up over the cells
-        part = F.when(value > 0, F.pow(value, F.lit(flattening)) * F.col("tokens") / value).otherwise(0.0)
-        weighed = cells.withColumn("_weight", part)
-        share = F.sum("_weight").over(W.partitionBy(margin)) / F.sum("_weight").over(W.partitionBy(F.lit(0)))
-        return weighed.withColumn(f"target_{margin}", share).drop("_weight")
-    wanted = given.select(F.col(margin).alias("_value"), F.col("weight").cast("double").alias(f"target_{margin}"))
-    return (cells.join(wanted, F.col(margin).eqNullSafe(F.col("_value")), "left").drop("_value")
-            .fillna(0.0, [f"target_{margin}"]))
+        values = values.withColumn("weight", F.when(F.col("there") > 0, F.pow("there", F.lit(flattening))).otherwise(0.0))
+        total = values.agg(F.sum("weight")).first()[0]
+        values = values.withColumn("target", F.col("weight") / F.lit(total or 1.0))
+    else:
+        wanted = given.select(F.col(margin).alias("_value"), F.col("weight").cast("double").alias("target"))
+        values = values.join(wanted, F.col(margin).eqNullSafe(F.col("_value")), "left").fillna(0.0, ["target"])
+    # Raise the common level until it makes up for the values that have less than their target.
+    level, higher = 0.0, float(budget)
+    while higher > level * (1 + 1e-9):
+        level = higher
+        short = F.col("there") <= F.col("target") * level
+        given_whole, rest = values.agg(F.sum(F.when(short, F.col("there"))), F.sum(F.when(~short, F.col("target")))).first()
+        higher = (budget - (given_whole or 0)) / rest if rest else level
+    return values.select(F.col(margin).alias("_value"), F.col("target").alias(f"target_{margin}"),
+                         F.least(F.col("there"), F.col("target") * level).alias(f"goal_{margin}"))
 
 
 def cell_rates(profile: DataFrame, targets: dict[str, DataFrame] | None = None, keep_share: float = KEEP_SHARE,
@@ -64,31 +74,37 @@ def cell_rates(profile: DataFrame, targets: dict[str, DataFrame] | None = None,
     """One row per (source, lang, topic): its tokens and the raked rate at which its documents are kept.
 
     ``targets`` may name, for a margin, a frame of its values and their ``weight`` (shares that add up to one).
+    ``target_*`` is the share that a cell's value of a margin should have of the kept tokens, ``planned_*`` what it gets.
     """
-    cells = profile.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("documents"))
+    cells = stored(profile.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
+    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    raked = cells.withColumn("rate", F.lit(keep_share))
     for margin in MARGINS:
-        cells = _targets(cells, margin, (targets or {}).get(margin), flattening)
-    total = F.sum("tokens").over(W.partitionBy(F.lit(0)))
-    cells = stored(cells.withColumn("budget", total * keep_share).withColumn("rate", F.lit(keep_share)))
+        goals = _goals(cells, margin, (targets or {}).get(margin), flattening, budget)
+        raked = raked.join(goals, F.col(margin).eqNullSafe(F.col("_value")), "left").drop("_value")
+    raked = stored(raked)
+    kept = F.col("rate") * F.col("tokens")
     for _ in range(sweeps):
         for margin in MARGINS:
-            kept = F.sum(F.col("rate") * F.col("tokens")).over(W.partitionBy(margin))
-            scale = F.when(kept > 0, F.col(f"target_{margin}") * F.col("budget") / kept).otherwise(0.0)
-            cells = cells.withColumn("rate", F.least(F.lit(1.0), F.col("rate") * scale))
-        cells = stored(cells)
-    return cells
+            now = F.sum(kept).over(W.partitionBy(margin))
+            scale = F.when(now > 0, F.col(f"goal_{margin}") / now).otherwise(0.0)
+            raked = raked.withColumn("rate", F.least(F.lit(1.0), F.col("rate") * scale))
+        raked = stored(raked)
+    total = raked.agg(F.sum(kept)).first()[0] or 1.0
+    return raked.withColumns({f"planned_{m}": F.sum(kept).over(W.partitionBy(m)) / total for m in MARGINS})
 
 
 def sampled(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep_share: float = KEEP_SHARE,
             seed: int = 0) -> DataFrame:
-    """Each document's cell, tokens, probability of being kept, and whether it is."""
+    """Each document's cell, tokens, probability of being kept, whether it is, and the shares that its values aim for and get."""
     profile = _profile(docs)
     rates = cell_rates(profile, targets, keep_share)
     same_cell = [F.col(f"d.{m}").eqNullSafe(F.col(f"r.{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (profile.alias("d").join(rates.alias("r"), same_cell, "left")
             .select("d.doc_id", "d.source", "d.lang", "d.topic", "d.n_tokens",
-                    F.col("r.rate").alias("probability"), (draw < F.col("r.rate")).alias("kept")))
+                    F.col("r.rate").alias("probability"), (draw < F.col("r.rate")).alias("kept"),
+                    *(f"r.{kind}_{m}" for m in MARGINS for kind in ("target", "planned"))))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
