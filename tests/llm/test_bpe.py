@@ -56,3 +56,13 @@ def test_columns_round_trip(spark, rank_path, library):
     for row in coded.withColumn("bytes", bpe.decode(spark, F.col("ids"), rank_path)).collect():
         assert row.ids == library.encode_ordinary(row.text or "")
         assert bytes(row.bytes) == (row.text or "").encode()
+
+
+def test_new_short_words_are_merged_together(monkeypatch, rank_path, library):
+    """Texts full of words that occur once must not cost a merge of their own for each word."""
+    coder, rng = bpe.ByteBpe(bpe.load_ranks(rank_path)), random.Random(3)
+    texts = [" ".join("".join(rng.choices("aeinrstéß=", k=rng.randint(1, 20))) for _ in range(200)) for _ in range(20)]
+    want = [library.encode_ordinary(text) for text in texts]
+    monkeypatch.setattr(coder, "_merge", None)
+    ids, ends = coder.encode_all(texts)
+    assert [ids[start:end].tolist() for start, end in zip([0, *ends], ends)] == want

@@ -10,6 +10,8 @@ grows until nothing outside it can change:
 * Tokens of one piece: a sequence is the encoding of its bytes exactly if each pair of neighbours, encoded by
   itself, comes out as the same two tokens. So only the two seams of the window need a test.
 
+The short parts of a whole slice of texts are merged together, each distinct one once, as columns of numbers.
+
 Decoding concatenates the halves' bytes.
 
 Null and empty texts give no tokens and no bytes. The result follows the rank file alone; special tokens are
@@ -21,6 +23,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +42,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 LOOKAHEAD = 3        # characters before a cut whose pieces may depend on what follows it
 LEAF_CHARS = 1 << 15
 LEAF_BYTES = 64
-CACHED_PIECES = 1 << 17
+CACHED_PAIRS = 1 << 17
+APART = 1 << 30      # stands for the rank of two neighbours that are no token together
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -55,22 +59,37 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.pattern = regex.compile(PATTERN)
-        self._pieces: dict[str, list[int]] = {}
         self._stable: dict[tuple[int, int], bool] = {}
+        self._bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int64)
+        # All pairs of tokens that are a token together, as sorted numbers, and which one.
+        pairs = sorted((ranks[token[:k]] * APART + ranks[token[k:]], rank) for token, rank in ranks.items()
+                       for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks)
+        self._pairs, self._joined = np.array(pairs or [(-1, -1)], dtype=np.int64).T.copy()
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self._pieces
-        for piece in self.split(text):
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= CACHED_PIECES:
-                    known.clear()
-                found = self.encode_piece(piece.encode())
-                if len(piece) <= LEAF_BYTES:
-                    known[piece] = found
-            ids += found
-        return ids
+        return self.encode_all([text])[0].tolist()
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and where each text ends."""
+        numbers: defaultdict = defaultdict()
+        numbers.default_factory = numbers.__len__
+        rows = [np.fromiter(map(numbers.__getitem__, self.split(text)), np.int64) for text in texts]
+        pieces = np.concatenate([*rows, np.empty(0, np.int64)])
+        ids, sizes = self._encode_pieces([piece.encode() for piece in numbers])
+        times = sizes[pieces]
+        ends = np.cumsum(times)
+        first = (np.cumsum(sizes) - sizes)[pieces] - (ends - times)
+        ids = ids[np.repeat(first, times) + np.arange(times.sum())]
+        return ids.astype(np.int32), np.append(0, ends)[np.cumsum([len(row) for row in rows], dtype=np.int64)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces in a row, and the number of tokens of each piece."""
+        short = [k for k, piece in enumerate(pieces) if len(piece) <= LEAF_BYTES and piece not in self.ranks]
+        ids, of = self._merge_all([pieces[k] for k in short])
+        others = {k: self.encode_piece(piece) for k, piece in enumerate(pieces) if len(piece) > LEAF_BYTES or piece in self.ranks}
+        ids = np.concatenate([ids, *others.values()]).astype(np.int64)
+        of = np.concatenate([np.array(short, dtype=np.int64)[of], np.repeat(np.array([*others], dtype=np.int64), [*map(len, others.values())])])
+        return ids[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(pieces))
 
     def decode(self, ids: list[int] | np.ndarray) -> bytes:
         if len(ids) > LEAF_CHARS:
@@ -128,7 +147,7 @@ class ByteBpe:
         """Whether the two tokens side by side encode to themselves."""
         pair = (first, second)
         if pair not in self._stable:
-            if len(self._stable) >= CACHED_PIECES:
+            if len(self._stable) >= CACHED_PAIRS:
                 self._stable.clear()
             self._stable[pair] = self._merge(self.tokens[first] + self.tokens[second]) == [first, second]
         return self._stable[pair]
@@ -159,12 +178,43 @@ class ByteBpe:
             at = following[at]
         return ids
 
+    def _merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many short pieces, and the piece of each; in every round each piece joins one pair, as in ``_merge``."""
+        ids = self._bytes[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        of = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+
+        def joined(at: np.ndarray) -> np.ndarray:
+            """Rank of what stands at these places together with what follows in the same piece."""
+            after = np.minimum(at + 1, len(ids) - 1)
+            pair = ids[at] * APART + ids[after]
+            place = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+            return np.where((self._pairs[place] == pair) & (of[at] == of[after]) & (at != after), self._joined[place], APART)
+
+        ranks, done = joined(np.arange(len(ids))), []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(of, prepend=-1))
+            least = np.minimum.reduceat((ranks << 32) + np.arange(len(ids)), starts)   # the leftmost of least rank
+            goes_on = least >> 32 < APART
+            kept = np.repeat(goes_on, np.diff(starts, append=len(ids)))
+            done.append((ids[~kept], of[~kept]))
+            at = least[goes_on] & 0xFFFFFFFF
+            ids[at] = ranks[at]
+            kept[at + 1] = False
+            at = (np.cumsum(kept) - 1)[at]
+            ids, of, ranks = ids[kept], of[kept], ranks[kept]
+            if len(at):
+                for changed in (at, np.maximum(at - 1, 0)):
+                    ranks[changed] = joined(changed)
+        ids, of = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*done) if done else ((), ())))
+        if (ids < 0).any():
+            raise KeyError("the vocabulary lacks a byte")
+        return ids, of
+
 
 def id_lists(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
     """Token ids of each text."""
-    lists = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
-    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([*lists, np.empty(0, np.int32)]))
+    ids, ends = bpe.encode_all([text or "" for text in texts.to_pylist()])
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
 
 
 def byte_strings(bpe: ByteBpe, lists: pa.Array) -> pa.Array:
