@@ -77,6 +77,15 @@ def test_groups_equal_brute_force(spark, monkeypatch, centres):
         assert (row.component_id, row.n_shingles) == (want[row.doc_id], len(words(text)))
 
 
+def test_first_document_signs_for_all_equal_sets(spark, monkeypatch):
+    signing, signed = [], near.signed
+    monkeypatch.setattr(near, "signed", lambda docs: signing.extend(r.doc_id for r in docs.select("doc_id").collect()) or signed(docs))
+    text = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(k, text if k else "another text", None) for k in range(9)], SCHEMA).repartition(4)
+    assert {r.doc_id: r.component_id for r in near.near_duplicate_groups(docs).collect()} == {0: 0} | {k: 1 for k in range(1, 9)}
+    assert sorted(signing) == [0, 1]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 60)] + [(200, k) for k in range(100, 150)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -10,7 +10,7 @@ sets are of that kind, so no pair is lost.
 Sets that share a signature are candidates. Each has a sketch, the parities of its shingles in SKETCH_BITS cells;
 two sketches differ in no more cells than the sets do in shingles, which rules out most pairs without the sets. The
 others are linked if their exact similarity suffices. Groups of
-copies stay cheap: equal sets count as one, and the members of a signature's group are first compared with its
+copies stay cheap: equal sets count as one, whose first document signs for all, and the members of a signature's group are first compared with its
 smallest one alone. That leaves some pairs open in groups of texts that have little more than a common passage
 in them. But a similar pair shares at least as many signatures as a set has beyond k. So each set leaves all but
 one of that number of open groups, the largest first; the pair still meets in another. What remains takes further
@@ -215,8 +215,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return (rows.join(node_of, rows[column] == node_of["copy"], "left")
                 .withColumn(column, F.coalesce("node", column)).drop("copy", "node"))
 
+    # The first document of each set signs for its copies. Written first, a few copies are known to be few.
+    copies = stored(members.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("node")).alias("copy")).where("copy").select("doc_id"))
+    signers = id_and_text(docs).join(copies, "doc_id", "left_anti")
+
     same = W.partitionBy("sig")
-    groups = stored(signed(docs).select("*", F.min("doc_id").over(same).alias("centre"), F.max("doc_id").over(same).alias("last"))
+    groups = stored(signed(signers).select("*", F.min("doc_id").over(same).alias("centre"), F.max("doc_id").over(same).alias("last"))
                     .where("centre != last").drop("last"))
     near = groups.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     raw = stored(to_node(to_node(near.withColumns({"doc_id": F.col("a"), "centre": F.col("b")}), "a"), "b"))
