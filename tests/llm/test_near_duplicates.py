@@ -86,6 +86,16 @@ def test_first_document_signs_for_all_equal_sets(spark, monkeypatch):
     assert sorted(signing) == [0, 1]
 
 
+def test_common_passage_makes_few_pairs(spark, monkeypatch):
+    compared, linked = [], near.linked
+    monkeypatch.setattr(near, "linked", lambda docs, pairs, sketches: compared.append(pairs.count()) or linked(docs, pairs, sketches))
+    passage = " ".join(f"common{k}" for k in range(60))
+    rows = [(d, passage + " " + " ".join(f"own{d}x{k}" for k in range(60)), None) for d in range(80)]
+    found = near.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(compared) < len(rows)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 60)] + [(200, k) for k in range(100, 150)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

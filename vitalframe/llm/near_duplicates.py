@@ -7,15 +7,17 @@ for both levels. A part that is empty in both sets tells nothing, so only filled
 few of them (k or less) signs with another partition as well. If a similar pair agrees in empty parts only, both
 sets are of that kind, so no pair is lost.
 
-Sets that share a signature are candidates. Each has a sketch, the parities of its shingles in SKETCH_BITS cells;
-two sketches differ in no more cells than the sets do in shingles, which rules out most pairs without the sets. The
-others are linked if their exact similarity suffices. Groups of
-copies stay cheap: equal sets count as one, whose first document signs for all, and the members of a signature's group are first compared with its
-smallest one alone. That leaves some pairs open in groups of texts that have little more than a common passage
-in them. But a similar pair shares at least as many signatures as a set has beyond k. So each set leaves all but
-one of that number of open groups, the largest first; the pair still meets in another. What remains takes further
-rounds, each with a few more members to compare with, until every pair of a group is linked, compared, or joined
-through others.
+Sets that share a signature are candidates. Equal sets count as one, and the first document of each signs for all.
+A similar pair shares at least as many signatures as a set has beyond k. So each set leaves all but one of that number
+of shared signatures, those of the largest groups first; the pair still meets in another. Texts that have little more
+than a common passage in them mostly part here.
+
+Each set has a sketch, the parities of its shingles in SKETCH_BITS cells; two sketches differ in no more cells than
+the sets do in shingles, which rules out most pairs without the sets. A folded sketch stands beside each signature, so
+that most pairs are ruled out before they are made. The others are linked if their exact similarity suffices. Groups
+of copies stay cheap: the members of a signature's group are first compared with its smallest one alone. What remains
+takes further rounds, each with a few more members to compare with, until every pair of a group is linked, compared,
+or joined through others.
 
 Words are what stands between ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
 one shingle; null and empty texts have none and are linked with nothing. Rows of equal doc_id share their fate.
@@ -194,11 +196,22 @@ def linked(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return stored(pairs.join(first, "a").join(second, "b").where(100 * both >= SIMILAR * union).select("a", "b"))
 
 
+def differing_cells(one: Column, other: Column) -> Column:
+    """In how many cells two folded sketches differ, which is no more than their sets do in shingles."""
+    return reduce(Column.__add__, (F.bit_count(one[f"w{k}"].bitwiseXOR(other[f"w{k}"])) for k in range(BRIEF_WORDS)))
+
+
 def needed(rows: DataFrame) -> DataFrame:
-    """Rows (sig, doc_id) without the largest groups of each document and level, as many as it can spare."""
-    sizes = rows.groupBy("sig").agg(F.count("*").alias("size"))
+    """Rows (sig, doc_id) of the groups of several documents, without the largest ones of each document and level.
+
+    As many are left out as the document can spare, so one that shares no more than these with others is done with.
+    """
+    same = W.partitionBy("sig")
+    shared = (rows.select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"), F.count("*").over(same).alias("size"))
+              .where("low != high"))
     largest = W.partitionBy("doc_id", F.col("sig").bitwiseAND(LEVEL_BITS)).orderBy(F.desc("size"), "sig")
-    return rows.join(sizes, "sig").withColumn("rank", F.row_number().over(largest)).where("rank > spare").select("sig", "doc_id")
+    return (shared.repartition("doc_id").withColumn("rank", F.row_number().over(largest)).where("rank > spare")
+            .select("sig", "doc_id").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -208,34 +221,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = sized.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
     members = stored(sized.join(first, "digest", "left")
                            .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("node")))
-    node_of = members.where("doc_id != node").select(F.col("doc_id").alias("copy"), "node").distinct()
-
-    def to_node(rows: DataFrame, column: str) -> DataFrame:
-        """Replace a document by the first one of equal set."""
-        return (rows.join(node_of, rows[column] == node_of["copy"], "left")
-                .withColumn(column, F.coalesce("node", column)).drop("copy", "node"))
-
     # The first document of each set signs for its copies. Written first, a few copies are known to be few.
     copies = stored(members.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("node")).alias("copy")).where("copy").select("doc_id"))
     signers = id_and_text(docs).join(copies, "doc_id", "left_anti")
 
+    briefs = sketches.select(F.col("node").alias("member"), "n_shingles", brief(F.col("sketch")).alias("brief")).distinct()
+    rows = stored(needed(signed(signers)).withColumnRenamed("doc_id", "member").join(briefs, "member"))
     same = W.partitionBy("sig")
-    groups = stored(signed(signers).select("*", F.min("doc_id").over(same).alias("centre"), F.max("doc_id").over(same).alias("last"))
-                    .where("centre != last").drop("last"))
-    near = groups.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    raw = stored(to_node(to_node(near.withColumns({"doc_id": F.col("a"), "centre": F.col("b")}), "a"), "b"))
-    pairs = raw.where("a != b").select("a", "b").distinct()
-    links = linked(docs, pairs, sketches)
+    near = (rows.withColumn("centre", F.min(F.struct("member", "n_shingles", "brief")).over(same)).where("member != centre.member")
+            .where(possible(F.col("n_shingles"), F.col("centre.n_shingles"), differing_cells(F.col("brief"), F.col("centre.brief"))))
+            .select(F.col("member").alias("a"), F.col("centre.member").alias("b")).distinct())
+    links = linked(docs, near, sketches)
     found = components(links)
-
-    place_a, place_b = (found.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
-    apart = stored(raw.where("a != b").join(place_a, "a", "left").join(place_b, "b", "left")
-                      .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("doc_id", "centre"))
-    open_signatures = groups.join(apart, ["doc_id", "centre"], "left_semi").select("sig").distinct()
-    rows = needed(groups.join(open_signatures, "sig")).withColumnRenamed("doc_id", "member")
-    briefs = sketches.select(F.col("node").alias("member"), "n_shingles", brief(F.col("sketch")).alias("brief"))
-    rows = stored(to_node(rows, "member").distinct().join(briefs, "member"))
-    differing = reduce(Column.__add__, (F.bit_count(F.col(f"brief.w{k}").bitwiseXOR(F.col(f"other_brief.w{k}"))) for k in range(BRIEF_WORDS)))
     while not rows.isEmpty():
         placed = (rows.join(found, rows["member"] == found["node"], "left")
                   .select(*rows.columns, F.coalesce("component", "member").alias("component")))
@@ -247,7 +244,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                                                 F.col("rank").alias("place"), F.col("n_shingles").alias("other_n"),
                                                                 F.col("brief").alias("other_brief"))
         pairs = (ranked.join(centres, "sig").where("rank > place and component != other")
-                 .where(possible(F.col("n_shingles"), F.col("other_n"), differing)).select(F.col("member").alias("a"), "b").distinct())
+                 .where(possible(F.col("n_shingles"), F.col("other_n"), differing_cells(F.col("brief"), F.col("other_brief"))))
+                 .select(F.col("member").alias("a"), "b").distinct())
         more = linked(docs, pairs, sketches)
         if not more.isEmpty():
             links = links.union(more)
