@@ -95,6 +95,17 @@ def test_word_model_equals_a_recount(spark, monkeypatch):
         assert got[i].alone == pytest.approx(np.mean([np.log(chance((w,), *model_of_others)) for w in words[2:]]))
 
 
+def test_packed_numbers_are_restored_and_take_little_room():
+    rng = np.random.default_rng(7)
+    keys = rng.integers(0, 1 << 48, 50_000, dtype=np.uint64)
+    for numbers, most in ((np.sort(keys), 5), (keys, 6.1), (rng.integers(1, 4, 50_000), 0.5), (np.array([5, 2**64 - 1, 0], np.uint64), 99), (keys[:0], 0)):
+        packed = rules._packed(numbers)
+        assert np.array_equal(rules._unpacked(packed), numbers.astype(np.uint64))
+        assert len(packed) <= most * len(numbers) + 100
+    stats = rng.integers(0, 9, (1000, rules.STATS))
+    assert np.array_equal(rules._unpacked_stats(rules._packed(rules._packed_stats(stats))), stats)
+
+
 def test_shuffled_words_symbols_and_tables_are_rejected(spark):
     """The texts are made up: each word has three that may follow it."""
     rng = random.Random(8)

@@ -2,7 +2,7 @@
 
 The model knows how likely a word is after the two words before it, after one, and alone; a character model, learned
 from the byte trigrams of all words, spells out those never seen. Its tables grow with the corpus and never leave
-Spark: texts are gathered in blocks, n-grams in parts by their hash, as sorted arrays of 64-bit keys. A part counts its
+Spark: texts are gathered in blocks, n-grams in parts by their hash, as sorted arrays of 48-bit keys. A part counts its
 n-grams, answers the blocks that have them, and passes on what the next lower order needs. Each half of the texts is
 judged by the model of the other half.
 
@@ -146,13 +146,14 @@ def repeated_words(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 LEVEL = "level int, part int, kind int, half int, block long, before binary, after binary, n binary, tally array<long>"
 ASKED, DERIVED, ANSWER, TALLY = range(4)   # kinds of rows
+UNUSED_BITS = np.uint64(16)   # of a 64-bit hash; of a billion n-grams, the other 48 confuse some two thousand
 STATS = 5   # of an n-gram: its count; as a context, the sum of the counts after it and how many of these are 1, 2, and more
 
 
 def _mix(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     x = before * np.uint64(0x9E3779B97F4A7C15) + after
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    return (x ^ (x >> np.uint64(32))) >> UNUSED_BITS
 
 
 def _row(**columns) -> dict:
@@ -160,13 +161,34 @@ def _row(**columns) -> dict:
 
 
 def _packed(numbers: np.ndarray | None) -> bytes | None:
-    """Compressed 64-bit numbers, so that Spark holds and moves little; most counts are small."""
-    return None if numbers is None else len(numbers).to_bytes(8) + pa.compress(np.ascontiguousarray(numbers).tobytes(), "zstd", asbytes=True)
+    """Compressed 64-bit numbers, so that Spark holds and moves little.
+
+    Ascending ones become differences. Bytes of equal weight stand together, as the high ones are mostly zero.
+    """
+    if numbers is None:
+        return None
+    numbers = np.ascontiguousarray(numbers).view(np.uint64)
+    ascending = bool(np.all(numbers[1:] >= numbers[:-1]))
+    if ascending:
+        numbers = np.diff(numbers, prepend=np.uint64(0))
+    planes = numbers.view(np.uint8).reshape(-1, 8).T
+    return bytes([ascending]) + len(numbers).to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    size = 8 * int.from_bytes(packed[:8])
-    return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b"", dtype=np.uint64)
+    size = 8 * int.from_bytes(packed[1:9])
+    planes = np.frombuffer(pa.decompress(packed[9:], size, "zstd", asbytes=True) if size else b"", dtype=np.uint8)
+    numbers = np.ascontiguousarray(planes.reshape(8, -1).T).reshape(-1).view(np.uint64)
+    return np.cumsum(numbers, dtype=np.uint64) if packed[0] else numbers
+
+
+def _packed_stats(stats: np.ndarray) -> np.ndarray:
+    """One column after the other, since the numbers of a column are alike."""
+    return stats.T.reshape(-1)
+
+
+def _unpacked_stats(packed: bytes) -> np.ndarray:
+    return _unpacked(packed).view(np.int64).reshape(STATS, -1).T
 
 
 def _table(rows: list[dict]) -> pa.Table:
@@ -176,10 +198,10 @@ def _table(rows: list[dict]) -> pa.Table:
     return pa.table([pa.array([row[f.name] for row in rows], f.type) for f in schema], schema=schema)
 
 
-def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part that has keys, and where these are, in order."""
+def _by_part(keys: np.ndarray, parts: int, before: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that has keys, and where these are, in their order or that of ``before``."""
     part = (keys % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part, kind="stable") if before is None else np.lexsort((before, part))
     ends = np.cumsum(np.bincount(part, minlength=parts))
     return ((k, places) for k, places in enumerate(np.split(order, ends[:-1])) if len(places))
 
@@ -195,7 +217,7 @@ class Grams(NamedTuple):
 
 def block_grams(words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> tuple[list[Grams], np.ndarray]:
     """N-grams of order 1 to ORDER, and the positions of the words; each text begins with ORDER - 1 start tokens."""
-    hashes = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), dtype=np.uint64)
+    hashes = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), dtype=np.uint64) >> UNUSED_BITS
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     at = np.arange(len(ids)) + (ORDER - 1) * (text + 1)
     last = np.zeros(len(ids) + (ORDER - 1) * len(ends), dtype=np.uint64)
@@ -248,7 +270,7 @@ def _tabulated(order: int, parts: int):
                 stats = np.zeros((len(keys), STATS), dtype=np.int64)
                 stats[:, 0] = np.bincount(place, weights=_longs(asked["n"]), minlength=len(keys))
             else:
-                found = _longs(derived["n"]).view(np.int64).reshape(-1, STATS)
+                found = np.concatenate([np.empty((0, STATS), dtype=np.int64), *map(_unpacked_stats, derived["n"].to_pylist())])
                 stats = _stats(np.searchsorted(keys, _longs(derived["after"])), list(found.T), len(keys))
             tables.append((keys, stats))
             n, seen = stats[:, 0], stats[:, 0] > 0
@@ -259,7 +281,7 @@ def _tabulated(order: int, parts: int):
                 none = np.zeros_like(one)
                 columns = [np.concatenate(c) for c in ((one, none), (none, n), (none, n == 1), (none, n == 2), (none, n > 2))]
                 stats = _stats(place, columns, len(lower))
-                made += [_row(level=order - 1, part=k, kind=DERIVED, half=half, after=lower[at], n=stats[at].reshape(-1))
+                made += [_row(level=order - 1, part=k, kind=DERIVED, half=half, after=lower[at], n=_packed_stats(stats[at]))
                          for k, at in _by_part(lower, parts)]
         asked = rows.filter(pc.equal(rows["kind"], ASKED))
         for half, block, part, before, after in zip(*(asked[c] for c in ("half", "block", "part", "before", "after"))):
@@ -269,7 +291,7 @@ def _tabulated(order: int, parts: int):
             if len(keys):
                 place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 answer = np.where((keys[place] == wanted)[:, None], stats[place], 0)
-            made.append(_row(level=order, part=part.as_py(), kind=ANSWER, block=block.as_py(), n=answer.reshape(-1)))
+            made.append(_row(level=order, part=part.as_py(), kind=ANSWER, block=block.as_py(), n=_packed_stats(answer)))
         return _table(made)
 
     return tabulate
@@ -312,7 +334,7 @@ def measured(docs: DataFrame, model: TrigramModel) -> DataFrame:
         home = rows["home"][0].as_py()
         return _table([_row(level=order, part=k, kind=ASKED, half=home % 2, block=home, before=g.before[to],
                             after=g.after[to], n=g.counts[to] if order == ORDER else None)
-                       for order, g in enumerate(block_grams(words, ids, ends)[0], 1) for k, to in _by_part(g.keys, parts)] if len(ids) else [])
+                       for order, g in enumerate(block_grams(words, ids, ends)[0], 1) for k, to in _by_part(g.keys, parts, g.before)] if len(ids) else [])
 
     asked = stored(texts.groupBy("home").applyInArrow(ask, LEVEL))
     answers, derived = [], None
@@ -343,9 +365,9 @@ def measured(docs: DataFrame, model: TrigramModel) -> DataFrame:
         if len(ids):
             levels, at = block_grams(words, ids, ends)
             stats = [np.zeros((len(g.keys), STATS), dtype=np.int64) for g in levels]
-            where = [dict(_by_part(g.keys, parts)) for g in levels]
+            where = [dict(_by_part(g.keys, parts, g.before)) for g in levels]
             for level, part, n in zip(answers["level"].to_pylist(), answers["part"].to_pylist(), answers["n"].to_pylist()):
-                stats[level - 1][where[level - 1][part]] = _unpacked(n).view(np.int64).reshape(-1, STATS)
+                stats[level - 1][where[level - 1][part]] = _unpacked_stats(n)
             grams, sizes = word_grams(words)
             spelled = np.add.reduceat(letters.log_probability(grams), np.cumsum(sizes) - sizes)[ids]
             chance = word_log_probability(levels, at, stats, tallies[1 - rows["home"][0].as_py() % 2], spelled)
