@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from vitalframe.llm import quality_rules as rules
+from vitalframe.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
 
@@ -106,6 +108,25 @@ def test_packed_numbers_are_restored_and_take_little_room():
     assert np.array_equal(rules._unpacked_stats(rules._packed(rules._packed_stats(stats))), stats)
 
 
+def test_kept_files_are_smaller_than_the_texts(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"word{rng.randint(0, 3000)}" for _ in range(500)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], SCHEMA)
+
+    def kept() -> int:
+        return sum(f.stat().st_size for f in Path(work_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = kept()
+    assert rules.judged(docs).count() == len(texts)
+    assert kept() - before < sum(map(len, texts)) / 2
+
+
+def test_rows_with_large_numbers_are_restored():
+    stats = np.array([[0, 1, 2, 3, 7], [8, 0, 0, 0, 0], [0, 0, 0, 0, 10**12], [1, 0, 0, 0, 0]])
+    for rows in (stats, stats[:, :1], stats[:0]):
+        assert np.array_equal(rules._unpacked_stats(rules._packed(rules._packed_stats(rows)), rows.shape[1]), rows)
+
+
 def test_shuffled_words_symbols_and_tables_are_rejected(spark):
     """The texts are made up: each word has three that may follow it."""
     rng = random.Random(8)
